@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopledger.operators import reports
+from hopledger.operators import pricing, reports, status, stock
 from hopledger.sources.tables import load
 
 # Standard reporting parameters: the start of the sales period and the report date.
@@ -108,3 +108,98 @@ def supplier_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brewery and month: goods received in USD and roubles."""
     return reports.supplier_spend_by_month(
         load(spark, data_dir, "invoice_item"), load(spark, data_dir, "purchase_contract"))
+
+
+# Prices, totals and plans -------------------------------------------------
+
+
+
+
+def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rouble, wholesale and retail prices of each product at 90 roubles per dollar."""
+    return pricing.price_ladder(load(spark, data_dir, "beer"), "90.0000")
+
+
+def refresh_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last purchase prices of each product from the latest contract listing it."""
+    return pricing.refresh_catalog_prices(
+        load(spark, data_dir, "beer"), load(spark, data_dir, "purchase_contract")
+    ).select("id", "last_price_usd", "last_price_rub", "wholesale_price_rub",
+             "retail_price_rub", "source_contract_id").withColumnRenamed("id", "beer_id")
+
+
+def receipt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD and rouble totals of each goods receipt."""
+    return pricing.receipt_totals(load(spark, data_dir, "invoice_item"),
+                                  load(spark, data_dir, "purchase_contract"))
+
+
+def contract_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase contracts whose stated total disagrees with their lines."""
+    return pricing.contract_total_check(load(spark, data_dir, "purchase_contract"))
+
+
+def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard two-instalment plan of each purchase contract."""
+    return pricing.payment_schedule(load(spark, data_dir, "purchase_contract"), (30, 60))
+
+
+def price_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales-contract lines priced at the catalogue wholesale price."""
+    return pricing.price_sales_lines(load(spark, data_dir, "delivery_contract"),
+                                     load(spark, data_dir, "beer"))
+
+
+def prepayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full prepayment per sales contract, covering all its plan items."""
+    return pricing.prepayments(load(spark, data_dir, "delivery_contract"),
+                               load(spark, data_dir, "delivery_plan_item"))
+
+
+def rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The USD/RUB rate in force on each day of the business calendar."""
+    return pricing.rate_as_of(load(spark, data_dir, "outgoing_payment"), "2024-01-01", AS_OF)
+
+
+def current_wholesale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue repriced at the rate in force on the report date."""
+    return pricing.current_wholesale_prices(load(spark, data_dir, "beer"),
+                                            load(spark, data_dir, "outgoing_payment"), AS_OF)
+
+
+def receive_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock snapshot plus all received quantities."""
+    return stock.receive_stock(load(spark, data_dir, "warehouse_stock"),
+                               load(spark, data_dir, "invoice_item"))
+
+
+def issue_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock snapshot minus shipped quantities, never below zero."""
+    return stock.issue_stock(load(spark, data_dir, "warehouse_stock"),
+                             load(spark, data_dir, "transfer_document_item"))
+
+
+def stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock from replaying all receipts and shipments in date order."""
+    return stock.stock_ledger_balance(load(spark, data_dir, "invoice_item"),
+                                      load(spark, data_dir, "transfer_document_item"))
+
+
+def purchase_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid and completed status of each purchase contract."""
+    return status.purchase_status(load(spark, data_dir, "purchase_contract"),
+                                  load(spark, data_dir, "outgoing_payment"),
+                                  load(spark, data_dir, "invoice_item"))
+
+
+def plan_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion of each delivery plan item from its shipments."""
+    return status.plan_item_status(load(spark, data_dir, "delivery_plan_item"),
+                                   load(spark, data_dir, "transfer_document_item"))
+
+
+def sales_contract_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan, payment and completion status of each sales contract."""
+    return status.sales_contract_status(
+        load(spark, data_dir, "delivery_contract"), load(spark, data_dir, "delivery_plan_item"),
+        load(spark, data_dir, "transfer_document_item"), load(spark, data_dir, "incoming_payment"))

@@ -43,7 +43,7 @@ def purchase_items(pc: DataFrame) -> DataFrame:
 def first_purchase_items(pc: DataFrame) -> DataFrame:
     """The first list element per contract and product: the line that sets the
     ordered quantity and the agreed price."""
-    items = purchase_items(pc).where(F.col("beer_id").isNotNull())
+    items = purchase_items(pc)
     return (
         items.groupBy("contract_id", "beer_id")
         .agg(F.min_by(F.struct("quantity", "price_usd", "line_no"), F.col("line_no")).alias("f"))
