@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopledger.operators import pricing, reports, status, stock
+from hopledger.operators import admission, pricing, reports, status, stock
 from hopledger.sources.tables import load
 
 # Standard reporting parameters: the start of the sales period and the report date.
@@ -203,3 +203,47 @@ def sales_contract_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.sales_contract_status(
         load(spark, data_dir, "delivery_contract"), load(spark, data_dir, "delivery_plan_item"),
         load(spark, data_dir, "transfer_document_item"), load(spark, data_dir, "incoming_payment"))
+
+
+# Admission rules -------------------------------------------------------------
+
+
+def admit_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines admitted in arrival order against ordered quantities."""
+    return admission.admit_receipt_lines(load(spark, data_dir, "invoice_item"),
+                                         load(spark, data_dir, "purchase_contract"))
+
+
+def contract_receipt_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase-contract product: ordered, admitted and remaining quantity."""
+    return admission.contract_receipt_balance(load(spark, data_dir, "purchase_contract"),
+                                              load(spark, data_dir, "invoice_item"))
+
+
+def settle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier payments admitted in arrival order against contract totals."""
+    return admission.settle_payments(load(spark, data_dir, "outgoing_payment"),
+                                     load(spark, data_dir, "purchase_contract"))
+
+
+def update_paid_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase contracts with is_paid overwritten from the payment settlement."""
+    pc = load(spark, data_dir, "purchase_contract")
+    decisions = admission.settle_payments(load(spark, data_dir, "outgoing_payment"), pc)
+    return admission.update_paid_flags(pc, decisions).select("id", "is_paid", "changed")
+
+
+def post_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods receipts validated against their contracts and priced in roubles."""
+    decisions, _ = admission.post_receipts(load(spark, data_dir, "invoice_item"),
+                                           load(spark, data_dir, "purchase_contract"),
+                                           load(spark, data_dir, "warehouse"))
+    return decisions
+
+
+def plan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated delivery plans for sales contracts that have none yet."""
+    dc = load(spark, data_dir, "delivery_contract")
+    _, items = admission.plan_deliveries(admission.plan_requests(dc, 14), dc,
+                                         load(spark, data_dir, "delivery_plan_item"))
+    return items
