@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopledger.operators import admission, pricing, reports, status, stock
+from hopledger.operators import admission, pricing, quality, reports, status, stock
+from hopledger.sources.schemas import TABLES
 from hopledger.sources.tables import load
 
 # Standard reporting parameters: the start of the sales period and the report date.
@@ -247,3 +248,40 @@ def plan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     _, items = admission.plan_deliveries(admission.plan_requests(dc, 14), dc,
                                          load(spark, data_dir, "delivery_plan_item"))
     return items
+
+
+# Integrity audits ------------------------------------------------------------------
+
+def _all_tables(spark: SparkSession, data_dir: str, names=TABLES) -> dict[str, DataFrame]:
+    return {name: load(spark, data_dir, name) for name in names}
+
+
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and list elements leaving a required column empty."""
+    return quality.check_required(_all_tables(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one distinct row."""
+    return quality.check_unique(_all_tables(spark, data_dir))
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to rows that do not exist."""
+    return quality.check_references(_all_tables(spark, data_dir))
+
+
+def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking sign, range and date-order rules."""
+    return quality.check_rules(_all_tables(spark, data_dir), AS_OF)
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enumeration values outside their allowed lists."""
+    return quality.check_domain(_all_tables(spark, data_dir, ("venue", "outgoing_payment")))
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: rows read, repeats, quarantined and valid rows, and violations."""
+    summary, _, _, _ = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF)
+    return summary
