@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopledger.operators import admission, pricing, quality, reports, status, stock
+from hopledger.operators import (
+    admission,
+    maintenance,
+    pricing,
+    quality,
+    reports,
+    routing,
+    sketches,
+    status,
+    stock,
+)
 from hopledger.sources.schemas import TABLES
 from hopledger.sources.tables import load
 
@@ -285,3 +295,64 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: rows read, repeats, quarantined and valid rows, and violations."""
     summary, _, _, _ = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF)
     return summary
+
+
+# Housekeeping, sketches and routing -------------------------------------------------
+
+
+def load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment lines read with the declared schema; fails on a schema mismatch."""
+    return load(spark, data_dir, "transfer_document_item")
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct rows per table."""
+    return maintenance.table_counts(_all_tables(spark, data_dir))
+
+
+def feed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows in each feed table."""
+    return maintenance.feed_repeats(_all_tables(
+        spark, data_dir, ("outgoing_payment", "invoice_item", "transfer_document_item")))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows dated well before dates already seen earlier in arrival order."""
+    return maintenance.late_arrivals(load(spark, data_dir, "outgoing_payment"),
+                                     load(spark, data_dir, "invoice_item"), 14)
+
+
+def resolve_brewery_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier names resolved to ids by exact match."""
+    return maintenance.resolve_brewery_names(load(spark, data_dir, "brewery"))
+
+
+def assign_payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh ids for new prepayments, passed on to their plan-item links."""
+    new = pricing.prepayments(load(spark, data_dir, "delivery_contract"),
+                              load(spark, data_dir, "delivery_plan_item"))
+    return maintenance.assign_payment_ids(new, load(spark, data_dir, "incoming_payment"))
+
+
+def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct venues per product and month."""
+    return sketches.approx_venue_reach(load(spark, data_dir, "transfer_document_item"),
+                                       load(spark, data_dir, "delivery_contract"))
+
+
+def approx_active_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active venues per month."""
+    return sketches.approx_active_venues(load(spark, data_dir, "transfer_document_item"),
+                                         load(spark, data_dir, "delivery_contract"))
+
+
+def shipment_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile selling price per product."""
+    return sketches.shipment_price_quantiles(load(spark, data_dir, "transfer_document_item"))
+
+
+def nearest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest warehouse with room for every located venue and brewery."""
+    return routing.nearest_warehouse(load(spark, data_dir, "venue"), load(spark, data_dir, "brewery"),
+                                     load(spark, data_dir, "warehouse"),
+                                     load(spark, data_dir, "warehouse_stock"))
