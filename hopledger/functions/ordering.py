@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 
 def dense_sequence(df: DataFrame, order_col: str, start_after, out_col: str = "n",
-                   bucket_width: int = 1 << 16) -> DataFrame:
-    """Number rows 1, 2, ... by the unique integer key ``order_col`` and add
-    ``start_after``.
+                   bucket_width: int = 1 << 16, then_by: tuple[str, ...] = ()) -> DataFrame:
+    """Number rows 1, 2, ... by the integer ``order_col`` (ties ordered by
+    ``then_by``, which together with it must be unique) and add ``start_after``.
 
     Keys are cut into buckets of ``bucket_width`` consecutive values: rows are
     numbered within their bucket, and each bucket is offset by the row counts
@@ -25,7 +25,8 @@ def dense_sequence(df: DataFrame, order_col: str, start_after, out_col: str = "n
     whatever the partitioning or arrival order.
     """
     t = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint"))
-    local = t.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
+    local = t.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col, *then_by)))
     sizes = t.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

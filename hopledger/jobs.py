@@ -8,6 +8,9 @@ DataFrames and explicit parameters for any other use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hopledger.functions.dates import date_lit
 
 from hopledger.operators import (
     admission,
@@ -20,6 +23,10 @@ from hopledger.operators import (
     status,
     stock,
 )
+from hopledger.plans import cycles, reporting
+from hopledger.plans import load as load_plan
+from hopledger.session import new_work_dir
+from hopledger.sources import snapshot
 from hopledger.sources.schemas import TABLES
 from hopledger.sources.tables import load
 
@@ -356,3 +363,100 @@ def nearest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.nearest_warehouse(load(spark, data_dir, "venue"), load(spark, data_dir, "brewery"),
                                      load(spark, data_dir, "warehouse"),
                                      load(spark, data_dir, "warehouse_stock"))
+
+
+# Table maintenance with writes ---------------------------------------------------------
+
+
+RECEIPT_LINE_COLUMNS = ["seq", "invoice_id", "contract_id", "warehouse_id", "invoice_date", "beer_id",
+                        "quantity", "price_usd", "price_rub"]
+
+
+def append_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted receipt lines after appending the newly admitted ones.
+
+    Lines admitted before the period start form the posted table; the later
+    admitted lines are appended as new files only, and a repeated append of
+    the same lines adds nothing.
+    """
+    accepted = admission.accepted_receipt_lines(load(spark, data_dir, "invoice_item"),
+                                                load(spark, data_dir, "purchase_contract"))
+    accepted = accepted.select(*RECEIPT_LINE_COLUMNS)
+    path = new_work_dir(spark, "posted-receipt-lines") + "/invoice_item_posted"
+    before = date_lit(SINCE)
+    snapshot.append_new(spark, accepted.where(F.col("invoice_date") < before), path, ["seq"])
+    fresh = accepted.where(F.col("invoice_date") >= before)
+    snapshot.append_new(spark, fresh, path, ["seq"])
+    snapshot.append_new(spark, fresh, path, ["seq"])
+    return spark.read.schema(accepted.schema).parquet(path).select(*RECEIPT_LINE_COLUMNS)
+
+
+def purge_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated rows above key 1000 removed; counts and orphans per table,
+    with the kept rows written as a new snapshot."""
+    names = list(maintenance.PURGE_KEYS)
+    summary, kept = maintenance.purge_above_threshold(_all_tables(spark, data_dir, names), 1000)
+    snapshot.write_snapshot(spark, kept, new_work_dir(spark, "purged"), counts=False)
+    return summary
+
+
+def cascade_delete_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales contracts ending before they start, deleted with their plan items
+    unless payments or shipments still reference them."""
+    dc = load(spark, data_dir, "delivery_contract")
+    decisions, after = maintenance.cascade_delete_contracts(
+        dc, load(spark, data_dir, "delivery_plan_item"), load(spark, data_dir, "incoming_payment"),
+        load(spark, data_dir, "transfer_document_item"), maintenance.contracts_ending_before_start(dc))
+    snapshot.write_snapshot(spark, after, new_work_dir(spark, "cascade-delete"), counts=False)
+    return decisions
+
+
+def write_shipments_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment lines written one folder per month, sorted by date; returns
+    the layout read back: rows, first and last day per month."""
+    path = new_work_dir(spark, "shipments-by-month") + "/transfer_document_item"
+    snapshot.write_by_month(load(spark, data_dir, "transfer_document_item"), "transfer_date", path,
+                            ["document_id"])
+    back = spark.read.parquet(path)
+    return back.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.min("transfer_date").alias("first_day"), F.max("transfer_date").alias("last_day"))
+
+
+# End-to-end runs ----------------------------------------------------------------------------
+
+def bulk_load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full load into a new published snapshot; rows written per table."""
+    return load_plan.bulk_load_snapshot(spark, _all_tables(spark, data_dir),
+                                        new_work_dir(spark, "snapshot"), AS_OF)
+
+
+def purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase side end to end; writes every output and returns the
+    per-contract paid and completion status."""
+    out = cycles.purchase_cycle(load(spark, data_dir, "beer"), load(spark, data_dir, "purchase_contract"),
+                                load(spark, data_dir, "outgoing_payment"),
+                                load(spark, data_dir, "invoice_item"),
+                                load(spark, data_dir, "warehouse_stock"))
+    snapshot.write_snapshot(spark, out, new_work_dir(spark, "purchase-cycle"), counts=False)
+    return out["contracts"]
+
+
+def sales_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales side end to end; writes every output and returns the
+    per-contract plan, payment and completion status."""
+    out = cycles.sales_cycle(load(spark, data_dir, "delivery_contract"),
+                             load(spark, data_dir, "delivery_plan_item"),
+                             load(spark, data_dir, "incoming_payment"),
+                             load(spark, data_dir, "transfer_document_item"),
+                             load(spark, data_dir, "warehouse_stock"))
+    snapshot.write_snapshot(spark, out, new_work_dir(spark, "sales-cycle"), counts=False)
+    return out["contracts"]
+
+
+def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five management reports written for the report date; rows per report."""
+    names = ("beer", "brewery", "venue", "warehouse_stock", "purchase_contract", "outgoing_payment",
+             "invoice_item", "delivery_contract", "transfer_document_item")
+    return reporting.report_run(spark, _all_tables(spark, data_dir, names),
+                                new_work_dir(spark, "reports"), SINCE, AS_OF)

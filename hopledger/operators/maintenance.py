@@ -101,3 +101,122 @@ def assign_payment_ids(new_payments: DataFrame, ip: DataFrame) -> DataFrame:
         "contract_id", (F.col("m") + F.col("k")).cast("bigint").alias("payment_id"),
         F.explode_outer("plan_item_ids").alias("plan_item_id"),
     )
+
+
+# Purge and cascading delete ----------------------------------------------------------
+
+# Tables whose generated rows the purge removes, with the column holding their key.
+PURGE_KEYS = {
+    "venue": "id",
+    "purchase_contract": "id",
+    "outgoing_payment": "id",
+    "invoice_item": "invoice_id",
+    "delivery_contract": "id",
+    "delivery_plan_item": "id",
+    "incoming_payment": "id",
+    "transfer_document_item": "document_id",
+}
+
+
+def _deleted_keys(tables: dict[str, DataFrame], threshold: int) -> dict[str, DataFrame]:
+    """Key values removed from each parent that other tables reference."""
+    out = {}
+    for parent in ("venue", "purchase_contract", "delivery_contract", "delivery_plan_item"):
+        if parent in tables:
+            out[parent] = tables[parent].where(F.col("id") > threshold).select(
+                F.col("id").alias("k")).distinct()
+    if "purchase_contract" in tables:
+        out["payment_plan.id"] = tables["purchase_contract"].where(F.col("id") > threshold).select(
+            F.explode("payment_plan.id").alias("k")).where(F.col("k").isNotNull()).distinct()
+    return out
+
+
+# (child, referring column, deleted-key set) for references into purged tables.
+_PURGE_REFS = (
+    ("delivery_contract", "venue_id", "venue"),
+    ("outgoing_payment", "payment_plan_item_id", "payment_plan.id"),
+    ("invoice_item", "contract_id", "purchase_contract"),
+    ("delivery_plan_item", "contract_id", "delivery_contract"),
+    ("incoming_payment", "contract_id", "delivery_contract"),
+    ("transfer_document_item", "contract_id", "delivery_contract"),
+    ("transfer_document_item", "plan_item_id", "delivery_plan_item"),
+    ("incoming_payment", "plan_item_ids", "delivery_plan_item"),
+)
+
+
+def purge_above_threshold(tables: dict[str, DataFrame], threshold: int = 1000):
+    """Remove rows whose key exceeds ``threshold`` from the generated tables.
+
+    Returns ``(summary, kept_tables)``; the summary counts deleted and kept
+    rows (repeats as stored) and kept rows still pointing at a deleted row.
+    """
+    gone = _deleted_keys(tables, threshold)
+    kept, frames = {}, []
+    for name, key in PURGE_KEYS.items():
+        if name not in tables:
+            continue
+        df = tables[name]
+        keep = df.where(~(F.col(key) > threshold) | F.col(key).isNull())
+        kept[name] = keep
+        flagged = keep
+        flags = []
+        for i, (child, col, target) in enumerate(_PURGE_REFS):
+            if child != name or target not in gone:
+                continue
+            flag = f"_o{i}"
+            keys = gone[target].withColumn(flag, F.lit(True))
+            if col == "plan_item_ids":
+                hit = keep.select("id", F.explode(col).alias("k")).join(keys, "k").select("id", flag) \
+                    .distinct()
+                flagged = flagged.join(hit, "id", "left")
+            else:
+                flagged = flagged.join(keys.withColumnRenamed("k", col), col, "left")
+            flags.append(F.coalesce(F.col(flag), F.lit(False)))
+        orphan = F.lit(False)
+        for f in flags:
+            orphan = orphan | f
+        frames.append(df.agg(
+            F.count(F.when(F.col(key) > threshold, True)).alias("deleted")
+        ).select(F.lit(name).alias("table_name"), "deleted"))
+        frames[-1] = frames[-1].join(
+            flagged.agg(F.count(F.lit(1)).alias("kept"),
+                        F.count(F.when(orphan, True)).alias("orphans"))
+            .withColumn("table_name", F.lit(name)), "table_name")
+    summary = reduce(lambda a, b: a.unionByName(b), frames).select(
+        "table_name", F.col("deleted").cast("bigint"), F.col("kept").cast("bigint"),
+        F.col("orphans").cast("bigint"))
+    return summary, kept
+
+
+def cascade_delete_contracts(dc: DataFrame, dpi: DataFrame, ip: DataFrame, tdi: DataFrame,
+                             requests: DataFrame):
+    """Delete the requested sales contracts with their plan items, unless a
+    payment or a shipment still references them.
+
+    Returns ``(decisions, tables_after)`` where ``tables_after`` holds
+    delivery_contract and delivery_plan_item without the deleted rows.
+    """
+    pay = ip.select(F.col("contract_id")).distinct().withColumn("by_pay", F.lit(True))
+    ship = tdi.select(F.col("contract_id")).distinct().withColumn("by_ship", F.lit(True))
+    items = dpi.groupBy("contract_id").agg(F.count(F.lit(1)).alias("n_items"))
+    t = requests.select("contract_id").distinct() \
+        .join(pay, "contract_id", "left").join(ship, "contract_id", "left") \
+        .join(items, "contract_id", "left")
+    blocked = F.when(F.col("by_pay").isNotNull(), F.lit("incoming_payment")) \
+        .when(F.col("by_ship").isNotNull(), F.lit("transfer_document_item"))
+    decisions = t.select(
+        "contract_id", blocked.isNull().alias("deleted"), blocked.alias("blocked_by"),
+        F.when(blocked.isNull(), F.coalesce(F.col("n_items"), F.lit(0))).otherwise(F.lit(0))
+        .cast("bigint").alias("plan_items_deleted"),
+    )
+    doomed = decisions.where(F.col("deleted")).select("contract_id")
+    after = {
+        "delivery_contract": dc.join(doomed.withColumnRenamed("contract_id", "id"), "id", "left_anti"),
+        "delivery_plan_item": dpi.join(doomed, "contract_id", "left_anti"),
+    }
+    return decisions, after
+
+
+def contracts_ending_before_start(dc: DataFrame) -> DataFrame:
+    """Deletion requests for sales contracts whose end date precedes their start."""
+    return dc.where(F.col("end_date") < F.col("start_date")).select(F.col("id").alias("contract_id"))

@@ -7,7 +7,6 @@ folder (a laptop or a test run) do we create one of our own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,9 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder path under the shared checkpoint folder for one run."""
+    """A fresh, not yet existing folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
