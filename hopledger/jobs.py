@@ -29,6 +29,7 @@ from hopledger.session import new_work_dir
 from hopledger.sources import snapshot
 from hopledger.sources.schemas import TABLES
 from hopledger.sources.tables import load
+from hopledger.streaming import jobs as streams
 
 # Standard reporting parameters: the start of the sales period and the report date.
 SINCE = "2026-01-01"
@@ -460,3 +461,44 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
              "invoice_item", "delivery_contract", "transfer_document_item")
     return reporting.report_run(spark, _all_tables(spark, data_dir, names),
                                 new_work_dir(spark, "reports"), SINCE, AS_OF)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+def _feed(data_dir: str, name: str) -> str:
+    """A file-stream path for one table of a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def daily_shipments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped units and revenue per day and product, kept current from a shipment stream."""
+    return streams.run_daily_shipments(spark, _feed(data_dir, "transfer_document_item"),
+                                       new_work_dir(spark, "daily-shipments-stream"))
+
+
+def admit_receipt_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt-line admission decisions from a stream of receipt lines."""
+    return streams.run_admit_receipt_lines(spark, _feed(data_dir, "invoice_item"),
+                                           load(spark, data_dir, "purchase_contract"),
+                                           new_work_dir(spark, "admit-stream"))
+
+
+def settle_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment settlement decisions from a stream of supplier payments."""
+    return streams.run_settle_payments(spark, _feed(data_dir, "outgoing_payment"),
+                                       load(spark, data_dir, "purchase_contract"),
+                                       new_work_dir(spark, "settle-stream"))
+
+
+def stock_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock kept current from streams of receipts and shipments."""
+    return streams.run_stock_ledger(spark, _feed(data_dir, "invoice_item"),
+                                    _feed(data_dir, "transfer_document_item"),
+                                    new_work_dir(spark, "ledger-stream"))
+
+
+def sales_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-venue revenue, units and gap flag kept current from a shipment stream."""
+    return streams.run_sales_gaps(spark, _feed(data_dir, "transfer_document_item"),
+                                  load(spark, data_dir, "venue"), load(spark, data_dir, "delivery_contract"),
+                                  new_work_dir(spark, "sales-gaps-stream"), SINCE, 90)
