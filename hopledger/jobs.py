@@ -502,3 +502,26 @@ def sales_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_sales_gaps(spark, _feed(data_dir, "transfer_document_item"),
                                   load(spark, data_dir, "venue"), load(spark, data_dir, "delivery_contract"),
                                   new_work_dir(spark, "sales-gaps-stream"), SINCE, 90)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per product for June 2026, learned from earlier shipments."""
+    from hopledger.operators import forecast
+    return forecast.demand_forecast(load(spark, data_dir, "transfer_document_item"),
+                                    load(spark, data_dir, "beer"), "2026-06-01", 30)
+
+
+def allocate_receipts_to_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchased goods routed to the nearest warehouses with room."""
+    from hopledger.session import checkpoint_root
+    checkpoint_root(spark)
+    return routing.allocate_receipts_to_warehouses(
+        load(spark, data_dir, "purchase_contract"), load(spark, data_dir, "brewery"),
+        load(spark, data_dir, "warehouse"), load(spark, data_dir, "warehouse_stock"))
+
+
+def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows needing defaults, rounding, or flagged for overflow or over-long text."""
+    from hopledger.operators import conform
+    names = [n for n in TABLES if n != "warehouse_stock"]
+    return conform.conform_report(_all_tables(spark, data_dir, names), AS_OF)

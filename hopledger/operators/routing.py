@@ -4,7 +4,9 @@ brewery, and the allocation of purchased goods to warehouses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.geo import haversine_km
@@ -65,3 +67,80 @@ def nearest_warehouse(venue: DataFrame, brewery: DataFrame, warehouse: DataFrame
         F.col("free.id").alias("warehouse_id"), F.col("free.d").alias("distance_km"),
         F.col("any.id").alias("nearest_any_id"),
     )
+
+
+def _preferences(pc: DataFrame, brewery: DataFrame, whs_row: DataFrame) -> DataFrame:
+    """Per purchase contract: its demand and warehouses ordered by distance
+    from its brewery (ties to the lower id)."""
+    items_qty = F.aggregate(
+        F.coalesce(F.col("items"), F.array()), F.lit(0).cast("decimal(38,3)"),
+        lambda acc, x: (acc + F.greatest(F.coalesce(x["quantity"], F.lit(0)), F.lit(0)))
+        .cast("decimal(38,3)"))
+    t = pc.select(F.col("id").alias("contract_id"), "brewery_id", "contract_date",
+                  items_qty.alias("demand")) \
+        .join(brewery.select(F.col("id").alias("brewery_id"), "latitude", "longitude"), "brewery_id", "inner") \
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col("demand") > 0))
+    t = t.withColumn("_one", F.lit(1)).join(F.broadcast(whs_row.withColumn("_one", F.lit(1))), "_one")
+    ranked = F.array_sort(F.transform(
+        F.col("whs"),
+        lambda w: F.struct(haversine_km(F.col("latitude"), F.col("longitude"), w["lat"], w["lon"]).alias("d"),
+                           w["id"].alias("id"))))
+    return t.select("contract_id", "contract_date", "demand",
+                    F.transform(ranked, lambda x: x["id"]).alias("prefs"))
+
+
+def _running_before(df: DataFrame, part: str, day: str, tie: str, value: str, out: str) -> DataFrame:
+    """Sum of ``value`` over earlier rows of the same ``part`` in (day, tie)
+    order, in two bounded stages: within each day, then across days."""
+    w_in = Window.partitionBy(part, day).orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
+    t = df.withColumn("_in", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
+    days = df.groupBy(part, day).agg(F.sum(value).alias("_d"))
+    w_days = Window.partitionBy(part).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_d").over(w_days), F.lit(0))).drop("_d")
+    return t.join(days, [part, day], "left").withColumn(out, F.col("_in") + F.col("_before")) \
+        .drop("_in", "_before")
+
+
+def allocate_receipts_to_warehouses(pc: DataFrame, brewery: DataFrame, warehouse: DataFrame,
+                                    stock: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """Route each purchase contract's goods to the nearest warehouse with
+    room, spilling to the next nearest as warehouses fill.
+
+    Contracts are served in (contract date, id) order. In round ``r`` every
+    contract with goods left asks its r-th nearest warehouse, which serves
+    the requests in contract order until its free room (capacity minus
+    current stock, after earlier rounds) is used up. Rounds stop when nothing
+    is left to place or every warehouse has been asked; what no warehouse can
+    take is reported with a NULL warehouse. Returns ``contract_id, rank,
+    warehouse_id, quantity``.
+    """
+    rooms = warehouse_room(warehouse, stock)
+    whs_row = warehouse_list(rooms)
+    n_wh = rooms.count()
+    pending = _preferences(pc, brewery, whs_row).withColumnRenamed("demand", "left")
+    room = rooms.select(F.col("id").alias("warehouse_id"),
+                        F.greatest(F.col("room"), F.lit(0)).cast("decimal(38,3)").alias("room"))
+    placed = []
+    for r in range(1, n_wh + 1):
+        asks = pending.where(F.col("left") > 0).withColumn("warehouse_id", F.element_at("prefs", r))
+        asks = _running_before(asks, "warehouse_id", "contract_date", "contract_id", "left", "ahead")
+        asks = asks.join(room, "warehouse_id", "left")
+        got = F.least(F.col("left"), F.greatest(F.col("room") - F.col("ahead"), F.lit(0)))
+        asks = asks.withColumn("got", got.cast("decimal(38,3)"))
+        placed.append(asks.where(F.col("got") > 0).select(
+            "contract_id", F.lit(r).alias("rank"), "warehouse_id", F.col("got").alias("quantity")))
+        used = asks.groupBy("warehouse_id").agg(F.sum("got").alias("used"))
+        room = room.join(used, "warehouse_id", "left").select(
+            "warehouse_id", (F.col("room") - F.coalesce(F.col("used"), F.lit(0))).cast("decimal(38,3)")
+            .alias("room"))
+        pending = asks.select("contract_id", "contract_date", "prefs",
+                              (F.col("left") - F.col("got")).cast("decimal(38,3)").alias("left"))
+        if r % checkpoint_every == 0:
+            pending, room = pending.checkpoint(), room.checkpoint()
+            placed = [reduce(lambda a, b: a.unionByName(b), placed).checkpoint()]
+        if pending.where(F.col("left") > 0).limit(1).count() == 0:
+            break
+    leftover = pending.where(F.col("left") > 0).select(
+        "contract_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"),
+        F.col("left").alias("quantity"))
+    return reduce(lambda a, b: a.unionByName(b), placed + [leftover])
