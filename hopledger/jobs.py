@@ -525,3 +525,15 @@ def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from hopledger.operators import conform
     names = [n for n in TABLES if n != "warehouse_stock"]
     return conform.conform_report(_all_tables(spark, data_dir, names), AS_OF)
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brewery: contracts, received contracts and days to first receipt."""
+    return reports.supplier_lead_times(load(spark, data_dir, "purchase_contract"),
+                                       load(spark, data_dir, "invoice_item"))
+
+
+def warehouse_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse: stock against capacity and free room."""
+    return reports.warehouse_utilisation(load(spark, data_dir, "warehouse"),
+                                         load(spark, data_dir, "warehouse_stock"))

@@ -244,7 +244,10 @@ def venue_sale_days(dc: DataFrame, tdi: DataFrame, since="2026-01-01") -> DataFr
     Lines are reduced to contract-days before the join to contracts, so the
     join and the venue aggregate see one row per contract and day, not per line.
     """
-    lines = shipment_lines(tdi).where(F.col("transfer_date") >= date_lit(since))
+    # Clustering the lines by (contract, day) once serves both the removal of
+    # exact repeats and the contract-day sums, so the lines shuffle only once.
+    lines = tdi.where(F.col("transfer_date") >= date_lit(since)) \
+        .repartition("contract_id", "transfer_date").distinct()
     per_contract_day = lines.groupBy("contract_id", "transfer_date").agg(
         F.sum("quantity").alias("q"),
         F.sum(F.col("quantity") * F.col("actual_price")).alias("m"),
@@ -448,3 +451,33 @@ def supplier_spend_by_month(ii: DataFrame, pc: DataFrame) -> DataFrame:
             cents("rub").alias("received_rub"),
         )
     )
+
+
+def supplier_lead_times(pc: DataFrame, ii: DataFrame) -> DataFrame:
+    """Per brewery: purchase contracts, how many have been received at all,
+    and the average and longest days from contract date to first receipt."""
+    first = receipt_lines(ii).groupBy("contract_id").agg(F.min("invoice_date").alias("first_receipt"))
+    t = pc.select(F.col("id").alias("contract_id"), "brewery_id", "contract_date") \
+        .join(first, "contract_id", "left") \
+        .withColumn("days", F.datediff("first_receipt", "contract_date"))
+    return t.groupBy("brewery_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("contracts"),
+        F.count("first_receipt").cast("bigint").alias("received_contracts"),
+        F.round(F.avg("days"), 1).cast("decimal(10,1)").alias("avg_days_to_receipt"),
+        F.max("days").cast("int").alias("max_days_to_receipt"),
+    )
+
+
+def warehouse_utilisation(warehouse: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per warehouse: capacity, stock held, free room, share of capacity used
+    and whether it is full (stock at or above capacity)."""
+    used = stock.groupBy(F.col("warehouse_id").alias("id")).agg(F.sum("quantity").alias("used"))
+    t = warehouse.select("id", "code", "capacity").join(used, "id", "left")
+    held = or_zero("used", 3)
+    return t.select(
+        F.col("id").alias("warehouse_id"), "code", "capacity",
+        qty(held).alias("stock"),
+        qty(F.col("capacity") - held).alias("free_room"),
+        cents(F.when(F.col("capacity") > 0, held * 100 / F.col("capacity"))).alias("utilisation_pct"),
+        (held >= F.col("capacity")).alias("is_full"),
+    )
