@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType
 
 from hopledger.functions.money import cents, qty
 from hopledger.operators.facts import first_purchase_items, instalments, receipt_lines, supplier_payments
@@ -176,49 +176,50 @@ def update_paid_flags(pc: DataFrame, decisions: DataFrame) -> DataFrame:
 
 # Goods receipts ------------------------------------------------------------
 
-_POST_SCHEMA = StructType([
-    StructField("invoice_id", LongType()),
-    StructField("reason", StringType()),
-])
-
-
-def _fold_receipts(pdf):
-    """Decide the receipts of one contract in order; one row per receipt.
+# Decides the receipts of one contract in order. State is the list of
+# accepted (product, quantity) entries; a product's accepted total is the sum
+# of its entries. Within a receipt, items are checked in seq order and the
+# receipt's own earlier items count towards the cap.
+_QTY = "DECIMAL(38,3)"
+_ENTRY = f"ARRAY<STRUCT<beer_id: BIGINT, q: {_QTY}>>"
+
+
+def _sum_of(entries: str, beer: str) -> str:
+    return (f"aggregate(filter({entries}, e -> e.beer_id = {beer}), CAST(0 AS {_QTY}), "
+            f"(a, e) -> CAST(a + e.q AS {_QTY}))")
+
+
+_ITEM_STEP = f"""
+(acc, it) -> CASE
+  WHEN acc.reason IS NOT NULL THEN acc
+  WHEN it.static_reason IN ('not_on_contract', 'price_mismatch')
+    THEN named_struct('reason', it.static_reason, 'own', acc.own)
+  WHEN it.ordered IS NOT NULL AND
+       CAST({_sum_of('state.accepted', 'it.beer_id')} + {_sum_of('acc.own', 'it.beer_id')} + it.quantity AS {_QTY})
+       > it.ordered
+    THEN named_struct('reason', CAST('over_quantity' AS STRING), 'own', acc.own)
+  WHEN it.static_reason = 'invalid_line'
+    THEN named_struct('reason', CAST('invalid_line' AS STRING), 'own', acc.own)
+  ELSE named_struct('reason', CAST(NULL AS STRING),
+                    'own', concat(acc.own, array(named_struct('beer_id', it.beer_id, 'q', CAST(it.quantity AS {_QTY})))))
+END
+"""
 
-    Input rows are the items of every receipt of the contract, with the
-    request order, the static verdict of each item, its position and the
-    ordered quantity. Only the cap check needs state: the accepted quantity
-    per product over earlier accepted receipts.
-    """
-    import pandas as pd
-
-    accepted: dict = {}
-    out_ids, out_reasons = [], []
-    pdf = pdf.sort_values(["req_seq", "seq"])
-    for inv, items in pdf.groupby("invoice_id", sort=False):
-        reason = items["head_reason"].iloc[0]
-        own: dict = {}
-        if reason is None or pd.isna(reason):
-            reason = None
-            for row in items.itertuples(index=False):
-                if row.static_reason in ("not_on_contract", "price_mismatch"):
-                    reason = row.static_reason
-                    break
-                if row.ordered is not None and not pd.isna(row.ordered):
-                    total = accepted.get(row.beer_id, 0) + own.get(row.beer_id, 0) + row.quantity
-                    if total > row.ordered:
-                        reason = "over_quantity"
-                        break
-                if row.static_reason == "invalid_line":
-                    reason = "invalid_line"
-                    break
-                own[row.beer_id] = own.get(row.beer_id, 0) + row.quantity
-            if reason is None:
-                for b, q in own.items():
-                    accepted[b] = accepted.get(b, 0) + q
-        out_ids.append(int(inv))
-        out_reasons.append(reason)
-    return pd.DataFrame({"invoice_id": out_ids, "reason": out_reasons})
+def _receipt_fold_sql() -> str:
+    """The per-contract fold over its receipts, as one SQL expression."""
+    decided = (f"aggregate(array_sort(r.items), named_struct('reason', CAST(r.head_reason AS STRING), "
+               f"'own', CAST(array() AS {_ENTRY})), {_ITEM_STEP})")
+    apply = ("(s, d) -> named_struct("
+             "'accepted', CASE WHEN d.reason IS NULL THEN concat(s.accepted, d.own) ELSE s.accepted END, "
+             "'out', concat(s.out, array(named_struct('invoice_id', r.invoice_id, 'reason', d.reason))))")
+    return f"""
+aggregate(
+  array_sort(requests),
+  named_struct('accepted', CAST(array() AS {_ENTRY}),
+               'out', CAST(array() AS ARRAY<STRUCT<invoice_id: BIGINT, reason: STRING>>)),
+  (state, r) -> aggregate(array({decided}), state, {apply}),
+  state -> state.out)
+"""
 
 
 def post_receipts(ii: DataFrame, pc: DataFrame, warehouse: DataFrame):
@@ -233,7 +234,7 @@ def post_receipts(ii: DataFrame, pc: DataFrame, warehouse: DataFrame):
     Contracts where every product's positive quantities over all requests fit
     the ordered quantity can never hit the cap, so their receipts are decided
     with column expressions; only the rest are folded, one small group per
-    contract, by a pandas function over Arrow batches.
+    contract, with a nested higher-order ``aggregate`` inside the JVM.
     """
     lines = receipt_lines(ii)
     head = lines.groupBy("invoice_id").agg(
@@ -280,11 +281,18 @@ def post_receipts(ii: DataFrame, pc: DataFrame, warehouse: DataFrame):
         F.first("head_reason").alias("head_reason"),
         F.min_by("static_reason", F.when(F.col("static_reason").isNotNull(), F.col("seq"))).alias("item_reason"),
     ).select("invoice_id", F.coalesce("head_reason", "item_reason").alias("reason"))
-    hard = items.where(F.col("risky").isNotNull()).select(
-        "head_contract", "invoice_id", "req_seq", "seq", "beer_id",
-        "quantity", "ordered",
-        "static_reason", "head_reason",
-    ).groupBy("head_contract").applyInPandas(_fold_receipts, schema=_POST_SCHEMA)
+    risky_items = items.where(F.col("risky").isNotNull())
+    requests = risky_items.groupBy("head_contract", "invoice_id").agg(
+        F.min("req_seq").alias("req_seq"),
+        F.first("head_reason").alias("head_reason"),
+        F.collect_list(F.struct(
+            "seq", "beer_id", F.col("quantity").cast("decimal(38,3)").alias("quantity"),
+            F.col("ordered").cast("decimal(38,3)").alias("ordered"), "static_reason")).alias("items"),
+    )
+    folded = requests.groupBy("head_contract").agg(
+        F.collect_list(F.struct("req_seq", "invoice_id", "head_reason", "items")).alias("requests"))
+    hard = folded.select(F.explode(F.expr(_receipt_fold_sql())).alias("d")).select(
+        F.col("d.invoice_id").alias("invoice_id"), F.col("d.reason").alias("reason"))
     verdict = easy.unionByName(hard)
 
     unit_rub = F.round(F.col("price_usd") * F.col("exchange_rate"), 2)

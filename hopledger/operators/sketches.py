@@ -14,7 +14,7 @@ from hopledger.functions.dates import month_start
 from hopledger.operators.facts import shipment_lines
 
 # Relative standard deviation of the distinct-count sketches.
-REACH_RSD = 0.01
+REACH_RSD = 0.02
 ACTIVE_RSD = 0.005
 # Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
