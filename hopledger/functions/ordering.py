@@ -61,3 +61,29 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     return within.join(prior, "_bucket", "left").withColumn(
         out_col, F.greatest(F.col("_in"), F.col("_before"))
     ).drop("_bucket", "_in", "_before")
+
+
+def running_sum(df: DataFrame, part_cols: list[str], order_col: str, value_col: str, out_col: str,
+                bucket_width: int = 1 << 12, inclusive: bool = True) -> DataFrame:
+    """Running sum of ``value_col`` per ``part_cols`` in ``order_col`` (an
+    integer, unique within a partition) order.
+
+    Each key's rows are cut into buckets of ``bucket_width`` consecutive
+    order values: a window inside each (key, bucket), plus a running sum of
+    the bucket totals (one row per bucket). A key holding a large share of
+    all rows is therefore spread over many window partitions.
+    """
+    b = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
+    t = df.withColumn("_bucket", b)
+    frame_end = Window.currentRow if inclusive else -1
+    within = t.withColumn(
+        "_in", F.coalesce(F.sum(value_col).over(
+            Window.partitionBy(*part_cols, "_bucket").orderBy(order_col)
+            .rowsBetween(Window.unboundedPreceding, frame_end)), F.lit(0)))
+    totals = t.groupBy(*part_cols, "_bucket").agg(F.sum(value_col).alias("_bt"))
+    before = totals.withColumn(
+        "_before", F.coalesce(F.sum("_bt").over(
+            Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0))).drop("_bt")
+    return within.join(before, [*part_cols, "_bucket"], "left").withColumn(
+        out_col, F.col("_in") + F.col("_before")).drop("_bucket", "_in", "_before")

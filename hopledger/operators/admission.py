@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from hopledger.functions.money import cents, qty
+from hopledger.functions.ordering import running_sum
 from hopledger.operators.facts import first_purchase_items, instalments, receipt_lines, supplier_payments
 
 PAIR = ["contract_id", "beer_id"]
@@ -56,7 +57,7 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
 
     Scale: the fold runs per (contract, product). Groups whose positive
     quantities all fit under the cap and carry no repeated receipt cannot
-    reject anything, so they are decided with a running-sum window; only the
+    reject anything, so they are decided with a bucketed running sum; only the
     groups that overflow are folded, inside the JVM with a higher-order
     ``aggregate`` over that group's lines.
     """
@@ -77,11 +78,10 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
     ).withColumn("easy", (F.col("pos") <= F.col("ordered")) & (F.col("n") == F.col("n_inv")))
     tagged = known.join(groups.select(*PAIR, "easy"), PAIR, "inner")
 
-    w = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    easy = tagged.where(F.col("easy")).select(
+    easy = running_sum(tagged.where(F.col("easy")), PAIR, "seq", "quantity", "run").select(
         "seq", "invoice_id", "contract_id", "beer_id", "quantity",
         F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
-        qty(F.sum("quantity").over(w)).alias("accepted_total"),
+        qty("run").alias("accepted_total"),
     )
 
     hard = tagged.where(~F.col("easy")).groupBy(*PAIR).agg(
@@ -128,23 +128,23 @@ def settle_payments(op: DataFrame, pc: DataFrame) -> DataFrame:
     overshoots the total is still accepted. Before the total is reached every
     payment is accepted, so the accepted sum equals the plain running sum up
     to and including the first row whose running sum reaches the total, and
-    is frozen after it: two windows per contract, no row-by-row loop.
+    is frozen after it. The running sum is computed in seq buckets, and the
+    first row reaching the total is found with one aggregate per contract, so
+    no contract, however busy, is handled by a single task.
     """
     pays = supplier_payments(op).select("seq", "id", "payment_plan_item_id", "amount_usd")
     inst = instalments(pc).select(
         F.col("instalment_id").alias("payment_plan_item_id"), "contract_id",
     ).join(pc.select(F.col("id").alias("contract_id"), "total_amount_usd"), "contract_id")
     t = pays.join(inst, "payment_plan_item_id", "left")
-    known = t.where(F.col("contract_id").isNotNull())
-    w = Window.partitionBy("contract_id").orderBy("seq")
-    run = F.sum("amount_usd").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = known.withColumn("run", run).withColumn("reached", F.col("run") >= F.col("total_amount_usd"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    known = known.withColumn(
-        "closed", F.coalesce(F.max(F.col("reached").cast("int")).over(before), F.lit(0)) == 1
-    ).withColumn(
-        "frozen", F.first(F.when(F.col("reached"), F.col("run")), ignorenulls=True).over(before)
-    )
+    known = running_sum(t.where(F.col("contract_id").isNotNull()), ["contract_id"], "seq",
+                        "amount_usd", "run")
+    known = known.withColumn("reached", F.col("run") >= F.col("total_amount_usd"))
+    first = known.where(F.col("reached")).groupBy("contract_id").agg(
+        F.min_by(F.struct("seq", "run"), "seq").alias("f"))
+    known = known.join(first, "contract_id", "left").withColumn(
+        "closed", F.coalesce(F.col("seq") > F.col("f.seq"), F.lit(False))
+    ).withColumn("frozen", F.col("f.run"))
     paid_after = F.when(F.col("closed"), F.col("frozen")).otherwise(F.col("run")).cast("decimal(38,2)")
     known_out = known.select(
         "seq", "id", "contract_id", "amount_usd",

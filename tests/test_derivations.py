@@ -77,3 +77,17 @@ def test_running_max_before_matches_window(spark):
     got = running_max_before(df, "seq", "v", "m", bucket_width=64)
     want = df.withColumn("w", F.max("v").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)))
     assert got.join(want, "seq").where(~F.col("m").eqNullSafe(F.col("w"))).count() == 0
+
+
+def test_running_sum_matches_window_with_a_hot_key(spark):
+    from hopledger.functions.ordering import running_sum
+    # Key 0 holds most rows, as a very busy contract would.
+    df = spark.range(1, 5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 13).alias("k"),
+        F.col("id").alias("seq"), (F.col("id") * 31 % 17 - 8).alias("v"))
+    got = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50)
+    want = df.withColumn("w", F.sum("v").over(
+        Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    assert got.join(want, ["k", "seq"]).where(F.col("r") != F.col("w")).count() == 0
+    excl = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50, inclusive=False)
+    assert excl.join(want, ["k", "seq"]).where(F.col("r") != F.col("w") - F.col("v")).count() == 0
