@@ -85,9 +85,9 @@ def test_running_sum_matches_window_with_a_hot_key(spark):
     df = spark.range(1, 5000).select(
         F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 13).alias("k"),
         F.col("id").alias("seq"), (F.col("id") * 31 % 17 - 8).alias("v"))
-    got = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50)
+    got = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50).select("k", "seq", "r")
     want = df.withColumn("w", F.sum("v").over(
         Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     assert got.join(want, ["k", "seq"]).where(F.col("r") != F.col("w")).count() == 0
-    excl = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50, inclusive=False)
+    excl = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50, inclusive=False).select("k", "seq", "r")
     assert excl.join(want, ["k", "seq"]).where(F.col("r") != F.col("w") - F.col("v")).count() == 0
