@@ -301,7 +301,7 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: rows read, repeats, quarantined and valid rows, and violations."""
-    summary, _, _, _ = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF)
+    summary, _, _, _ = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF, with_split=False)
     return summary
 
 
