@@ -14,6 +14,8 @@ from hopledger.functions.dates import date_lit
 
 from hopledger.operators import (
     admission,
+    conform,
+    forecast,
     maintenance,
     pricing,
     quality,
@@ -25,7 +27,7 @@ from hopledger.operators import (
 )
 from hopledger.plans import cycles, reporting
 from hopledger.plans import load as load_plan
-from hopledger.session import new_work_dir
+from hopledger.session import checkpoint_root, new_work_dir
 from hopledger.sources import snapshot
 from hopledger.sources.schemas import TABLES
 from hopledger.sources.tables import load
@@ -506,14 +508,12 @@ def sales_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per product for June 2026, learned from earlier shipments."""
-    from hopledger.operators import forecast
     return forecast.demand_forecast(load(spark, data_dir, "transfer_document_item"),
                                     load(spark, data_dir, "beer"), "2026-06-01", 30)
 
 
 def allocate_receipts_to_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchased goods routed to the nearest warehouses with room."""
-    from hopledger.session import checkpoint_root
     checkpoint_root(spark)
     return routing.allocate_receipts_to_warehouses(
         load(spark, data_dir, "purchase_contract"), load(spark, data_dir, "brewery"),
@@ -522,7 +522,6 @@ def allocate_receipts_to_warehouses(spark: SparkSession, data_dir: str) -> DataF
 
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows needing defaults, rounding, or flagged for overflow or over-long text."""
-    from hopledger.operators import conform
     names = [n for n in TABLES if n != "warehouse_stock"]
     return conform.conform_report(_all_tables(spark, data_dir, names), AS_OF)
 
