@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ def purchase_cycle(beer: DataFrame, pc: DataFrame, op: DataFrame, ii: DataFrame,
     ``purchase_contract`` (with derived flags).
     """
     refreshed = pricing.refresh_catalog_prices(beer, pc).drop("source_contract_id")
-    payments = admission.settle_payments(op, pc)
-    decisions = admission.admit_receipt_lines(ii, pc)
+    payments = admission.settle_payments(op, pc).persist(StorageLevel.MEMORY_AND_DISK)
+    decisions = admission.admit_receipt_lines(ii, pc).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = receipt_lines(ii).join(decisions.where(F.col("accepted")).select("seq"), "seq", "left_semi")
     new_stock = stock.receive_stock(stock_df, accepted)
     paid = payments.where(F.col("accepted")).groupBy("contract_id").agg(
@@ -61,7 +62,7 @@ def sales_cycle(dc: DataFrame, dpi: DataFrame, ip: DataFrame, tdi: DataFrame,
     numbered = dense_sequence(planned, "contract_id", F.lit(0), "k", then_by=("line_no", "item_no"))
     new_items = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top_item), "_one").select(
         (F.col("m") + F.col("k")).cast("bigint").alias("id"), "contract_id", "beer_id", "quantity",
-        "planned_date", F.lit(False).alias("is_completed"))
+        "planned_date", F.lit(False).alias("is_completed")).persist(StorageLevel.MEMORY_AND_DISK)
     all_items = dpi.unionByName(new_items)
 
     unpaid = dc.join(ip.select(F.col("contract_id").alias("id")).distinct(), "id", "left_anti")
@@ -71,15 +72,19 @@ def sales_cycle(dc: DataFrame, dpi: DataFrame, ip: DataFrame, tdi: DataFrame,
         .join(F.broadcast(top_pay), "_one").select(
             (F.col("m") + F.col("k")).cast("bigint").alias("id"), "contract_id",
             F.lit(None).cast("bigint").alias("accountant_id"), F.lit(None).cast("string").alias("account_num"),
-            F.col("amount").cast("decimal(14,2)").alias("amount"), "payment_date", "plan_item_ids")
+            F.col("amount").cast("decimal(14,2)").alias("amount"), "payment_date", "plan_item_ids") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     new_payment_items = pays.select(F.col("id").alias("payment_id"),
                                     F.explode("plan_item_ids").alias("plan_item_id"))
     all_pays = ip.unionByName(pays)
 
-    item_state = status.plan_item_status(all_items, tdi)
-    contracts = status.contract_status_from(
-        dc, item_state.select("plan_item_id", "contract_id", "is_completed"),
-        status.paid_plan_items(all_pays))
+    # New plan items have no shipments yet; existing ones are matched to
+    # shipments by id, so a shipment naming an unknown id never counts for a
+    # freshly numbered item.
+    item_state = status.plan_item_status(dpi, tdi).select("plan_item_id", "contract_id", "is_completed") \
+        .unionByName(new_items.select(F.col("id").alias("plan_item_id"), "contract_id",
+                                      (F.lit(0) >= F.col("quantity")).alias("is_completed")))
+    contracts = status.contract_status_from(dc, item_state, status.paid_plan_items(all_pays))
     new_stock = stock.issue_stock(stock_df, shipment_lines(tdi))
     item_flags = item_state.select(F.col("plan_item_id").alias("id"), F.col("is_completed").alias("_c"))
     dpi_out = all_items.join(item_flags, "id", "left").select(*[
