@@ -8,9 +8,10 @@ from decimal import Decimal as D
 import pytest
 
 from hopledger.operators import quality
+from hopledger.operators.sql import reference_sql
 from hopledger.sources.schemas import SCHEMAS
 from hopledger.sources.tables import load
-from tests.helpers import duck_rows, spark_rows, assert_same_rows
+from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,19 +83,9 @@ def test_audit_split(planted):
     assert "reasons" in bad["beer"].columns
 
 
-DOMAIN_SQL = """
-SELECT 'venue' AS table_name, 'type' AS column_name, type AS value, COUNT(*) AS rows
-FROM (SELECT DISTINCT * FROM venue) WHERE type NOT IN ('bar','pub','brasserie','club','shop') GROUP BY type
-UNION ALL
-SELECT 'outgoing_payment', 'purchase_type', purchase_type, COUNT(*)
-FROM (SELECT DISTINCT * FROM outgoing_payment)
-WHERE purchase_type NOT IN ('initiative','order','stock_balance') GROUP BY purchase_type
-"""
-
-
 def test_domain_on_odd_rows(spark, odd_dir):
     tables = {n: load(spark, odd_dir, n) for n in ("venue", "outgoing_payment")}
-    assert_same_rows(spark_rows(quality.check_domain(tables)), duck_rows(odd_dir, DOMAIN_SQL))
+    assert_same_rows(spark_rows(quality.check_domain(tables)), duck_rows(odd_dir, reference_sql("check_domain")))
 
 
 def test_audit_balances_on_odd_rows(spark, odd_dir):
