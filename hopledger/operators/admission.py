@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from hopledger.functions.money import cents, qty
 from hopledger.functions.ordering import running_sum
 from hopledger.operators.facts import first_purchase_items, instalments, receipt_lines, supplier_payments
+from hopledger.operators.maintenance import update_by_key
 
 PAIR = ["contract_id", "beer_id"]
 
@@ -166,12 +167,9 @@ def update_paid_flags(pc: DataFrame, decisions: DataFrame) -> DataFrame:
     """Purchase contracts with ``is_paid`` overwritten from the settlement of
     their last decided payment, every other column kept; adds ``changed``."""
     last = decisions.where(F.col("contract_id").isNotNull()).groupBy("contract_id").agg(
-        F.max_by("contract_paid", "seq").alias("new_paid")
+        F.max_by("contract_paid", "seq").alias("is_paid")
     ).withColumnRenamed("contract_id", "id")
-    t = pc.join(last, "id", "left")
-    new = F.when(F.col("new_paid").isNotNull(), F.col("new_paid")).otherwise(F.col("is_paid"))
-    cols = [new.alias("is_paid") if c == "is_paid" else F.col(c) for c in pc.columns]
-    return t.select(*cols, (~new.eqNullSafe(F.col("is_paid"))).alias("changed"))
+    return update_by_key(pc, last, ["id"], ["is_paid"])
 
 
 # Goods receipts ------------------------------------------------------------

@@ -220,3 +220,31 @@ def cascade_delete_contracts(dc: DataFrame, dpi: DataFrame, ip: DataFrame, tdi:
 def contracts_ending_before_start(dc: DataFrame) -> DataFrame:
     """Deletion requests for sales contracts whose end date precedes their start."""
     return dc.where(F.col("end_date") < F.col("start_date")).select(F.col("id").alias("contract_id"))
+
+
+# Keyed updates -----------------------------------------------------------------------------
+
+
+def update_by_key(table: DataFrame, changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """``table`` with ``columns`` overwritten from ``changes`` where the key
+    matches; unmatched rows and all other columns are kept. ``changes`` must
+    hold at most one row per key. Adds ``changed`` (any listed column differs)."""
+    renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]) \
+        .withColumn("_matched", F.lit(True))
+    t = table.join(renamed, key, "left")
+    matched = F.col("_matched").isNotNull()
+    out = [F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+           for c in table.columns]
+    changed = F.lit(False)
+    for c in columns:
+        changed = changed | (matched & ~F.col(f"_new_{c}").eqNullSafe(F.col(c)))
+    return t.select(*out, changed.alias("changed"))
+
+
+def upsert(table: DataFrame, changes: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Add ``changes[value]`` to ``table[value]`` per key, inserting keys that
+    are new. Changes are summed per key first, so the join sees one row per key."""
+    delta = changes.groupBy(*key).agg(F.sum(value).alias("_delta"))
+    t = table.select(*key, F.col(value).alias("_old")).join(delta, key, "full_outer")
+    return t.select(*key, (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
+                    .alias(value))

@@ -230,3 +230,18 @@ def current_wholesale_prices(beer: DataFrame, op: DataFrame, as_of="2026-06-30")
         rub.alias("price_rub"), whole.alias("wholesale_rub"), ret.alias("retail_rub"),
         (~whole.eqNullSafe(F.col("wholesale_price_rub"))).alias("changed"),
     )
+
+
+def document_totals(lines: DataFrame, key: str, price: str, rate: str | None = None,
+                    quantity: str = "quantity") -> DataFrame:
+    """Header totals of line documents: the sum of quantity x price per
+    ``key``, and with a ``rate`` column the total converted at that rate (the
+    total is converted, not each line). Both round half-even to cents."""
+    aggs = [F.sum(F.col(quantity) * F.col(price)).alias("_t")]
+    if rate:
+        aggs.append(F.first(rate).alias("_rate"))
+    t = lines.groupBy(key).agg(*aggs)
+    cols = [key, cents_even("_t").alias("total")]
+    if rate:
+        cols.append(cents_even(F.col("_t") * F.col("_rate")).alias("total_converted"))
+    return t.select(*cols)

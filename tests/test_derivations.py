@@ -91,3 +91,22 @@ def test_running_sum_matches_window_with_a_hot_key(spark):
     assert got.join(want, ["k", "seq"]).where(F.col("r") != F.col("w")).count() == 0
     excl = running_sum(df, ["k"], "seq", "v", "r", bucket_width=50, inclusive=False).select("k", "seq", "r")
     assert excl.join(want, ["k", "seq"]).where(F.col("r") != F.col("w") - F.col("v")).count() == 0
+
+
+def test_update_by_key_and_upsert(spark):
+    from hopledger.operators.maintenance import update_by_key, upsert
+    table = spark.createDataFrame([(1, "a", True), (2, "b", False), (3, "c", None)], "id long, v string, f boolean")
+    changes = spark.createDataFrame([(2, True), (3, None), (9, True)], "id long, f boolean")
+    got = sorted(tuple(r) for r in update_by_key(table, changes, ["id"], ["f"]).collect())
+    assert got == [(1, "a", True, False), (2, "b", True, True), (3, "c", None, False)]
+    stock_rows = spark.createDataFrame([(1, 1, D("5")), (1, 2, D("1"))], "w long, b long, q decimal(12,3)")
+    moves = spark.createDataFrame([(1, 1, D("2")), (1, 1, D("3")), (2, 7, D("4"))], "w long, b long, q decimal(12,3)")
+    got = sorted(tuple(r) for r in upsert(stock_rows, moves, ["w", "b"], "q").collect())
+    assert got == [(1, 1, D("10.000")), (1, 2, D("1.000")), (2, 7, D("4.000"))]
+
+
+def test_document_totals_convert_the_total(spark):
+    lines = spark.createDataFrame([(1, D("3"), D("0.335"), D("90.0000")), (1, D("1"), D("0.335"), D("90.0000"))],
+                                  "doc long, quantity decimal(12,3), price decimal(12,3), rate decimal(10,4)")
+    r = pricing.document_totals(lines, "doc", "price", "rate").collect()[0]
+    assert r.total == D("1.34") and r.total_converted == D("120.60")
