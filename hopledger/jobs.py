@@ -536,3 +536,9 @@ def warehouse_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warehouse: stock against capacity and free room."""
     return reports.warehouse_utilisation(load(spark, data_dir, "warehouse"),
                                          load(spark, data_dir, "warehouse_stock"))
+
+
+def venue_payment_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue: prepaid, late-paid and unpaid contracts and the average delay."""
+    return reports.venue_payment_discipline(load(spark, data_dir, "delivery_contract"),
+                                            load(spark, data_dir, "incoming_payment"))

@@ -481,3 +481,20 @@ def warehouse_utilisation(warehouse: DataFrame, stock: DataFrame) -> DataFrame:
         cents(F.when(F.col("capacity") > 0, held * 100 / F.col("capacity"))).alias("utilisation_pct"),
         (held >= F.col("capacity")).alias("is_full"),
     )
+
+
+def venue_payment_discipline(dc: DataFrame, ip: DataFrame) -> DataFrame:
+    """Per venue: contracts prepaid on or before their start date, paid only
+    after it, or not paid at all, and the average delay of the late ones."""
+    first = ip.groupBy("contract_id").agg(F.min("payment_date").alias("first_payment"))
+    t = dc.select(F.col("id").alias("contract_id"), "venue_id", "start_date") \
+        .join(first, "contract_id", "left") \
+        .withColumn("delay", F.datediff("first_payment", "start_date"))
+    late = F.col("delay") > 0
+    return t.groupBy("venue_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("contracts"),
+        F.count(F.when(F.col("delay") <= 0, True)).cast("bigint").alias("prepaid_contracts"),
+        F.count(F.when(late, True)).cast("bigint").alias("late_contracts"),
+        F.count(F.when(F.col("first_payment").isNull(), True)).cast("bigint").alias("unpaid_contracts"),
+        F.round(F.avg(F.when(late, F.col("delay"))), 1).cast("decimal(10,1)").alias("avg_days_late"),
+    )
