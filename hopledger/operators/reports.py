@@ -244,10 +244,10 @@ def venue_sale_days(dc: DataFrame, tdi: DataFrame, since="2026-01-01") -> DataFr
     Lines are reduced to contract-days before the join to contracts, so the
     join and the venue aggregate see one row per contract and day, not per line.
     """
-    # Clustering the lines by (contract, day) once serves both the removal of
-    # exact repeats and the contract-day sums, so the lines shuffle only once.
-    lines = tdi.where(F.col("transfer_date") >= date_lit(since)) \
-        .repartition("contract_id", "transfer_date").distinct()
+    # Repeats are removed by hashing all columns and the contract-day sums are
+    # combined map-side, so even a contract-day holding a large share of the
+    # lines is spread over many tasks.
+    lines = shipment_lines(tdi).where(F.col("transfer_date") >= date_lit(since))
     per_contract_day = lines.groupBy("contract_id", "transfer_date").agg(
         F.sum("quantity").alias("q"),
         F.sum(F.col("quantity") * F.col("actual_price")).alias("m"),
