@@ -110,3 +110,10 @@ def test_document_totals_convert_the_total(spark):
                                   "doc long, quantity decimal(12,3), price decimal(12,3), rate decimal(10,4)")
     r = pricing.document_totals(lines, "doc", "price", "rate").collect()[0]
     assert r.total == D("1.34") and r.total_converted == D("120.60")
+
+
+def test_ledger_independent_of_chunking(spark, odd_dir):
+    ii, tdi = load(spark, odd_dir, "invoice_item"), load(spark, odd_dir, "transfer_document_item")
+    a = sorted(tuple(r) for r in stock.stock_ledger_balance(ii, tdi).collect())
+    b = sorted(tuple(r) for r in stock.stock_ledger_balance(ii, tdi, chunk_width=2).collect())
+    assert a == b
