@@ -273,7 +273,12 @@ def customer_sales_gaps(venue: DataFrame, dc: DataFrame, tdi: DataFrame,
     The window runs over venue-days, at most one row per calendar day per
     venue, so even a chain with most of the contracts stays a bounded partition.
     """
-    days = _with_previous_day(venue_sale_days(dc, tdi, since))
+    return gaps_from_days(venue, venue_sale_days(dc, tdi, since), gap_days)
+
+
+def gaps_from_days(venue: DataFrame, days: DataFrame, gap_days: int = 90) -> DataFrame:
+    """The sales-gap report from per venue-day units and revenue."""
+    days = _with_previous_day(days)
     per_venue = days.groupBy("venue_id").agg(
         F.coalesce(F.sum("m"), F.lit(0)).alias("m"),
         F.sum("q").alias("q"),

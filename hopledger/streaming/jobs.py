@@ -5,10 +5,15 @@ second call with the same folder resumes where the first stopped."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from hopledger.streaming import rules, tables
 from hopledger.streaming.common import current_rows, read_stream, run_to_end
 
+# Columns of the sales-gap report, for a stream that has seen no sales yet.
+GAPS_SCHEMA = ("venue_id bigint, venue_name string, sales_rub decimal(38,2), qty_sold decimal(38,3), "
+               "had_gap string")
+
 
 def _start(df: DataFrame, work_dir: str, name: str, **kw):
     writer = df.writeStream.option("checkpointLocation", f"{work_dir}/{name}/_checkpoint") \
@@ -69,4 +74,7 @@ def run_sales_gaps(spark: SparkSession, source: str, venue: DataFrame, dc: DataF
                                   since, gap_days)
     q = _start(lines, work_dir, "sales_gaps", outputMode="append").foreachBatch(sink).start()
     run_to_end(q)
-    return current_rows(spark, out, ["venue_id"])
+    try:
+        return current_rows(spark, out, ["venue_id"])
+    except AnalysisException:
+        return spark.createDataFrame([], GAPS_SCHEMA)

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.functions.dates import date_lit
 from hopledger.functions.money import cents, qty
 from hopledger.operators import reports, stock
 from hopledger.sources.schemas import SCHEMAS
-from hopledger.streaming.common import read_versions, write_version
+from hopledger.streaming.common import current_rows, write_version
 
 DAILY_KEY = ["transfer_date", "beer_id"]
 
@@ -40,25 +41,41 @@ def upsert_sink(out_path: str):
     return sink
 
 
-def _accumulate(spark: SparkSession, batch: DataFrame, acc_path: str, batch_id: int, table: str) -> DataFrame:
-    """Append a batch to the accumulated rows of ``table`` and return all of them."""
-    write_version(batch.select(*SCHEMAS[table].fieldNames()), f"{acc_path}/{table}", batch_id)
-    return read_versions(spark, f"{acc_path}/{table}").drop("_batch")
+def ledger_sink(spark: SparkSession, acc_path: str, out_path: str):
+    """``foreachBatch`` for the stock ledger.
 
+    Raw rows are kept per feed, partitioned by business day. For the
+    (pair, day) combinations a batch touches, only those days' folders are
+    read back to recompute their chunk summaries; balances of the touched
+    pairs are then rebuilt from the chunk summaries, which hold one small row
+    per chunk instead of every movement.
+    """
+    chunks_path = f"{acc_path}/chunks"
 
-def ledger_sink(spark: SparkSession, acc_path: str, out_path: str):
-    """``foreachBatch`` for the stock ledger: recompute the touched pairs."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rec = batch.where(F.col("_feed") == "invoice_item").select(*SCHEMAS["invoice_item"].fieldNames())
-        shp = batch.where(F.col("_feed") == "transfer_document_item").select(
-            *SCHEMAS["transfer_document_item"].fieldNames())
-        all_rec = _accumulate(spark, rec, acc_path, batch_id, "invoice_item")
-        all_shp = _accumulate(spark, shp, acc_path, batch_id, "transfer_document_item")
-        touched = batch.select("warehouse_id", "beer_id").distinct()
-        result = stock.stock_ledger_balance(
-            all_rec.join(touched, ["warehouse_id", "beer_id"], "left_semi"),
-            all_shp.join(touched, ["warehouse_id", "beer_id"], "left_semi"))
-        write_version(result, out_path, batch_id)
+        parts = {
+            "invoice_item": ("invoice_date", batch.where(F.col("_feed") == "invoice_item")),
+            "transfer_document_item": ("transfer_date", batch.where(F.col("_feed") == "transfer_document_item")),
+        }
+        touched = batch.select("warehouse_id", "beer_id",
+                               F.coalesce("invoice_date", "transfer_date").alias("day")).distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        history = {}
+        for table, (day_col, rows) in parts.items():
+            path = f"{acc_path}/{table}"
+            (rows.select(*SCHEMAS[table].fieldNames()).withColumn("_day", F.col(day_col))
+             .write.mode("overwrite").partitionBy("_day").parquet(f"{path}/_batch={batch_id}"))
+            hist = spark.read.option("basePath", path).parquet(f"{path}/_batch=*") \
+                .where(F.col("_day").isin(days)).drop("_batch", "_day")
+            history[table] = hist.join(
+                touched.withColumnRenamed("day", day_col), ["warehouse_id", "beer_id", day_col], "left_semi")
+        chunks = stock.chunk_summaries(stock.movements(history["invoice_item"],
+                                                       history["transfer_document_item"]))
+        write_version(chunks, chunks_path, batch_id)
+        pairs = touched.select("warehouse_id", "beer_id").distinct()
+        current = current_rows(spark, chunks_path, stock.CHUNK) \
+            .join(pairs, ["warehouse_id", "beer_id"], "left_semi")
+        write_version(stock.balances_from_chunks(current), out_path, batch_id)
     return sink
 
 
@@ -75,14 +92,33 @@ def movements_stream(receipts: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def sales_gaps_sink(spark: SparkSession, venue: DataFrame, dc: DataFrame, acc_path: str, out_path: str,
                     since, gap_days: int):
-    """``foreachBatch`` for the sales-gap report: recompute the touched venues."""
+    """``foreachBatch`` for the sales-gap report.
+
+    Raw lines are kept partitioned by transfer date. For the venue-days a
+    batch touches, only those days' folders are read back to recompute the
+    venue-day sums; the report rows of the touched venues are then rebuilt
+    from the venue-day table, one small row per venue and sale day.
+    """
     contracts = dc.select(F.col("id").alias("contract_id"), "venue_id")
+    lines_path, days_path = f"{acc_path}/transfer_document_item", f"{acc_path}/venue_days"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        all_lines = _accumulate(spark, batch, acc_path, batch_id, "transfer_document_item")
-        touched = batch.join(contracts, "contract_id").select("venue_id").distinct()
-        their_contracts = contracts.join(touched, "venue_id", "left_semi").select("contract_id")
-        lines = all_lines.join(their_contracts, "contract_id", "left_semi")
-        result = reports.customer_sales_gaps(venue, dc, lines, since, gap_days)
-        write_version(result, out_path, batch_id)
+        (batch.select(*SCHEMAS["transfer_document_item"].fieldNames())
+         .withColumn("_day", F.col("transfer_date"))
+         .write.mode("overwrite").partitionBy("_day").parquet(f"{lines_path}/_batch={batch_id}"))
+        touched = batch.where(F.col("transfer_date") >= date_lit(since)).join(contracts, "contract_id") \
+            .select("venue_id", F.col("transfer_date").alias("sale_day")).distinct()
+        days = [r.sale_day for r in touched.select("sale_day").distinct().collect()]
+        if days:
+            hist = spark.read.option("basePath", lines_path).parquet(f"{lines_path}/_batch=*") \
+                .where(F.col("_day").isin(days)).drop("_batch", "_day")
+            their = contracts.join(touched.select("venue_id").distinct(), "venue_id", "left_semi")
+            hist = hist.join(their.select("contract_id"), "contract_id", "left_semi")
+            fresh = reports.venue_sale_days(dc, hist, since).join(touched, ["venue_id", "sale_day"], "left_semi")
+            write_version(fresh, days_path, batch_id)
+        venues = touched.select("venue_id").distinct()
+        if days:
+            current = current_rows(spark, days_path, ["venue_id", "sale_day"]) \
+                .join(venues, "venue_id", "left_semi")
+            write_version(reports.gaps_from_days(venue, current, gap_days), out_path, batch_id)
     return sink
