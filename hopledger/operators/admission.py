@@ -291,17 +291,17 @@ def post_receipts(ii: DataFrame, pc: DataFrame, warehouse: DataFrame):
         F.collect_list(F.struct("req_seq", "invoice_id", "head_reason", "items")).alias("requests"))
     hard = folded.select(F.explode(F.expr(_receipt_fold_sql())).alias("d")).select(
         F.col("d.invoice_id").alias("invoice_id"), F.col("d.reason").alias("reason"))
-    verdict = easy.unionByName(hard)
+    outcome = easy.unionByName(hard)
 
     unit_rub = F.round(F.col("price_usd") * F.col("exchange_rate"), 2)
     priced = lines.join(head.select("invoice_id", "exchange_rate"), "invoice_id") \
-        .join(verdict.where(F.col("reason").isNull()).select("invoice_id"), "invoice_id", "left_semi") \
+        .join(outcome.where(F.col("reason").isNull()).select("invoice_id"), "invoice_id", "left_semi") \
         .withColumn("unit_rub", unit_rub.cast("decimal(14,2)"))
     totals = priced.groupBy("invoice_id").agg(
         F.sum(F.col("quantity") * F.col("price_usd")).alias("usd"),
         F.sum(F.col("quantity") * F.col("unit_rub")).alias("rub"),
     )
-    decisions = head.select("invoice_id", "head_contract", "req_seq").join(verdict, "invoice_id") \
+    decisions = head.select("invoice_id", "head_contract", "req_seq").join(outcome, "invoice_id") \
         .join(totals, "invoice_id", "left").select(
             "invoice_id", F.col("head_contract").alias("contract_id"), F.col("req_seq").alias("seq"),
             F.col("reason").isNull().alias("accepted"), "reason",

@@ -2,7 +2,7 @@
 
 Daily shipped units are intermittent: most products ship on some days and
 not on others, with no weekly pattern or trend in the history. Under the
-absolute-error measure used to judge forecasts, the best constant forecast
+absolute-error measure used to score forecasts, the best constant forecast
 for a product is the median of its daily units, zero days included. The
 model therefore forecasts each product's median over a trailing window, and
 learns the window length by back-testing every candidate on the month before
