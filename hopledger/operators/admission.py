@@ -46,6 +46,37 @@ aggregate(
 """
 
 
+# Joint fold for the rare lines whose (receipt, product) appears under more
+# than one contract: all such lines of one product are folded together, with
+# a running total per contract and one set of accepted receipts.
+_JOINT_SQL = f"""
+aggregate(
+  array_sort(lines),
+  named_struct('tots', CAST(array() AS ARRAY<STRUCT<contract_id: BIGINT, q: DECIMAL(38,3)>>),
+               'inv', CAST(array() AS ARRAY<BIGINT>), 'out', CAST(array() AS {_FOLD_OUT})),
+  (acc, x) -> aggregate(
+    array(CAST(aggregate(filter(acc.tots, t -> t.contract_id = x.contract_id), CAST(0 AS DECIMAL(38,3)),
+                         (a, t) -> CAST(a + t.q AS DECIMAL(38,3))) AS DECIMAL(38,3))),
+    acc,
+    (s, so_far) -> CASE
+      WHEN CAST(so_far + x.quantity AS DECIMAL(38,3)) > x.ordered THEN named_struct(
+        'tots', s.tots, 'inv', s.inv,
+        'out', concat(s.out, array(named_struct('seq', x.seq, 'accepted', false,
+                'reason', CAST('over_quantity' AS STRING), 'accepted_total', so_far))))
+      WHEN array_contains(s.inv, x.invoice_id) THEN named_struct(
+        'tots', s.tots, 'inv', s.inv,
+        'out', concat(s.out, array(named_struct('seq', x.seq, 'accepted', false,
+                'reason', CAST('duplicate_line' AS STRING), 'accepted_total', so_far))))
+      ELSE named_struct(
+        'tots', concat(s.tots, array(named_struct('contract_id', x.contract_id, 'q', CAST(x.quantity AS DECIMAL(38,3))))),
+        'inv', concat(s.inv, array(x.invoice_id)),
+        'out', concat(s.out, array(named_struct('seq', x.seq, 'accepted', true, 'reason', CAST(NULL AS STRING),
+                'accepted_total', CAST(so_far + x.quantity AS DECIMAL(38,3))))))
+    END),
+  acc -> acc.out)
+"""
+
+
 def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
     """Receipt lines admitted one at a time in arrival (seq) order.
 
@@ -56,6 +87,10 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
     same receipt and product was already accepted. Rejected lines use none of
     the allowance, so this is a fold, not a running sum.
 
+    Lines of a receipt and product that appear under several contracts tie
+    those contracts together; such lines are folded jointly per product, with
+    a total per contract.
+
     Scale: the fold runs per (contract, product). Groups whose positive
     quantities all fit under the cap and carry no repeated receipt cannot
     reject anything, so they are decided with a bucketed running sum; only the
@@ -71,6 +106,23 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
         F.lit(False).alias("accepted"), F.lit("not_on_contract").alias("reason"),
         F.lit(0).cast("decimal(38,3)").alias("accepted_total"),
     )
+    # (receipt, product) keys seen under several contracts tie those
+    # contracts' groups together; they are folded jointly per product.
+    shared = known.groupBy("invoice_id", "beer_id").agg(
+        F.countDistinct("contract_id").alias("nc")).where(F.col("nc") > 1).drop("nc")
+    tied = known.join(shared, ["invoice_id", "beer_id"], "left_semi").select(*PAIR).distinct() \
+        .withColumn("_tied", F.lit(True))
+    known = known.join(tied, PAIR, "left")
+    joint_lines = known.where(F.col("_tied").isNotNull())
+    known = known.where(F.col("_tied").isNull()).drop("_tied")
+    joint = joint_lines.groupBy("beer_id").agg(F.collect_list(F.struct(
+        "seq", "invoice_id", "contract_id", F.col("quantity").cast("decimal(38,3)").alias("quantity"),
+        F.col("ordered").cast("decimal(38,3)").alias("ordered"))).alias("lines"))
+    joint_decided = joint.select(F.explode(F.expr(_JOINT_SQL)).alias("d")).select(
+        F.col("d.seq").alias("seq"), F.col("d.accepted").alias("accepted"),
+        F.col("d.reason").alias("reason"), F.col("d.accepted_total").alias("accepted_total"))
+    joint_rows = joint_lines.select("seq", "invoice_id", "contract_id", "beer_id", "quantity") \
+        .join(joint_decided, "seq", "inner")
     groups = known.groupBy(*PAIR).agg(
         F.first("ordered").alias("ordered"),
         F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).alias("pos"),
@@ -97,7 +149,7 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
         .join(decided, [*PAIR, "seq"], "inner").select(
             "seq", "invoice_id", "contract_id", "beer_id", "quantity",
             "accepted", "reason", "accepted_total")
-    return unknown.unionByName(easy).unionByName(hard_rows)
+    return unknown.unionByName(easy).unionByName(hard_rows).unionByName(joint_rows)
 
 
 def accepted_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:

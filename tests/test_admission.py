@@ -178,3 +178,19 @@ def test_plan_quantities_sum_to_line(spark, sf_mid):
         .select("contract_id", (F.col("p") + 1).alias("line_no"), F.col("i.quantity").alias("q"))
     bad = sums.join(lines, ["contract_id", "line_no"]).where(F.col("s") != F.col("q")).count()
     assert bad == 0
+
+
+def test_receipt_naming_two_contracts(spark):
+    # A made-up receipt 10 whose lines name two contracts for the same product.
+    pc = spark.createDataFrame([_contract(1, [(7, "100", "5.00")]), _contract(2, [(7, "100", "5.00")])],
+                               SCHEMAS["purchase_contract"])
+    ii = _lines(spark, [(1, 10, 1, 1, 7, "10", "5.00"), (2, 10, 2, 1, 7, "10", "5.00"),
+                        (3, 11, 2, 1, 7, "95", "5.00"), (4, 12, 2, 1, 7, "80", "5.00")])
+    got = {r.seq: (r.accepted, r.reason, r.accepted_total) for r in admission.admit_receipt_lines(ii, pc).collect()}
+    rows = [{"invoice_id": inv, "contract_id": c, "warehouse_id": w, "beer_id": b, "quantity": D(q), "seq": s}
+            for s, inv, c, w, b, q, p in [(1, 10, 1, 1, 7, "10", "5.00"), (2, 10, 2, 1, 7, "10", "5.00"),
+                                          (3, 11, 2, 1, 7, "95", "5.00"), (4, 12, 2, 1, 7, "80", "5.00")]]
+    contracts = [{"id": c, "items": [{"beer_id": 7, "quantity": D("100"), "price_usd": D("5.00")}],
+                  "payment_plan": []} for c in (1, 2)]
+    assert got == bf.admit_receipt_lines(rows, contracts)
+    assert got[2] == (False, "duplicate_line", D("0.000"))
