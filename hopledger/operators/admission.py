@@ -106,15 +106,22 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
         F.lit(False).alias("accepted"), F.lit("not_on_contract").alias("reason"),
         F.lit(0).cast("decimal(38,3)").alias("accepted_total"),
     )
-    # (receipt, product) keys seen under several contracts tie those
-    # contracts' groups together; they are folded jointly per product.
-    shared = known.groupBy("invoice_id", "beer_id").agg(
-        F.countDistinct("contract_id").alias("nc")).where(F.col("nc") > 1).drop("nc")
-    tied = known.join(shared, ["invoice_id", "beer_id"], "left_semi").select(*PAIR).distinct() \
-        .withColumn("_tied", F.lit(True))
-    known = known.join(tied, PAIR, "left")
-    joint_lines = known.where(F.col("_tied").isNotNull())
-    known = known.where(F.col("_tied").isNull()).drop("_tied")
+    # A (receipt, product) seen under several contracts ties those contracts'
+    # groups together; tied groups are folded jointly per product. The check
+    # is one window over (receipt, product) and rides on the group statistics.
+    w_key = Window.partitionBy("invoice_id", "beer_id")
+    known = known.withColumn(
+        "_shared", F.min("contract_id").over(w_key) != F.max("contract_id").over(w_key))
+    groups = known.groupBy(*PAIR).agg(
+        F.first("ordered").alias("ordered"),
+        F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).alias("pos"),
+        F.count("*").alias("n"),
+        F.countDistinct("invoice_id").alias("n_inv"),
+        F.max(F.col("_shared").cast("int")).alias("tied"),
+    ).withColumn("easy", (F.col("pos") <= F.col("ordered")) & (F.col("n") == F.col("n_inv")))
+    tagged = known.drop("_shared").join(groups.select(*PAIR, "easy", "tied"), PAIR, "inner")
+    joint_lines = tagged.where(F.col("tied") == 1)
+    tagged = tagged.where(F.col("tied") == 0)
     joint = joint_lines.groupBy("beer_id").agg(F.collect_list(F.struct(
         "seq", "invoice_id", "contract_id", F.col("quantity").cast("decimal(38,3)").alias("quantity"),
         F.col("ordered").cast("decimal(38,3)").alias("ordered"))).alias("lines"))
@@ -123,13 +130,6 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
         F.col("d.reason").alias("reason"), F.col("d.accepted_total").alias("accepted_total"))
     joint_rows = joint_lines.select("seq", "invoice_id", "contract_id", "beer_id", "quantity") \
         .join(joint_decided, "seq", "inner")
-    groups = known.groupBy(*PAIR).agg(
-        F.first("ordered").alias("ordered"),
-        F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).alias("pos"),
-        F.count("*").alias("n"),
-        F.countDistinct("invoice_id").alias("n_inv"),
-    ).withColumn("easy", (F.col("pos") <= F.col("ordered")) & (F.col("n") == F.col("n_inv")))
-    tagged = known.join(groups.select(*PAIR, "easy"), PAIR, "inner")
 
     easy = running_sum(tagged.where(F.col("easy")), PAIR, "seq", "quantity", "run").select(
         "seq", "invoice_id", "contract_id", "beer_id", "quantity",
