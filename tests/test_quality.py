@@ -95,3 +95,26 @@ def test_audit_balances_on_odd_rows(spark, odd_dir):
     for r in summary.collect():
         assert r.rows_in == r.repeats + r.quarantined + r.valid
         assert r.quarantined >= 0 and r.valid >= 0
+
+
+def test_conform_fills_rounds_and_flags(spark):
+    from decimal import Decimal
+    from hopledger.operators.conform import conform
+    # Made-up incoming rows: no is_paid/is_completed columns, an extra decimal
+    # place, a quantity too large for decimal(12,3), and an over-long name.
+    raw = spark.createDataFrame(
+        [(1, 1, 1, dt.date(2026, 1, 1), Decimal("10.005"), Decimal("90.0000"), None, None)],
+        "id long, brewery_id long, manager_id long, contract_date date, total_amount_usd decimal(20,3), "
+        "exchange_rate decimal(10,4), items array<struct<beer_id:long,quantity:decimal(12,3),price_usd:decimal(12,2)>>, "
+        "payment_plan array<struct<id:long,due_date:date,amount_usd:decimal(12,2)>>")
+    row = conform(raw, "purchase_contract").collect()[0]
+    assert row.is_paid is False and row.is_completed is False
+    assert row.total_amount_usd == Decimal("10.01")
+    assert set(row.issues) == {"is_paid:default", "is_completed:default", "total_amount_usd:rounded"}
+    stock_rows = spark.createDataFrame([(1, 1, Decimal("12345678901.5"))],
+                                       "warehouse_id long, beer_id long, quantity decimal(20,3)")
+    srow = conform(stock_rows, "warehouse_stock").collect()[0]
+    assert srow.quantity is None and srow.issues == ["quantity:overflow"]
+    names = spark.createDataFrame([(1, "x" * 301, "DE")], "id long, name string, country string")
+    brow = conform(names, "brewery").collect()[0]
+    assert "name:too_long" in brow.issues and "city:default" in brow.issues
