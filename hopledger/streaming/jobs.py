@@ -5,10 +5,11 @@ second call with the same folder resumes where the first stopped."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hopledger.streaming import rules, tables
-from hopledger.streaming.common import current_rows, read_stream, run_to_end
+from hopledger.streaming.common import current_rows, read_stream, read_versions, run_to_end, write_version
 
 # Columns of the sales-gap report, for a stream that has seen no sales yet.
 GAPS_SCHEMA = ("venue_id bigint, venue_name string, sales_rub decimal(38,2), qty_sold decimal(38,3), "
@@ -36,12 +37,25 @@ def run_admit_receipt_lines(spark: SparkSession, source: str, pc: DataFrame, wor
 
 def run_settle_payments(spark: SparkSession, source: str, pc: DataFrame, work_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
+    """Settlement decisions, plus ``paid_flags``: each contract once, with the
+    payment that made it paid, written in the batch where that happened."""
     decisions = rules.settle_payments_stream(
         read_stream(spark, "outgoing_payment", source, files_per_batch), pc)
     out = f"{work_dir}/settle_payments/decisions"
-    q = _start(decisions, work_dir, "settle_payments", outputMode="append", format="parquet").start(out)
+    flags = f"{work_dir}/settle_payments/paid_flags"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_version(batch, out, batch_id)
+        write_version(batch.where(F.col("accepted") & F.col("contract_paid")).select(
+            "contract_id", "seq", F.lit(True).alias("is_paid")), flags, batch_id)
+        batch.unpersist()
+    q = _start(decisions, work_dir, "settle_payments", outputMode="append").foreachBatch(sink).start()
     run_to_end(q)
-    return spark.read.parquet(out)
+    try:
+        return read_versions(spark, out).drop("_batch")
+    except AnalysisException:
+        return spark.createDataFrame([], rules.PAYMENT_DECISION)
 
 
 def run_daily_shipments(spark: SparkSession, source: str, work_dir: str,

@@ -115,3 +115,15 @@ def test_daily_and_gaps_streams_equal_batch(spark, odd_dir, work):
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("decimal(38,3)").alias("qty"),
         cents(F.coalesce(F.sum(F.col("quantity") * F.col("actual_price")), F.lit(0))).alias("revenue_rub"))
     assert_same_rows(spark_rows(daily), spark_rows(want_daily))
+
+
+def test_paid_flags_emitted_once_per_contract(spark, sf_mid, work):
+    landing = os.path.join(work, "in")
+    os.makedirs(landing)
+    _land(sf_mid, "outgoing_payment", "seq", 3, landing)
+    pc = load(spark, sf_mid, "purchase_contract")
+    decisions = streams.run_settle_payments(spark, landing, pc, work, files_per_batch=1)
+    flags = spark.read.option("basePath", f"{work}/settle_payments/paid_flags") \
+        .parquet(f"{work}/settle_payments/paid_flags/_batch=*")
+    paid = decisions.where("accepted AND contract_paid").select("contract_id").distinct().count()
+    assert flags.count() == paid == flags.select("contract_id").distinct().count()
