@@ -542,3 +542,9 @@ def venue_payment_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue: prepaid, late-paid and unpaid contracts and the average delay."""
     return reports.venue_payment_discipline(load(spark, data_dir, "delivery_contract"),
                                             load(spark, data_dir, "incoming_payment"))
+
+
+def supplier_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receipt line: price paid against the agreed and the previous price."""
+    return reports.supplier_price_drift(load(spark, data_dir, "invoice_item"),
+                                        load(spark, data_dir, "purchase_contract"))

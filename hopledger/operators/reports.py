@@ -14,6 +14,7 @@ from hopledger.functions.dates import date_lit, inclusive_days, month_start
 from hopledger.functions.flags import DAYS_SUFFIX, UNDEFINED, yes_no
 from hopledger.functions.money import cents, dec, or_zero, qty
 from hopledger.operators.facts import (
+    first_purchase_items,
     instalments,
     receipt_lines,
     sales_items,
@@ -503,3 +504,34 @@ def venue_payment_discipline(dc: DataFrame, ip: DataFrame) -> DataFrame:
         F.count(F.when(F.col("first_payment").isNull(), True)).cast("bigint").alias("unpaid_contracts"),
         F.round(F.avg(F.when(late, F.col("delay"))), 1).cast("decimal(10,1)").alias("avg_days_late"),
     )
+
+
+def supplier_price_drift(ii: DataFrame, pc: DataFrame) -> DataFrame:
+    """Per distinct receipt line: the USD price paid against the contract's
+    agreed price and against the product's previous receipt, to spot
+    suppliers raising prices.
+
+    "Previous" follows (invoice date, receipt id, seq). The look-back is done
+    within monthly buckets plus one row per (product, month) carrying the
+    month's last price, so a product received very often is still spread
+    over many window partitions.
+    """
+    lines = receipt_lines(ii).select("seq", "invoice_id", "contract_id", "beer_id", "invoice_date", "price_usd")
+    agreed = first_purchase_items(pc).select("contract_id", "beer_id", F.col("price_usd").alias("contract_price_usd"))
+    t = lines.withColumn("month", F.trunc("invoice_date", "month"))
+    order = ["invoice_date", "invoice_id", "seq"]
+    t = t.withColumn("_prev_in", F.lag("price_usd").over(
+        Window.partitionBy("beer_id", "month").orderBy(*order)))
+    t = t.withColumn("_first", F.row_number().over(Window.partitionBy("beer_id", "month").orderBy(*order)) == 1)
+    last = t.groupBy("beer_id", "month").agg(
+        F.max(F.struct(*order, "price_usd")).alias("_last"))
+    last = last.withColumn("_prev_month", F.lag(F.col("_last.price_usd")).over(
+        Window.partitionBy("beer_id").orderBy("month"))).select("beer_id", "month", "_prev_month")
+    t = t.join(last, ["beer_id", "month"], "left").join(agreed, ["contract_id", "beer_id"], "left")
+    prev = F.when(F.col("_first"), F.col("_prev_month")).otherwise(F.col("_prev_in"))
+    return t.select(
+        "seq", "invoice_id", "contract_id", "beer_id", "invoice_date", "price_usd", "contract_price_usd",
+        prev.alias("previous_price_usd"),
+        (F.col("price_usd") - F.col("contract_price_usd")).cast("decimal(13,2)").alias("diff_vs_contract"),
+        (F.col("price_usd") - prev).cast("decimal(13,2)").alias("diff_vs_previous"),
+    )
