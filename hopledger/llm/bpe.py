@@ -14,7 +14,6 @@ Null texts count as empty and give no ids. Rows with equal or null ``doc_id`` ar
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import unicodedata
@@ -25,6 +24,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from hopledger.llm.memory import kept
+
 LONG_WORD = 64
 REMEMBERED = 500_000
 NOT_MERGED = 1 << 60
@@ -148,13 +149,16 @@ class WordBpe:
         return [part for part in parts if part]
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordBpe:
-    """The encoder of a vocabulary file, kept for all tasks that run in this process."""
+def read_vocabulary(path: str) -> WordBpe:
     with open(path, encoding="utf-8") as file:
         return WordBpe(file.read())
 
 
+def encoder(path: str) -> WordBpe:
+    """The encoder of a vocabulary file."""
+    return kept(("encoder", path), lambda: read_vocabulary(path))
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids``, a document's token ids as little-endian unsigned 32-bit integers."""
 

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.words import WordTable
+from hopledger.llm.memory import kept
+from hopledger.llm.words import WordTable, letters
 
 TRAINING_DOCUMENTS = 400
 FEATURES = 1 << 16
@@ -33,10 +34,6 @@ UNKNOWN = "und"
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
-def letters(chunk: str) -> str:
-    return chunk.lower() if chunk.isalpha() else "".join(filter(str.isalpha, chunk)).lower()
-
-
 def word_features(word: str) -> list[int]:
     """Hashed features: the word, its affixes and its character n-grams, or none without letters."""
     word = letters(word)
@@ -167,9 +164,6 @@ def train(texts: list[tuple[str, str]]) -> LanguageModel:
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
 
-TABLES: dict[int, WordTable] = {}
-
-
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The language and score of each text."""
     if not model.languages:
@@ -180,10 +174,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
         flat, sizes = flat_features(words)
         return np.hstack([summed(model.weights[flat], sizes), (sizes > 0)[:, None]])
 
-    if model.key not in TABLES:
-        TABLES.clear()
-        TABLES[model.key] = WordTable(score, len(model.languages) + 1)
-    table = TABLES[model.key]
+    table = kept(("languages", model.key), lambda: WordTable(score, len(model.languages) + 1))
     table.start()
     split = [table.numbers((text or "").split()) for text in texts]
     rows = table.scored()[np.concatenate([*split, np.empty(0, np.int64)])]
@@ -197,7 +188,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     return names, np.clip(shares.max(1), 0, 1)
 
 
-def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int = 250) -> Iterator[pa.RecordBatch]:
     """Parts small enough that the arrays for their words stay small too."""
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)

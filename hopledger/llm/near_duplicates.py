@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.llm.components import connected_components
+from hopledger.llm.memory import kept
 from hopledger.llm.storage import stored
 
 BANDS, ROWS = 28, 5
 #: Signature values compared at a time, and the chance of dropping a pair that is similar enough.
 BATCH, MISS = 35, 1e-4
 FAMILY = 1500
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 RANDOM = np.random.default_rng(7)
 FACTORS = (RANDOM.integers(0, 2 ** 31, (BANDS * ROWS, 1), np.int64) * 2 + 1).astype(np.uint32)
@@ -50,9 +51,6 @@ class WordHashes(dict):
         return found
 
 
-HASHES = WordHashes()
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(29))
@@ -61,7 +59,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of ``size`` words."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(kept("word hashes", WordHashes).__getitem__, words), np.uint64, len(words))
     size = max(1, min(size, len(words)))
     whole = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):

@@ -14,7 +14,6 @@ of unknown documents have no effect, and rows that share an id each get its edit
 from __future__ import annotations
 
 import base64
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +23,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.llm.memory import kept
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: How far beyond its start the pattern may look to choose a pre-token's kind.
 LOOK_AHEAD = 3
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class TokenCounts(dict):
@@ -47,9 +48,8 @@ class TokenCounts(dict):
         return count
 
 
-@functools.lru_cache(maxsize=2)
 def counter(ranks_path: str) -> TokenCounts:
-    return TokenCounts(ranks_path)
+    return kept(("counter", ranks_path), lambda: TokenCounts(ranks_path))
 
 
 class CountTree:

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.language_id import letters, slices
-from hopledger.llm.words import WordTable
+from hopledger.llm.language_id import slices
+from hopledger.llm.memory import kept
+from hopledger.llm.words import WordTable, letters
 
 TRAINING_DOCUMENTS = 4000
 LANDMARKS = 32
@@ -190,7 +191,7 @@ def train(labelled: list[tuple[str, int]]) -> ToxicityModel:
 
     table = WordTable(lambda words: resemblance(words, landmarks), len(landmarks))
     split = [table.numbers(["", *text_words(text)]) for text in texts]  # the empty word resembles nothing
-    seen = table.scored()[:len(table)]
+    seen = table.scored()
     split = [np.unique(numbers[seen[numbers].any(1) | (numbers == 0)]) for numbers in split]
     counts = [np.bincount(np.concatenate([n for n, t in zip(split, toxic) if t == label] or [[0]]).astype(int), minlength=len(seen))
               for label in (1, 0)]
@@ -203,15 +204,10 @@ def train(labelled: list[tuple[str, int]]) -> ToxicityModel:
     return ToxicityModel(landmarks, nystrom @ weights * max(slope, 0), float(intercept * max(slope, 0) + shift))
 
 
-TABLES: dict[int, WordTable] = {}
-
-
 def scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     """The probability that each text is toxic."""
-    if model.key not in TABLES:
-        TABLES.clear()
-        TABLES[model.key] = WordTable(lambda words: (resemblance(words, model.landmarks) @ model.weights + model.intercept)[:, None], 1)
-    table = TABLES[model.key]
+    odds_of = lambda words: (resemblance(words, model.landmarks) @ model.weights + model.intercept)[:, None]
+    table = kept(("toxicity", model.key), lambda: WordTable(odds_of, 1))
     table.start()
     split = [table.numbers(["", *text_words(text or "")]) for text in texts]
     odds = table.scored()[:, 0]

@@ -6,45 +6,54 @@ from collections.abc import Callable
 
 import numpy as np
 
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+
+
+def letters(chunk: str) -> str:
+    """The lower-case letters of a text between white space."""
+    return chunk.lower() if chunk.isalpha() else "".join(filter(str.isalpha, chunk)).lower()
 
 
 class WordTable(dict):
-    """Numbers words in the order they are first seen and keeps one row of scores for each.
+    """Numbers texts between white space by the word in them and keeps one row of scores for each word.
 
-    ``numbers(words)`` looks words up, adding new ones; ``rows`` then holds their scores, computed for all
-    new words together by ``score``. A full table starts afresh, between documents only.
+    ``numbers(chunks)`` looks texts up, adding new words; ``scored()`` holds the scores, computed for all new
+    words together by ``score``. A full table starts afresh, between documents only.
     """
 
     def __init__(self, score: Callable[[list[str]], np.ndarray], width: int):
         super().__init__()
         self.score, self.width = score, width
-        self.rows = np.empty((0, width), np.float32)
+        self.rows, self.known = np.empty((0, width), np.float32), 0
         self.fresh: list[str] = []
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
+    def __missing__(self, chunk: str) -> int:
+        word = letters(chunk)
+        if word != chunk:
+            number = self[word]
+        else:
+            number = self.known + len(self.fresh)
+            self.fresh.append(word)
+        self[chunk] = number
         return number
 
     def start(self) -> None:
         """Call before a batch of documents whose numbers are used together."""
         if len(self) >= REMEMBERED:
             self.clear()
-            self.rows = np.empty((0, self.width), np.float32)
+            self.rows, self.known = np.empty((0, self.width), np.float32), 0
 
-    def numbers(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    def numbers(self, chunks: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks))
 
     def scored(self) -> np.ndarray:
         """The rows of all words numbered so far."""
         if self.fresh:
-            rows = self.score(self.fresh).astype(np.float32)
-            known, needed = len(self) - len(self.fresh), len(self)
+            needed = self.known + len(self.fresh)
             if needed > len(self.rows):
-                grown = np.empty((max(needed, 2 * len(self.rows)), self.width), np.float32)
-                grown[:known] = self.rows[:known]
+                grown = np.empty((needed + len(self.rows) // 2, self.width), np.float32)
+                grown[:self.known] = self.rows[:self.known]
                 self.rows = grown
-            self.rows[known:needed] = rows
-            self.fresh = []
-        return self.rows
+            self.rows[self.known:needed] = self.score(self.fresh)
+            self.known, self.fresh = needed, []
+        return self.rows[:self.known]
