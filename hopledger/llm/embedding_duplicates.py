@@ -13,6 +13,7 @@ hold null or non-finite numbers are linked with nothing. Rows that share an id s
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +30,17 @@ TABLES, PROJECTIONS, WIDTH = 80, 16, 2.0
 BLOCK = 1000
 
 
+@functools.lru_cache(maxsize=4)
+def projections(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions and shifts for vectors of a length."""
+    random = np.random.default_rng(11)
+    return random.normal(size=(length, TABLES * PROJECTIONS)), random.uniform(0, WIDTH, TABLES * PROJECTIONS)
+
+
 def bucket_keys(unit: np.ndarray) -> np.ndarray:
     """The bucket of each unit vector in each table, hashed to 64 bits."""
-    random = np.random.default_rng(11)
-    directions = random.normal(size=(unit.shape[1], TABLES * PROJECTIONS))
-    steps = np.floor((unit @ directions + random.uniform(0, WIDTH, TABLES * PROJECTIONS)) / WIDTH)
+    directions, shifts = projections(unit.shape[1])
+    steps = np.floor((unit @ directions + shifts) / WIDTH)
     steps = steps.astype(np.int64).view(np.uint64).reshape(len(unit), TABLES, PROJECTIONS)
     keys = np.broadcast_to(np.arange(TABLES, dtype=np.uint64), (len(unit), TABLES))
     for i in range(PROJECTIONS):
@@ -81,6 +88,8 @@ def block_links(vecs: np.ndarray, copies: np.ndarray, unit: np.ndarray, part: np
     if part.min() != part.max():
         near &= part[:, None] != part  # pairs within a part are another block's
     left, right = np.nonzero(near)
+    if not len(left):
+        return np.zeros(len(vecs), np.int64), vecs
     keys = bucket_keys(unit).view(np.int64)
     table = int((keys == bucket).all(0).argmax())
     new = np.ones(len(left), bool)
