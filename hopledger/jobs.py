@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.dates import date_lit
+from hopledger.functions.ordering import dense_sequence
 
 from hopledger.operators import (
     admission,
@@ -30,6 +31,7 @@ from hopledger.plans import load as load_plan
 from hopledger.session import checkpoint_root, new_work_dir
 from hopledger.sources import snapshot
 from hopledger.sources.schemas import TABLES
+from hopledger.sources.snapshot import publish
 from hopledger.sources.tables import load
 from hopledger.streaming import jobs as streams
 
@@ -136,6 +138,21 @@ def supplier_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def _write_decisions(spark: SparkSession, purpose: str, decisions: DataFrame) -> DataFrame:
+    """Write decisions, and what they accept and reject as tables of their own."""
+    decided = publish(spark, purpose, {"decisions": decisions})["decisions"]
+    publish(spark, purpose, {"accepted": decided.where("accepted"), "rejected": decided.where("not accepted")})
+    return decided
+
+
+def _write_flags(spark: SparkSession, name: str, table: DataFrame, status_rows: DataFrame, key: str, flags: list[str]) -> DataFrame:
+    """Write status rows, and the table with its flags taken from them."""
+    found = publish(spark, f"{name}-status", {"status": status_rows})["status"]
+    flagged = maintenance.update_by_key(table, found.withColumnRenamed(key, "id"), ["id"], flags).drop("changed")
+    publish(spark, name, {name: flagged})
+    return found
+
+
 def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rouble, wholesale and retail prices of each product at 90 roubles per dollar."""
     return pricing.price_ladder(load(spark, data_dir, "beer"), "90.0000")
@@ -143,9 +160,9 @@ def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last purchase prices of each product from the latest contract listing it."""
-    return pricing.refresh_catalog_prices(
-        load(spark, data_dir, "beer"), load(spark, data_dir, "purchase_contract")
-    ).select("id", "last_price_usd", "last_price_rub", "wholesale_price_rub",
+    beer = load(spark, data_dir, "beer")
+    priced = publish(spark, "catalogue", {"beer": pricing.refresh_catalog_prices(beer, load(spark, data_dir, "purchase_contract"))})["beer"]
+    return priced.select("id", "last_price_usd", "last_price_rub", "wholesale_price_rub",
              "retail_price_rub", "source_contract_id").withColumnRenamed("id", "beer_id")
 
 
@@ -173,8 +190,15 @@ def price_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full prepayment per sales contract, covering all its plan items."""
-    return pricing.prepayments(load(spark, data_dir, "delivery_contract"),
-                               load(spark, data_dir, "delivery_plan_item"))
+    dc = load(spark, data_dir, "delivery_contract")
+    due = pricing.prepayments(dc, load(spark, data_dir, "delivery_plan_item"))
+    top = load(spark, data_dir, "incoming_payment").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    paid = publish(spark, "prepayments", {"payments": dense_sequence(due, "contract_id", F.lit(top), "id")})["payments"]
+    flags = paid.select(F.col("contract_id").alias("id"), F.lit(True).alias("is_paid")).distinct()
+    publish(spark, "prepaid", {
+        "payment_items": paid.select(F.col("id").alias("payment_id"), F.explode("plan_item_ids").alias("plan_item_id")),
+        "delivery_contract": maintenance.update_by_key(dc, flags, ["id"], ["is_paid"]).drop("changed")})
+    return paid.select(due.columns)
 
 
 def rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,14 +214,16 @@ def current_wholesale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receive_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshot plus all received quantities."""
-    return stock.receive_stock(load(spark, data_dir, "warehouse_stock"),
-                               load(spark, data_dir, "invoice_item"))
+    received = stock.receive_stock(load(spark, data_dir, "warehouse_stock"),
+                                   load(spark, data_dir, "invoice_item"))
+    return publish(spark, "stock", {"warehouse_stock": received})["warehouse_stock"]
 
 
 def issue_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshot minus shipped quantities, never below zero."""
-    return stock.issue_stock(load(spark, data_dir, "warehouse_stock"),
-                             load(spark, data_dir, "transfer_document_item"))
+    issued = stock.issue_stock(load(spark, data_dir, "warehouse_stock"),
+                               load(spark, data_dir, "transfer_document_item"))
+    return publish(spark, "stock", {"warehouse_stock": issued})["warehouse_stock"]
 
 
 def stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,22 +234,25 @@ def stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and completed status of each purchase contract."""
-    return status.purchase_status(load(spark, data_dir, "purchase_contract"),
-                                  load(spark, data_dir, "outgoing_payment"),
-                                  load(spark, data_dir, "invoice_item"))
+    pc = load(spark, data_dir, "purchase_contract")
+    found = status.purchase_status(pc, load(spark, data_dir, "outgoing_payment"), load(spark, data_dir, "invoice_item"))
+    return _write_flags(spark, "purchase_contract", pc, found, "contract_id", ["is_paid", "is_completed"])
 
 
 def plan_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion of each delivery plan item from its shipments."""
-    return status.plan_item_status(load(spark, data_dir, "delivery_plan_item"),
-                                   load(spark, data_dir, "transfer_document_item"))
+    dpi = load(spark, data_dir, "delivery_plan_item")
+    found = status.plan_item_status(dpi, load(spark, data_dir, "transfer_document_item"))
+    return _write_flags(spark, "delivery_plan_item", dpi, found, "plan_item_id", ["is_completed"])
 
 
 def sales_contract_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan, payment and completion status of each sales contract."""
-    return status.sales_contract_status(
-        load(spark, data_dir, "delivery_contract"), load(spark, data_dir, "delivery_plan_item"),
+    dc = load(spark, data_dir, "delivery_contract")
+    found = status.sales_contract_status(
+        dc, load(spark, data_dir, "delivery_plan_item"),
         load(spark, data_dir, "transfer_document_item"), load(spark, data_dir, "incoming_payment"))
+    return _write_flags(spark, "delivery_contract", dc, found, "contract_id", ["is_paid", "is_completed"])
 
 
 # Admission rules -------------------------------------------------------------
@@ -231,8 +260,8 @@ def sales_contract_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admit_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines admitted in arrival order against ordered quantities."""
-    return admission.admit_receipt_lines(load(spark, data_dir, "invoice_item"),
-                                         load(spark, data_dir, "purchase_contract"))
+    return _write_decisions(spark, "receipt-lines", admission.admit_receipt_lines(
+        load(spark, data_dir, "invoice_item"), load(spark, data_dir, "purchase_contract")))
 
 
 def contract_receipt_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,31 +272,38 @@ def contract_receipt_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier payments admitted in arrival order against contract totals."""
-    return admission.settle_payments(load(spark, data_dir, "outgoing_payment"),
-                                     load(spark, data_dir, "purchase_contract"))
+    pc = load(spark, data_dir, "purchase_contract")
+    decided = _write_decisions(spark, "payments", admission.settle_payments(load(spark, data_dir, "outgoing_payment"), pc))
+    publish(spark, "purchase_contract", {"purchase_contract": admission.update_paid_flags(pc, decided).drop("changed")})
+    return decided
 
 
 def update_paid_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase contracts with is_paid overwritten from the payment settlement."""
     pc = load(spark, data_dir, "purchase_contract")
     decisions = admission.settle_payments(load(spark, data_dir, "outgoing_payment"), pc)
-    return admission.update_paid_flags(pc, decisions).select("id", "is_paid", "changed")
+    updated = publish(spark, "purchase_contract", {"purchase_contract": admission.update_paid_flags(pc, decisions)})
+    return updated["purchase_contract"].select("id", "is_paid", "changed")
 
 
 def post_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods receipts validated against their contracts and priced in roubles."""
-    decisions, _ = admission.post_receipts(load(spark, data_dir, "invoice_item"),
-                                           load(spark, data_dir, "purchase_contract"),
-                                           load(spark, data_dir, "warehouse"))
-    return decisions
+    decisions, lines = admission.post_receipts(load(spark, data_dir, "invoice_item"),
+                                               load(spark, data_dir, "purchase_contract"),
+                                               load(spark, data_dir, "warehouse"))
+    publish(spark, "receipt-postings", {"lines": lines})
+    return _write_decisions(spark, "receipts", decisions)
 
 
 def plan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated delivery plans for sales contracts that have none yet."""
     dc = load(spark, data_dir, "delivery_contract")
-    _, items = admission.plan_deliveries(admission.plan_requests(dc, 14), dc,
-                                         load(spark, data_dir, "delivery_plan_item"))
-    return items
+    dpi = load(spark, data_dir, "delivery_plan_item")
+    decisions, items = admission.plan_deliveries(admission.plan_requests(dc, 14), dc, dpi)
+    top = dpi.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    planned = dense_sequence(items, "contract_id", F.lit(top), "id", then_by=("line_no", "item_no"))
+    written = publish(spark, "delivery-plans", {"planned": planned, "rejected": decisions.where("not accepted")})
+    return written["planned"].select(items.columns)
 
 
 # Integrity audits ------------------------------------------------------------------
@@ -303,8 +339,10 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: rows read, repeats, quarantined and valid rows, and violations."""
-    summary, _, _, _ = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF, with_split=False)
-    return summary
+    summary, valid, quarantined, findings = quality.integrity_audit(_all_tables(spark, data_dir), AS_OF)
+    written = {f"{name}_valid": df for name, df in valid.items()}
+    written |= {f"{name}_quarantined": df for name, df in quarantined.items()}
+    return publish(spark, "integrity-audit", written | {"violations": findings, "summary": summary})["summary"]
 
 
 # Housekeeping, sketches and routing -------------------------------------------------

@@ -181,7 +181,7 @@ def settle_payments(op: DataFrame, pc: DataFrame) -> DataFrame:
     overshoots the total is still accepted. Before the total is reached every
     payment is accepted, so the accepted sum equals the plain running sum up
     to and including the first row whose running sum reaches the total, and
-    is frozen after it. The running sum is computed in seq buckets, and the
+    is frozen after it. A contract whose total is 0 or less takes no payment. The running sum is computed in seq buckets, and the
     first row reaching the total is found with one aggregate per contract, so
     no contract, however busy, is handled by a single task.
     """
@@ -195,9 +195,10 @@ def settle_payments(op: DataFrame, pc: DataFrame) -> DataFrame:
     known = known.withColumn("reached", F.col("run") >= F.col("total_amount_usd"))
     first = known.where(F.col("reached")).groupBy("contract_id").agg(
         F.min_by(F.struct("seq", "run"), "seq").alias("f"))
+    nothing_due = F.coalesce(F.col("total_amount_usd") <= 0, F.lit(False))
     known = known.join(first, "contract_id", "left").withColumn(
-        "closed", F.coalesce(F.col("seq") > F.col("f.seq"), F.lit(False))
-    ).withColumn("frozen", F.col("f.run"))
+        "closed", nothing_due | F.coalesce(F.col("seq") > F.col("f.seq"), F.lit(False))
+    ).withColumn("frozen", F.when(nothing_due, F.lit(0)).otherwise(F.col("f.run")))
     paid_after = F.when(F.col("closed"), F.col("frozen")).otherwise(F.col("run")).cast("decimal(38,2)")
     known_out = known.select(
         "seq", "id", "contract_id", "amount_usd",

@@ -83,6 +83,11 @@ def refresh_catalog_prices(beer: DataFrame, pc: DataFrame) -> DataFrame:
     return t.select(*out_cols)
 
 
+def _converted(total: str, rate: str):
+    """A total at a rate, exactly: a wider total would make Spark cut decimals off the product."""
+    return F.col(total).cast("decimal(27,5)") * F.col(rate)
+
+
 def receipt_totals(ii: DataFrame, pc: DataFrame) -> DataFrame:
     """Per goods receipt: USD total of its lines and the USD total converted at
     the contract's rate (the total is converted, not each line)."""
@@ -97,7 +102,7 @@ def receipt_totals(ii: DataFrame, pc: DataFrame) -> DataFrame:
         "invoice_id", "contract_id",
         F.col("line_count").cast("bigint").alias("line_count"),
         cents_even("usd", 14).alias("total_usd"),
-        cents_even(F.col("usd") * F.col("exchange_rate"), 16).alias("total_rub"),
+        cents_even(_converted("usd", "exchange_rate"), 16).alias("total_rub"),
     )
 
 
@@ -243,5 +248,5 @@ def document_totals(lines: DataFrame, key: str, price: str, rate: str | None = N
     t = lines.groupBy(key).agg(*aggs)
     cols = [key, cents_even("_t").alias("total")]
     if rate:
-        cols.append(cents_even(F.col("_t") * F.col("_rate")).alias("total_converted"))
+        cols.append(cents_even(_converted("_t", "_rate")).alias("total_converted"))
     return t.select(*cols)

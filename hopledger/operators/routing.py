@@ -69,17 +69,25 @@ def nearest_warehouse(venue: DataFrame, brewery: DataFrame, warehouse: DataFrame
     )
 
 
-def _preferences(pc: DataFrame, brewery: DataFrame, whs_row: DataFrame) -> DataFrame:
-    """Per purchase contract: its demand and warehouses ordered by distance
-    from its brewery (ties to the lower id)."""
-    items_qty = F.aggregate(
+def _demands(pc: DataFrame) -> DataFrame:
+    """The units that each purchase contract with goods brings."""
+    quantity = F.aggregate(
         F.coalesce(F.col("items"), F.array()), F.lit(0).cast("decimal(38,3)"),
         lambda acc, x: (acc + F.greatest(F.coalesce(x["quantity"], F.lit(0)), F.lit(0)))
         .cast("decimal(38,3)"))
-    t = pc.select(F.col("id").alias("contract_id"), "brewery_id", "contract_date",
-                  items_qty.alias("demand")) \
-        .join(brewery.select(F.col("id").alias("brewery_id"), "latitude", "longitude"), "brewery_id", "inner") \
-        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col("demand") > 0))
+    return pc.select(F.col("id").alias("contract_id"), "brewery_id", "contract_date", quantity.alias("demand")) \
+        .where(F.col("demand") > 0)
+
+
+def _located(brewery: DataFrame) -> DataFrame:
+    return brewery.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
+        .select(F.col("id").alias("brewery_id"), "latitude", "longitude")
+
+
+def _preferences(pc: DataFrame, brewery: DataFrame, whs_row: DataFrame) -> DataFrame:
+    """Per purchase contract: its demand and warehouses ordered by distance
+    from its brewery (ties to the lower id)."""
+    t = _demands(pc).join(_located(brewery), "brewery_id")
     t = t.withColumn("_one", F.lit(1)).join(F.broadcast(whs_row.withColumn("_one", F.lit(1))), "_one")
     ranked = F.array_sort(F.transform(
         F.col("whs"),
@@ -111,8 +119,9 @@ def allocate_receipts_to_warehouses(pc: DataFrame, brewery: DataFrame, warehouse
     the requests in contract order until its free room (capacity minus
     current stock, after earlier rounds) is used up. Rounds stop when nothing
     is left to place or every warehouse has been asked; what no warehouse can
-    take is reported with a NULL warehouse. Returns ``contract_id, rank,
-    warehouse_id, quantity``.
+    take is reported with a NULL warehouse, and so are the goods of breweries
+    without a known location. Returns ``contract_id, rank, warehouse_id,
+    quantity, reason``.
     """
     rooms = warehouse_room(warehouse, stock)
     whs_row = warehouse_list(rooms)
@@ -140,7 +149,10 @@ def allocate_receipts_to_warehouses(pc: DataFrame, brewery: DataFrame, warehouse
             placed = [reduce(lambda a, b: a.unionByName(b), placed).checkpoint()]
         if pending.where(F.col("left") > 0).limit(1).count() == 0:
             break
-    leftover = pending.where(F.col("left") > 0).select(
-        "contract_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"),
-        F.col("left").alias("quantity"))
-    return reduce(lambda a, b: a.unionByName(b), placed + [leftover])
+    leftover = pending.where(F.col("left") > 0).select("contract_id", F.col("left").alias("quantity"), F.lit("no_room").alias("reason"))
+    nowhere = _demands(pc).join(_located(brewery), "brewery_id", "left_anti").select(
+        "contract_id", F.col("demand").alias("quantity"), F.lit("unknown_location").alias("reason"))
+    unplaced = leftover.unionByName(nowhere).select(
+        "contract_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"), "quantity", "reason")
+    routed = reduce(lambda a, b: a.unionByName(b), placed, unplaced.limit(0).drop("reason"))
+    return routed.withColumn("reason", F.lit(None).cast("string")).unionByName(unplaced)

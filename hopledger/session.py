@@ -2,12 +2,11 @@
 
 Jobs that must cut lineage or write intermediate tables use the folder that
 the cluster names in ``spark.checkpoint.dir``. Only when a session has no such
-folder (a laptop or a test run) do we create one of our own.
+folder do we use one in the warehouse directory, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from the session; when it is unset, a private folder is created and
-    registered, which is only appropriate for local runs.
+    Read from the session; when it is unset, a folder in the session's warehouse
+    directory is registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="hopledger-ckpt-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        current = f"{warehouse}/_work"
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     return current

@@ -12,7 +12,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from hopledger.session import new_work_dir
 
 MANIFEST = "_manifest"
 
@@ -52,6 +53,13 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_dir(root, name))
 
 
+def publish(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables as a new snapshot in the shared work folder and return them as read back."""
+    root = new_work_dir(spark, purpose)
+    write_snapshot(spark, tables, root)
+    return {name: spark.read.schema(df.schema).parquet(table_dir(root, name)) for name, df in tables.items()}
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:
     """Append the rows whose key is not yet in the table at ``path``.
 
@@ -59,11 +67,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     the same append, for example after a failed run, adds nothing.
     """
     if _exists(spark, path):
-        try:
-            existing = spark.read.schema(rows.schema).parquet(path).select(*key)
-            rows = rows.join(existing, key, "left_anti")
-        except AnalysisException:
-            pass
+        existing = spark.read.schema(rows.schema).parquet(path).select(*key)
+        rows = rows.join(existing, key, "left_anti")
     new_rows = rows.dropDuplicates(key).persist()
     n = new_rows.count()
     if n:

@@ -194,3 +194,12 @@ def test_receipt_naming_two_contracts(spark):
                   "payment_plan": []} for c in (1, 2)]
     assert got == bf.admit_receipt_lines(rows, contracts)
     assert got[2] == (False, "duplicate_line", D("0.000"))
+
+
+def test_contract_without_a_total_takes_no_payment(spark):
+    day = dt.date(2026, 1, 1)
+    pc = spark.createDataFrame([(1, 1, 1, day, Decimal("0.00"), Decimal("80.0000"), False, False, [], [(5, day, Decimal("10.00"))])],
+                               SCHEMAS["purchase_contract"])
+    op = spark.createDataFrame([(1, 5, 1, day, Decimal("10.00"), Decimal("80.0000"), None, 1)], SCHEMAS["outgoing_payment"])
+    row = admission.settle_payments(op, pc).collect()[0]
+    assert (row.accepted, row.reason, row.paid_after, row.contract_paid) == (False, "already_paid", Decimal("0.00"), True)

@@ -16,12 +16,12 @@ def test_purchase_cycle(spark):
                                 t["invoice_item"], t["warehouse_stock"])
     row = out["contracts"].collect()[0]
     assert (row.contract_id, row.paid_usd, row.is_paid, row.fully_received, row.is_completed) == \
-        (1, D("5250.00"), True, True, True)
+        (1, D("750.00"), True, True, True)
     stock = {(r.warehouse_id, r.beer_id): r.quantity for r in out["warehouse_stock"].collect()}
-    assert stock[(1, 1)] == D("1500.000") and stock[(1, 4)] == D("800.000")
+    assert stock[(1, 1)] == D("160.000") and stock[(2, 3)] == D("80.000")
     prices = {r.id: (r.last_price_usd, r.last_price_rub, r.wholesale_price_rub)
               for r in out["beer"].collect()}
-    assert prices[1] == (D("2.10"), D("189.00"), D("245.70"))
+    assert prices[1] == (D("3.25"), D("260.00"), D("338.00"))
 
 
 def test_sales_cycle_plans_and_prepays_new_contracts(spark):

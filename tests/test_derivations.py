@@ -117,3 +117,10 @@ def test_ledger_independent_of_chunking(spark, odd_dir):
     a = sorted(tuple(r) for r in stock.stock_ledger_balance(ii, tdi).collect())
     b = sorted(tuple(r) for r in stock.stock_ledger_balance(ii, tdi, chunk_width=2).collect())
     assert a == b
+
+
+def test_receipt_total_is_converted_before_any_rounding(spark):
+    day = dt.date(2026, 1, 1)
+    ii = spark.createDataFrame([(1, 1, 1, day, 1, D("196.041"), D("4.94"), D("1.00"), 1)], SCHEMAS["invoice_item"])
+    pc = spark.createDataFrame([(1, 1, 1, day, D("1.00"), D("97.3277"), False, False, [], [])], SCHEMAS["purchase_contract"])
+    assert pricing.receipt_totals(ii, pc).collect()[0].total_rub == D("94256.29")
