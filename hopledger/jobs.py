@@ -32,7 +32,7 @@ from hopledger.session import checkpoint_root, new_work_dir
 from hopledger.sources import snapshot
 from hopledger.sources.schemas import TABLES
 from hopledger.sources.snapshot import publish
-from hopledger.sources.tables import load
+from hopledger.sources.tables import load, table_path
 from hopledger.streaming import jobs as streams
 
 # Standard reporting parameters: the start of the sales period and the report date.
@@ -401,6 +401,7 @@ def shipment_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest warehouse with room for every located venue and brewery."""
+    checkpoint_root(spark)
     return routing.nearest_warehouse(load(spark, data_dir, "venue"), load(spark, data_dir, "brewery"),
                                      load(spark, data_dir, "warehouse"),
                                      load(spark, data_dir, "warehouse_stock"))
@@ -559,9 +560,9 @@ def allocate_receipts_to_warehouses(spark: SparkSession, data_dir: str) -> DataF
 
 
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows needing defaults, rounding, or flagged for overflow or over-long text."""
-    names = [n for n in TABLES if n != "warehouse_stock"]
-    return conform.conform_report(_all_tables(spark, data_dir, names), AS_OF)
+    """Raw tables written in their declared schema; rows per column that were filled, rounded or flagged."""
+    raw = {n: spark.read.parquet(table_path(data_dir, n)) for n in TABLES if n != "warehouse_stock"}
+    return conform.conform_report(publish(spark, "conformed", {n: conform.conform(df, n, AS_OF) for n, df in raw.items()}))
 
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,15 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "warehouse_stock": {"quantity": 0},
     "incoming_payment": {"payment_date": "today"},
     "invoice_item": {"invoice_date": "today"},
+    "transfer_document_item": {"transfer_date": "today"},
 }
 
 
 def conform(df: DataFrame, table: str, as_of="2026-06-30") -> DataFrame:
     """The rows of ``df`` in ``table``'s declared schema plus ``issues``, an
-    array of ``column:problem`` texts (``default``, ``rounded``,
-    ``overflow``, ``too_long``)."""
+    array of ``column:problem`` texts: ``default`` and ``missing`` for omitted
+    columns with and without a declared default, ``rounded``, ``overflow``,
+    ``wrong_type`` for values that cannot be converted, and ``too_long``."""
     issues = []
     cols = []
     present = set(df.columns)
@@ -52,17 +54,18 @@ def conform(df: DataFrame, table: str, as_of="2026-06-30") -> DataFrame:
             default = DEFAULTS.get(table, {}).get(name)
             value = date_lit(as_of) if default == "today" else F.lit(default)
             cols.append(value.cast(dtype).alias(name))
-            issues.append(F.lit(f"{name}:default"))
+            issues.append(F.lit(f"{name}:missing" if default is None else f"{name}:default"))
             continue
         c = F.col(name)
         if isinstance(dtype, DecimalType):
-            wide = c.cast(DecimalType(38, max(dtype.scale, 18)))
+            wide = c.try_cast(DecimalType(38, max(dtype.scale, 18)))
             fitted = F.round(wide, dtype.scale).try_cast(dtype)
             issues.append(F.when(c.isNotNull() & fitted.isNull(), F.lit(f"{name}:overflow")))
             issues.append(F.when(fitted.isNotNull() & (fitted != wide), F.lit(f"{name}:rounded")))
             cols.append(fitted.alias(name))
         else:
-            cols.append(c.cast(dtype).alias(name))
+            cols.append(c.try_cast(dtype).alias(name))
+            issues.append(F.when(c.isNotNull() & c.try_cast(dtype).isNull(), F.lit(f"{name}:wrong_type")))
         limit = TEXT_LENGTHS.get(table, {}).get(name)
         if limit:
             issues.append(F.when(F.length(c) > limit, F.lit(f"{name}:too_long")))
@@ -70,11 +73,11 @@ def conform(df: DataFrame, table: str, as_of="2026-06-30") -> DataFrame:
     return df.select(*cols, flagged.alias("issues"))
 
 
-def conform_report(tables: dict[str, DataFrame], as_of="2026-06-30") -> DataFrame:
-    """Per table, column and problem: the number of rows affected."""
+def conform_report(conformed: dict[str, DataFrame]) -> DataFrame:
+    """Per table, column and problem of conformed tables: the number of rows affected."""
     frames = []
-    for name, df in tables.items():
-        t = conform(df, name, as_of).select(F.explode("issues").alias("i"))
+    for name, df in conformed.items():
+        t = df.select(F.explode("issues").alias("i"))
         frames.append(t.select(
             F.lit(name).alias("table_name"),
             F.split("i", ":")[0].alias("column_name"),

@@ -4,16 +4,20 @@ brewery, and the allocation of purchased goods to warehouses.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopledger.functions.geo import haversine_km
+from hopledger.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-# The warehouse list travels to every task as one row; refuse to do that for
-# a catalogue larger than this.
-MAX_BROADCAST_WAREHOUSES = 100_000
+# A search starts with cells that hold about this many warehouses.
+WAREHOUSES_PER_CELL = 256
+# Warehouses of one cell travel in lists of about this length; a single list is broadcast.
+WAREHOUSES_PER_LIST = 10_000
+# Cells of this side (in earth radii) hold the whole globe.
+WHOLE_GLOBE = 4.0
 
 
 def warehouse_room(warehouse: DataFrame, stock: DataFrame) -> DataFrame:
@@ -25,48 +29,72 @@ def warehouse_room(warehouse: DataFrame, stock: DataFrame) -> DataFrame:
                     (F.col("used") >= F.col("capacity")).alias("full"))
 
 
-def warehouse_list(rooms: DataFrame) -> DataFrame:
-    """All warehouses as one array in a one-row table, after checking the size bound."""
-    n = rooms.count()
-    if n > MAX_BROADCAST_WAREHOUSES:
-        raise ValueError(f"{n} warehouses exceed the broadcast bound {MAX_BROADCAST_WAREHOUSES}")
-    return rooms.agg(F.collect_list(F.struct(
-        F.col("id"), F.col("latitude").cast("double").alias("lat"),
-        F.col("longitude").cast("double").alias("lon"), F.col("full"),
-    )).alias("whs"))
+def _cell(side: float, *steps: int) -> Column:
+    """The number of the cube of ``side`` earth radii that holds a row's place, or of the one some steps away."""
+    lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
+    axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    number = F.lit(0).cast("bigint")
+    for axis, step in zip(axes, steps or (0, 0, 0)):
+        number = number * (1 << 20) + F.floor((axis + 1) / side) + step
+    return number
 
 
-def _nearest(whs: str, lat: str, lon: str, only_free: bool) -> F.Column:
-    init = F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast("bigint").alias("id"))
-
+def _nearest_of(whs: str) -> Column:
+    """The nearest entry of a list of warehouses, ties to the lower id."""
     def step(acc, w):
-        d = haversine_km(F.col(lat), F.col(lon), w["lat"], w["lon"])
+        d = haversine_km(F.col("latitude"), F.col("longitude"), w["latitude"], w["longitude"])
         better = acc["d"].isNull() | (d < acc["d"]) | ((d == acc["d"]) & (w["id"] < acc["id"]))
-        if only_free:
-            better = better & ~w["full"]
         return F.when(better, F.struct(d.alias("d"), w["id"].alias("id"))).otherwise(acc)
 
-    return F.aggregate(F.col(whs), init, step)
+    return F.aggregate(whs, F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast("bigint").alias("id")), step)
+
+
+def nearest(parties: DataFrame, key: list[str], warehouses: DataFrame, side: float | None = None) -> DataFrame:
+    """``key``, ``warehouse_id`` and ``distance_km`` of the warehouse nearest to each party.
+
+    Parties look in their own and the adjoining cells of a grid. A warehouse found within one cell's side is
+    the nearest; the other parties look again in cells twice as wide, until one cell holds the globe. Without
+    warehouses the result is empty.
+    """
+    places = warehouses.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("id", "latitude", "longitude")
+    total = places.count()
+    if side is None:
+        side = WHOLE_GLOBE / 2 ** math.ceil(math.log2(max(1, total / WAREHOUSES_PER_CELL)) / 2)
+    waiting, found = parties.select(*key, "latitude", "longitude"), []
+    while True:
+        whole = side >= WHOLE_GLOBE
+        part = F.pmod(F.xxhash64("id"), F.lit(-(-total // WAREHOUSES_PER_LIST) or 1))
+        lists = places.groupBy(_cell(side).alias("cell"), part.alias("part")).agg(
+            F.collect_list(F.struct("id", "latitude", "longitude")).alias("whs")).drop("part")
+        if total <= WAREHOUSES_PER_LIST:
+            lists = F.broadcast(lists)
+        around = (-1, 0, 1)
+        cells = [_cell(side)] if whole else [_cell(side, x, y, z) for x in around for y in around for z in around]
+        hits = (waiting.withColumn("cell", F.explode(F.array(*cells))).join(lists, "cell")
+                .select(*key, _nearest_of("whs").alias("near")).groupBy(*key).agg(F.min("near").alias("near"))
+                .select(*key, F.col("near.id").alias("warehouse_id"), F.col("near.d").alias("distance_km")))
+        if whole:
+            return reduce(DataFrame.unionByName, found, hits)
+        found.append(hits.where(F.col("distance_km") <= side * EARTH_RADIUS_KM).checkpoint())
+        waiting = waiting.join(found[-1], key, "left_anti")
+        side *= 2
 
 
 def nearest_warehouse(venue: DataFrame, brewery: DataFrame, warehouse: DataFrame,
                       stock: DataFrame) -> DataFrame:
     """For every located venue and brewery: the nearest warehouse that is not
     full (ties to the lower id) with its distance, and the nearest overall."""
+    key = ["party", "party_id"]
     parties = venue.select(F.lit("venue").alias("party"), F.col("id").alias("party_id"),
                            "latitude", "longitude").unionByName(
         brewery.select(F.lit("brewery").alias("party"), F.col("id").alias("party_id"),
                        "latitude", "longitude")
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    whs = warehouse_list(warehouse_room(warehouse, stock)).withColumn("_one", F.lit(1))
-    t = parties.withColumn("_one", F.lit(1)).join(F.broadcast(whs), "_one")
-    t = t.withColumn("free", _nearest("whs", "latitude", "longitude", True)) \
-         .withColumn("any", _nearest("whs", "latitude", "longitude", False))
-    return t.select(
-        "party", "party_id",
-        F.col("free.id").alias("warehouse_id"), F.col("free.d").alias("distance_km"),
-        F.col("any.id").alias("nearest_any_id"),
-    )
+    rooms = warehouse_room(warehouse, stock)
+    free = nearest(parties, key, rooms.where(~F.col("full")))
+    overall = nearest(parties, key, rooms).select(*key, F.col("warehouse_id").alias("nearest_any_id"))
+    return parties.select(*key).distinct().join(free, key, "left").join(overall, key, "left").select(
+        *key, "warehouse_id", "distance_km", "nearest_any_id")
 
 
 def _demands(pc: DataFrame) -> DataFrame:
@@ -84,19 +112,6 @@ def _located(brewery: DataFrame) -> DataFrame:
         .select(F.col("id").alias("brewery_id"), "latitude", "longitude")
 
 
-def _preferences(pc: DataFrame, brewery: DataFrame, whs_row: DataFrame) -> DataFrame:
-    """Per purchase contract: its demand and warehouses ordered by distance
-    from its brewery (ties to the lower id)."""
-    t = _demands(pc).join(_located(brewery), "brewery_id")
-    t = t.withColumn("_one", F.lit(1)).join(F.broadcast(whs_row.withColumn("_one", F.lit(1))), "_one")
-    ranked = F.array_sort(F.transform(
-        F.col("whs"),
-        lambda w: F.struct(haversine_km(F.col("latitude"), F.col("longitude"), w["lat"], w["lon"]).alias("d"),
-                           w["id"].alias("id"))))
-    return t.select("contract_id", "contract_date", "demand",
-                    F.transform(ranked, lambda x: x["id"]).alias("prefs"))
-
-
 def _running_before(df: DataFrame, part: str, day: str, tie: str, value: str, out: str) -> DataFrame:
     """Sum of ``value`` over earlier rows of the same ``part`` in (day, tie)
     order, in two bounded stages: within each day, then across days."""
@@ -110,49 +125,44 @@ def _running_before(df: DataFrame, part: str, day: str, tie: str, value: str, ou
 
 
 def allocate_receipts_to_warehouses(pc: DataFrame, brewery: DataFrame, warehouse: DataFrame,
-                                    stock: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+                                    stock: DataFrame) -> DataFrame:
     """Route each purchase contract's goods to the nearest warehouse with
     room, spilling to the next nearest as warehouses fill.
 
-    Contracts are served in (contract date, id) order. In round ``r`` every
-    contract with goods left asks its r-th nearest warehouse, which serves
-    the requests in contract order until its free room (capacity minus
-    current stock, after earlier rounds) is used up. Rounds stop when nothing
-    is left to place or every warehouse has been asked; what no warehouse can
-    take is reported with a NULL warehouse, and so are the goods of breweries
-    without a known location. Returns ``contract_id, rank, warehouse_id,
-    quantity, reason``.
+    In each round every contract with goods left asks the warehouse nearest
+    to its brewery that still has room (capacity minus stock and what earlier
+    rounds placed), which serves them in (contract date, id) order. A round
+    fills each warehouse asked or serves all who asked it, so the rounds end
+    when nothing is left to place or no warehouse has room. What no warehouse
+    can take is reported with a NULL warehouse, and so are the goods of
+    breweries without a known location. Returns ``contract_id, rank,
+    warehouse_id, quantity, reason``; ``rank`` is the round.
     """
-    rooms = warehouse_room(warehouse, stock)
-    whs_row = warehouse_list(rooms)
-    n_wh = rooms.count()
-    pending = _preferences(pc, brewery, whs_row).withColumnRenamed("demand", "left")
-    room = rooms.select(F.col("id").alias("warehouse_id"),
-                        F.greatest(F.col("room"), F.lit(0)).cast("decimal(38,3)").alias("room"))
-    placed = []
-    for r in range(1, n_wh + 1):
-        asks = pending.where(F.col("left") > 0).withColumn("warehouse_id", F.element_at("prefs", r))
+    amount = "decimal(38,3)"
+    room = warehouse_room(warehouse, stock).where("latitude is not null and longitude is not null and room > 0").select(
+        "id", "latitude", "longitude", F.col("room").cast(amount).alias("room")).checkpoint()
+    pending = _demands(pc).join(_located(brewery), "brewery_id").withColumnRenamed("demand", "left").checkpoint()
+    placed, rank = [], 0
+    while not pending.isEmpty() and not room.isEmpty():
+        rank += 1
+        near = nearest(pending.select("brewery_id", "latitude", "longitude").distinct(), ["brewery_id"], room)
+        asks = pending.join(near.drop("distance_km"), "brewery_id")
         asks = _running_before(asks, "warehouse_id", "contract_date", "contract_id", "left", "ahead")
-        asks = asks.join(room, "warehouse_id", "left")
+        asks = asks.join(room.select(F.col("id").alias("warehouse_id"), "room"), "warehouse_id")
         got = F.least(F.col("left"), F.greatest(F.col("room") - F.col("ahead"), F.lit(0)))
-        asks = asks.withColumn("got", got.cast("decimal(38,3)"))
+        asks = asks.withColumn("got", got.cast(amount)).checkpoint()
         placed.append(asks.where(F.col("got") > 0).select(
-            "contract_id", F.lit(r).alias("rank"), "warehouse_id", F.col("got").alias("quantity")))
-        used = asks.groupBy("warehouse_id").agg(F.sum("got").alias("used"))
-        room = room.join(used, "warehouse_id", "left").select(
-            "warehouse_id", (F.col("room") - F.coalesce(F.col("used"), F.lit(0))).cast("decimal(38,3)")
-            .alias("room"))
-        pending = asks.select("contract_id", "contract_date", "prefs",
-                              (F.col("left") - F.col("got")).cast("decimal(38,3)").alias("left"))
-        if r % checkpoint_every == 0:
-            pending, room = pending.checkpoint(), room.checkpoint()
-            placed = [reduce(lambda a, b: a.unionByName(b), placed).checkpoint()]
-        if pending.where(F.col("left") > 0).limit(1).count() == 0:
-            break
-    leftover = pending.where(F.col("left") > 0).select("contract_id", F.col("left").alias("quantity"), F.lit("no_room").alias("reason"))
+            "contract_id", F.lit(rank).alias("rank"), "warehouse_id", F.col("got").alias("quantity")))
+        used = asks.groupBy(F.col("warehouse_id").alias("id")).agg(F.sum("got").alias("used"))
+        room = room.join(used, "id", "left").select(
+            "id", "latitude", "longitude", (F.col("room") - F.coalesce(F.col("used"), F.lit(0))).cast(amount).alias("room")
+        ).where(F.col("room") > 0).checkpoint()
+        pending = asks.select(*pending.columns[:3], (F.col("left") - F.col("got")).cast(amount).alias("left"),
+                              "latitude", "longitude").where(F.col("left") > 0)
+    leftover = pending.select("contract_id", F.col("left").alias("quantity"), F.lit("no_room").alias("reason"))
     nowhere = _demands(pc).join(_located(brewery), "brewery_id", "left_anti").select(
         "contract_id", F.col("demand").alias("quantity"), F.lit("unknown_location").alias("reason"))
     unplaced = leftover.unionByName(nowhere).select(
         "contract_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"), "quantity", "reason")
-    routed = reduce(lambda a, b: a.unionByName(b), placed, unplaced.limit(0).drop("reason"))
+    routed = reduce(DataFrame.unionByName, placed, unplaced.limit(0).drop("reason"))
     return routed.withColumn("reason", F.lit(None).cast("string")).unionByName(unplaced)

@@ -4,6 +4,7 @@ saved as its own table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopledger.functions.dates import as_date
 from hopledger.operators import reports
@@ -29,12 +30,12 @@ def build_reports(t: dict[str, DataFrame], since, as_of) -> dict[str, DataFrame]
 
 def report_run(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
                since="2026-01-01", as_of="2026-06-30") -> DataFrame:
-    """Write each report under ``out_root/<name>/as_of=<date>`` in its own
-    order and return the number of rows per report."""
+    """Write each report under ``out_root/<name>/as_of=<date>`` and return the
+    number of rows per report. ``position`` rises in the report's own order."""
     day = as_date(as_of).isoformat()
     counts = []
     for name, df in build_reports(tables, since, as_of).items():
         path = f"{out_root.rstrip('/')}/{name}/as_of={day}"
-        df.write.mode("errorifexists").parquet(path)
+        df.withColumn("position", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report_name string, rows bigint")

@@ -8,8 +8,6 @@ folder that the same job reads.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +89,3 @@ def write_by_month(df: DataFrame, date_col: str, path: str, order_cols: list[str
     (t.repartitionByRange(n, date_col, *order_cols)
       .sortWithinPartitions(date_col, *order_cols)
       .write.mode("errorifexists").partitionBy("month").parquet(path))
-
-
-def manifest_json(written: dict[str, int]) -> str:
-    return json.dumps(written, sort_keys=True)

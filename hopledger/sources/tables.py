@@ -55,7 +55,3 @@ def load(spark: SparkSession, data_dir: str, name: str, verify: bool = True) ->
     if verify:
         verify_schema(spark, path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def load_many(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {name: load(spark, data_dir, name) for name in names}

@@ -116,6 +116,16 @@ def test_nearest_warehouse_matches_brute_force(spark, sf_mid):
             assert got[(party, r.id)] == (free[0] if free else None, ds[0][1])
 
 
+def test_widening_search_equals_one_wide_search(spark):
+    # Made-up places, some at the poles and the date line, and a far one.
+    places = [(i, float((i * 37) % 181 - 90), float((i * 101) % 361 - 180)) for i in range(60)]
+    parties = spark.createDataFrame([(i, lat / 2 + 1, -lon) for i, lat, lon in places] + [(99, 90.0, 0.0), (98, 0.0, 180.0)],
+                                    "party_id long, latitude double, longitude double")
+    warehouses = spark.createDataFrame(places + [(100, 0.0, -180.0), (101, 0.0, 180.0)], "id long, latitude double, longitude double")
+    near, wide = (sorted(map(tuple, routing.nearest(parties, ["party_id"], warehouses, side).collect())) for side in (0.05, 4.0))
+    assert near == wide and len(near) == 62
+
+
 def test_allocation_spills_to_next_warehouse(spark):
     d = dt.date(2026, 1, 1)
     brewery = spark.createDataFrame([(1, "B", "DE", None, D("0"), D("0"), None)], SCHEMAS["brewery"])

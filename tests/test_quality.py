@@ -117,4 +117,8 @@ def test_conform_fills_rounds_and_flags(spark):
     assert srow.quantity is None and srow.issues == ["quantity:overflow"]
     names = spark.createDataFrame([(1, "x" * 301, "DE")], "id long, name string, country string")
     brow = conform(names, "brewery").collect()[0]
-    assert "name:too_long" in brow.issues and "city:default" in brow.issues
+    assert "name:too_long" in brow.issues and "city:missing" in brow.issues
+    # A made-up 23-digit amount, and text where a date belongs.
+    wide = spark.createDataFrame([(1, "12345678901234567890123", "soon")], "id long, total_amount_usd string, contract_date string")
+    crow = conform(wide, "purchase_contract").collect()[0]
+    assert {"total_amount_usd:overflow", "contract_date:wrong_type"} <= set(crow.issues)
