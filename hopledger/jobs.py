@@ -423,7 +423,7 @@ def append_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accepted = admission.accepted_receipt_lines(load(spark, data_dir, "invoice_item"),
                                                 load(spark, data_dir, "purchase_contract"))
-    accepted = accepted.select(*RECEIPT_LINE_COLUMNS)
+    accepted = publish(spark, "accepted-receipt-lines", {"lines": accepted.select(*RECEIPT_LINE_COLUMNS)})["lines"]
     path = new_work_dir(spark, "posted-receipt-lines") + "/invoice_item_posted"
     before = date_lit(SINCE)
     snapshot.append_new(spark, accepted.where(F.col("invoice_date") < before), path, ["seq"])
@@ -505,44 +505,45 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Streams -----------------------------------------------------------------------------------
+# Given the ``work_dir`` of an earlier call, a stream resumes where that call stopped.
 
 def _feed(data_dir: str, name: str) -> str:
-    """A file-stream path for one table of a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """A file-stream pattern that matches one table of a data folder, be it a file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def daily_shipments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_shipments_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Shipped units and revenue per day and product, kept current from a shipment stream."""
     return streams.run_daily_shipments(spark, _feed(data_dir, "transfer_document_item"),
-                                       new_work_dir(spark, "daily-shipments-stream"))
+                                       work_dir or new_work_dir(spark, "daily-shipments-stream"))
 
 
-def admit_receipt_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def admit_receipt_lines_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Receipt-line admission decisions from a stream of receipt lines."""
     return streams.run_admit_receipt_lines(spark, _feed(data_dir, "invoice_item"),
                                            load(spark, data_dir, "purchase_contract"),
-                                           new_work_dir(spark, "admit-stream"))
+                                           work_dir or new_work_dir(spark, "admit-stream"))
 
 
-def settle_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_payments_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Payment settlement decisions from a stream of supplier payments."""
     return streams.run_settle_payments(spark, _feed(data_dir, "outgoing_payment"),
                                        load(spark, data_dir, "purchase_contract"),
-                                       new_work_dir(spark, "settle-stream"))
+                                       work_dir or new_work_dir(spark, "settle-stream"))
 
 
-def stock_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_ledger_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Closing stock kept current from streams of receipts and shipments."""
     return streams.run_stock_ledger(spark, _feed(data_dir, "invoice_item"),
                                     _feed(data_dir, "transfer_document_item"),
-                                    new_work_dir(spark, "ledger-stream"))
+                                    work_dir or new_work_dir(spark, "ledger-stream"))
 
 
-def sales_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_gaps_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-venue revenue, units and gap flag kept current from a shipment stream."""
     return streams.run_sales_gaps(spark, _feed(data_dir, "transfer_document_item"),
                                   load(spark, data_dir, "venue"), load(spark, data_dir, "delivery_contract"),
-                                  new_work_dir(spark, "sales-gaps-stream"), SINCE, 90)
+                                  work_dir or new_work_dir(spark, "sales-gaps-stream"), SINCE, 90)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from hopledger.sources.schemas import SCHEMAS
 
 # Declared maximum text lengths of the source schema.
 TEXT_LENGTHS: dict[str, dict[str, int]] = {
-    "brewery": {"name": 300},
-    "beer": {"name": 300, "color": 50, "container": 100},
-    "warehouse": {"code": 50, "phone": 30, "manager_name": 300},
-    "venue": {"name": 300, "phone": 30, "status": 50},
+    "brewery": {"name": 300, "country": 100, "city": 200},
+    "beer": {"style": 100, "name": 300, "color": 50, "container": 100},
+    "warehouse": {"code": 50, "city": 200, "phone": 30, "manager_name": 300},
+    "venue": {"name": 300, "city": 200, "street": 300, "phone": 30, "status": 50},
     "incoming_payment": {"account_num": 100},
 }
 

@@ -82,10 +82,11 @@ def write_by_month(df: DataFrame, date_col: str, path: str, order_cols: list[str
 
     Rows are range-partitioned on the sort key, so a busy month is spread over
     several tasks (each writing a sorted, non-overlapping slice) instead of
-    one.
+    one. Without ``partitions`` their number is the session's shuffle
+    partitions, which adaptive execution merges down to what the data fill.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     t = df.withColumn("month", F.trunc(F.col(date_col), "month"))
-    (t.repartitionByRange(n, date_col, *order_cols)
+    count = [partitions] if partitions else []
+    (t.repartitionByRange(*count, date_col, *order_cols)
       .sortWithinPartitions(date_col, *order_cols)
       .write.mode("errorifexists").partitionBy("month").parquet(path))

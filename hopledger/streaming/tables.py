@@ -17,7 +17,7 @@ from hopledger.functions.dates import date_lit
 from hopledger.functions.money import cents, qty
 from hopledger.operators import reports, stock
 from hopledger.sources.schemas import SCHEMAS
-from hopledger.streaming.common import current_rows, write_version
+from hopledger.streaming.common import append_days, current_rows, read_days, upsert
 
 DAILY_KEY = ["transfer_date", "beer_id"]
 
@@ -37,15 +37,15 @@ def daily_shipments(lines: DataFrame) -> DataFrame:
 def upsert_sink(out_path: str):
     """A ``foreachBatch`` function writing each batch's updated keys as a version."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, out_path, batch_id)
+        upsert(batch, out_path, DAILY_KEY, batch_id)
     return sink
 
 
 def ledger_sink(spark: SparkSession, acc_path: str, out_path: str):
     """``foreachBatch`` for the stock ledger.
 
-    Raw rows are kept per feed, partitioned by business day. For the
-    (pair, day) combinations a batch touches, only those days' folders are
+    Raw rows are kept per feed, by month in day order. For the
+    (pair, day) combinations a batch touches, only those days are
     read back to recompute their chunk summaries; balances of the touched
     pairs are then rebuilt from the chunk summaries, which hold one small row
     per chunk instead of every movement.
@@ -63,19 +63,17 @@ def ledger_sink(spark: SparkSession, acc_path: str, out_path: str):
         history = {}
         for table, (day_col, rows) in parts.items():
             path = f"{acc_path}/{table}"
-            (rows.select(*SCHEMAS[table].fieldNames()).withColumn("_day", F.col(day_col))
-             .write.mode("overwrite").partitionBy("_day").parquet(f"{path}/_batch={batch_id}"))
-            hist = spark.read.option("basePath", path).parquet(f"{path}/_batch=*") \
-                .where(F.col("_day").isin(days)).drop("_batch", "_day")
+            append_days(rows.select(*SCHEMAS[table].fieldNames()), path, day_col, batch_id)
+            hist = read_days(spark, table, path, day_col, days)
             history[table] = hist.join(
                 touched.withColumnRenamed("day", day_col), ["warehouse_id", "beer_id", day_col], "left_semi")
         chunks = stock.chunk_summaries(stock.movements(history["invoice_item"],
                                                        history["transfer_document_item"]))
-        write_version(chunks, chunks_path, batch_id)
+        upsert(chunks, chunks_path, stock.CHUNK, batch_id)
         pairs = touched.select("warehouse_id", "beer_id").distinct()
         current = current_rows(spark, chunks_path, stock.CHUNK) \
             .join(pairs, ["warehouse_id", "beer_id"], "left_semi")
-        write_version(stock.balances_from_chunks(current), out_path, batch_id)
+        upsert(stock.balances_from_chunks(current), out_path, stock.PAIR, batch_id)
     return sink
 
 
@@ -94,8 +92,8 @@ def sales_gaps_sink(spark: SparkSession, venue: DataFrame, dc: DataFrame, acc_pa
                     since, gap_days: int):
     """``foreachBatch`` for the sales-gap report.
 
-    Raw lines are kept partitioned by transfer date. For the venue-days a
-    batch touches, only those days' folders are read back to recompute the
+    Raw lines are kept by month in day order. For the venue-days a
+    batch touches, only those days are read back to recompute the
     venue-day sums; the report rows of the touched venues are then rebuilt
     from the venue-day table, one small row per venue and sale day.
     """
@@ -103,22 +101,19 @@ def sales_gaps_sink(spark: SparkSession, venue: DataFrame, dc: DataFrame, acc_pa
     lines_path, days_path = f"{acc_path}/transfer_document_item", f"{acc_path}/venue_days"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*SCHEMAS["transfer_document_item"].fieldNames())
-         .withColumn("_day", F.col("transfer_date"))
-         .write.mode("overwrite").partitionBy("_day").parquet(f"{lines_path}/_batch={batch_id}"))
+        append_days(batch.select(*SCHEMAS["transfer_document_item"].fieldNames()), lines_path, "transfer_date", batch_id)
         touched = batch.where(F.col("transfer_date") >= date_lit(since)).join(contracts, "contract_id") \
             .select("venue_id", F.col("transfer_date").alias("sale_day")).distinct()
         days = [r.sale_day for r in touched.select("sale_day").distinct().collect()]
         if days:
-            hist = spark.read.option("basePath", lines_path).parquet(f"{lines_path}/_batch=*") \
-                .where(F.col("_day").isin(days)).drop("_batch", "_day")
+            hist = read_days(spark, "transfer_document_item", lines_path, "transfer_date", days)
             their = contracts.join(touched.select("venue_id").distinct(), "venue_id", "left_semi")
             hist = hist.join(their.select("contract_id"), "contract_id", "left_semi")
             fresh = reports.venue_sale_days(dc, hist, since).join(touched, ["venue_id", "sale_day"], "left_semi")
-            write_version(fresh, days_path, batch_id)
+            upsert(fresh, days_path, ["venue_id", "sale_day"], batch_id)
         venues = touched.select("venue_id").distinct()
         if days:
             current = current_rows(spark, days_path, ["venue_id", "sale_day"]) \
                 .join(venues, "venue_id", "left_semi")
-            write_version(reports.gaps_from_days(venue, current, gap_days), out_path, batch_id)
+            upsert(reports.gaps_from_days(venue, current, gap_days), out_path, ["venue_id"], batch_id)
     return sink

@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,27 @@ def test_typed_read_fails_on_retyped_column(spark):
         load(spark, path, "transfer_document_item")
 
 
+@pytest.mark.parametrize("bad_file", ["a.parquet", "z.parquet"])
+@pytest.mark.parametrize("fault", ["missing", "retyped"])
+def test_typed_read_checks_every_file(spark, sf_small, bad_file, fault):
+    whole = pq.read_table(os.path.join(sf_small, "transfer_document_item.parquet")).slice(0, 5)
+    if fault == "missing":
+        bad = whole.drop_columns(["actual_price"])
+    else:
+        at = whole.column_names.index("actual_price")
+        bad = whole.set_column(at, "actual_price", whole["actual_price"].cast("string"))
+    root = _new_dir("tables")
+    table = os.path.join(root, "transfer_document_item.parquet")
+    os.makedirs(table)
+    pq.write_table(whole, os.path.join(table, "k.parquet"))
+    assert load(spark, root, "transfer_document_item").count() == 5
+    pq.write_table(whole, os.path.join(table, "m.parquet"))
+    assert load(spark, root, "transfer_document_item").count() == 10
+    pq.write_table(bad, os.path.join(table, bad_file))
+    with pytest.raises(SchemaMismatch, match="actual_price"):
+        load(spark, root, "transfer_document_item")
+
+
 def test_append_is_idempotent(spark):
     path = _new_dir("posted")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, v string")

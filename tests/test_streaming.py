@@ -10,9 +10,11 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from hopledger import jobs
 from hopledger.operators import admission, reports, stock
 from hopledger.sources.tables import load
 from hopledger.streaming import jobs as streams
+from hopledger.streaming.common import current_rows, upsert
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -88,6 +90,37 @@ def test_ledger_stream_equals_batch_with_back_dated_rows(spark, odd_dir, work):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+@pytest.mark.parametrize("first", ["receipts", "shipments"])
+def test_ledger_stream_takes_either_feed_first(spark, odd_dir, work, first):
+    feeds = {"receipts": ("invoice_item", "seq"), "shipments": ("transfer_document_item", "document_id")}
+    for name in feeds:
+        os.makedirs(os.path.join(work, name))
+    for name in sorted(feeds, key=lambda n: n != first):
+        _land(odd_dir, *feeds[name], 1, os.path.join(work, name))
+        got = streams.run_stock_ledger(spark, os.path.join(work, "receipts"), os.path.join(work, "shipments"), work)
+        assert not got.isEmpty()
+    want = stock.stock_ledger_balance(load(spark, odd_dir, "invoice_item"), load(spark, odd_dir, "transfer_document_item"))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_merged_versions_read_as_the_latest_rows(spark, work):
+    table = os.path.join(work, "table")
+    for batch in range(5):
+        rows = spark.createDataFrame([(batch % 3, batch), (9, batch)], "k long, v long")
+        for _ in range(2):  # a batch run again after a failure
+            upsert(rows, table, ["k"], batch, merge_every=2)
+        latest = {b % 3: b for b in range(batch + 1)} | {9: batch}
+        assert {r.k: r.v for r in current_rows(spark, table, ["k"]).collect()} == latest
+    assert sorted(n for n in os.listdir(table) if n.startswith("merged-")) == ["merged-1", "merged-3"]
+
+
+def test_stream_job_resumes_in_its_folder(spark, sf_small, work):
+    first = spark_rows(jobs.admit_receipt_lines_stream(spark, sf_small, work))
+    again = spark_rows(jobs.admit_receipt_lines_stream(spark, sf_small, work))
+    assert first
+    assert_same_rows(again, first)
+
+
 def test_daily_and_gaps_streams_equal_batch(spark, odd_dir, work):
     landing = os.path.join(work, "in")
     os.makedirs(landing)
