@@ -2,11 +2,12 @@
 
 1. Each document is sketched: the set of its word shingles, hashed to 64 bits, gives a digest of the whole
    set and a MinHash signature. Documents with equal sets form a class and go on as one.
-2. Signature bands put similar classes into common buckets. Every member is paired with one member of the
-   bucket, chosen at random anew in each, so pairs grow with documents and not with the square of a group.
-3. Pairs are compared in batches of signature values. A pair is dropped as soon as the posterior chance that
-   it is similar enough falls below ``MISS``. Two documents that are each linked with a third at similarity s are
-   at least 2s - 1 similar, so that is the bound here: the surviving pairs only gather families.
+2. Signature bands put similar classes into common buckets, where all members meet inside one task. Only a link
+   from each to the first member that it reaches leaves the task, so links grow with documents and not with the
+   square of a group. Buckets beyond ``CROWD`` classes are dealt into parts, and each two parts meet in a task.
+3. Members are compared in batches of signature values, by one byte of each: chance agreement only lets more pairs
+   pass. A pair is dropped as soon as the posterior chance that it is similar enough falls below ``MISS``. The
+   surviving pairs only gather families.
 4. Inside each family all links are decided on full shingle sets through an index of their shingles. Families
    beyond ``FAMILY`` documents are dealt into parts, and each two parts meet in a task of their own.
 
@@ -32,8 +33,10 @@ from hopledger.llm.storage import stored
 
 BANDS, ROWS = 28, 5
 #: Signature values compared at a time, and the chance of dropping a pair that is similar enough.
-BATCH, MISS = 35, 1e-4
-FAMILY = 1500
+BATCH, MISS = 35, 1e-6
+FAMILY, CROWD = 1500, 4000
+#: The parts that one part meets: each other one; a single part meets itself.
+MEETS = "if(parts = 1, array(0), filter(sequence(0, parts - 1), x -> x <> part))"
 REMEMBERED = 500_000
 
 RANDOM = np.random.default_rng(7)
@@ -76,18 +79,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def bucket_keys(signatures: np.ndarray) -> np.ndarray:
+    """The bucket of each signature in each band, hashed to 64 bits."""
+    values = signatures.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+    for i in range(ROWS):
+        keys = mixed(keys * np.uint64(31) + values[:, :, i])
+    return keys.view(np.int64)
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's ``digest`` and its MinHash ``signature``."""
+    """``doc_id``, ``n_shingles``, the set's ``digest``, its ``buckets`` and a byte of each value of its ``signature``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), size) for text in batch.column(1)]
+            signatures = np.array([signature(s) for s in sets], np.uint32).reshape(-1, BANDS * ROWS)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(map(len, sets), pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([signature(s).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
+                pa.array(list(bucket_keys(signatures)), pa.list_(pa.int64())),
+                pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary())],
+                ["doc_id", "n_shingles", "digest", "buckets", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>, signature binary")
 
 
 def least_matches(similarity: float) -> list[tuple[int, int]]:
@@ -106,30 +121,57 @@ def least_matches(similarity: float) -> list[tuple[int, int]]:
     return bounds
 
 
-def plausible_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b, left, right) whose signatures leave a chance of being similar enough."""
+def plausible(one: np.ndarray, others: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """The columns of ``others`` that have a chance of being similar enough to ``one``."""
+    alive, matches = np.arange(others.shape[1]), np.zeros(others.shape[1], np.uint8)
+    for n, least in bounds:
+        values = others[n - BATCH:n] if len(alive) == others.shape[1] else others[n - BATCH:n, alive]
+        matches = matches + (values == one[n - BATCH:n, None]).view(np.uint8).sum(0, dtype=np.uint8)
+        near = matches >= least
+        alive, matches = alive[near], matches[near]
+        if not len(alive):
+            break
+    return alive
+
+
+def plausible_groups(signatures: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """For each column the first one that it reaches over plausible pairs."""
+    group = np.arange(signatures.shape[1])
+    rest, left, todo, seed = group, signatures, [], 0
+    while len(rest):
+        if not todo:
+            seed = rest[0]
+            todo, rest, left = [seed], rest[1:], left[:, 1:]
+        near = plausible(signatures[:, todo.pop()], left, bounds)
+        if len(near):
+            todo += rest[near].tolist()
+            group[rest[near]] = seed
+            rest, left = np.delete(rest, near), np.delete(left, near, axis=1)
+    return group
+
+
+def bucket_links(classes: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the same classes as all plausible pairs within the buckets do."""
     bounds = least_matches(similarity)
+    keys = classes.select("doc", F.explode("buckets").alias("bucket"))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / CROWD).cast("int").alias("parts"))
+    dealt = keys.join(shared, "bucket").withColumn("part", F.expr("cast(pmod(xxhash64(doc), parts) as int)"))
+    dealt = dealt.select("doc", "bucket", "part", F.explode(F.expr(MEETS)).alias("other"))
+    grouped = (dealt.join(classes.select("doc", "signature"), "doc")
+               .groupBy("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+               .agg(F.collect_list(F.struct("doc", "signature")).alias("members")).select("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for i in (2, 3))
-            alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
-            for n, least in bounds:
-                matches[alive] += (left[alive, n - BATCH:n] == right[alive, n - BATCH:n]).sum(1)
-                alive = alive[matches[alive] >= least]
-            yield batch.select([0, 1]).take(pa.array(alive))
-
-    return pairs.mapInArrow(run, "a bigint, b bigint")
+            for members in batch.column(0):
+                docs, signatures = members.values.flatten()
+                values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(docs), -1)
+                docs, group = docs.to_numpy(), plausible_groups(np.ascontiguousarray(values.T), bounds)
+                found = group != np.arange(len(docs))
+                if found.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(docs[found]), pa.array(docs[group[found]])], ["a", "b"])
 
-
-def banded_pairs(classes: DataFrame) -> DataFrame:
-    """Classes (doc, signature) that share a bucket with the bucket's chosen member, each pair once."""
-    keys = F.array(*[F.xxhash64(F.lit(i), F.expr(f"substring(signature, {4 * ROWS * i + 1}, {4 * ROWS})")) for i in range(BANDS)])
-    buckets = classes.select("doc", F.explode(keys).alias("bucket"))
-    chosen = (buckets.groupBy("bucket").agg(F.min_by("doc", F.xxhash64("doc", "bucket")).alias("with"), F.count("*").alias("n"))
-              .where("n > 1").select("bucket", "with"))
-    return (buckets.join(chosen, "bucket").where("doc <> `with`")
-            .select(F.greatest("doc", "with").alias("a"), F.least("doc", "with").alias("b")).distinct())
+    return grouped.mapInArrow(run, "a bigint, b bigint")
 
 
 def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int) -> list[int]:
@@ -165,9 +207,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, size: int, percent: in
     """Links (a, b) that join the same documents as all pairs similar enough within the families do."""
     parts = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY).cast("int").alias("parts"))
     dealt = families.join(parts, "component").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
-    # a part meets each other one; a single part meets itself
-    meets = F.expr("if(parts = 1, array(0), filter(sequence(0, parts - 1), x -> x <> part))")
-    dealt = dealt.select(F.col("node").alias("doc_id"), "component", "part", F.explode(meets).alias("other"))
+    dealt = dealt.select(F.col("node").alias("doc_id"), "component", "part", F.explode(F.expr(MEETS)).alias("other"))
     texts = docs.select("doc_id", "text").join(dealt, "doc_id")
     grouped = (texts.groupBy("component", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
                .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("text").alias("texts")).select("ids", "texts"))
@@ -191,12 +231,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sketches = stored(sketch(docs, size), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("signature").alias("signature")), "classes")
-    pairs = (banded_pairs(classes)
-             .join(classes.select(F.col("doc").alias("a"), F.col("signature").alias("left")), "a")
-             .join(classes.select(F.col("doc").alias("b"), F.col("signature").alias("right")), "b")
-             .select("a", "b", "left", "right"))
-    families = connected_components(plausible_pairs(pairs, 2 * percent / 100 - 1))
+    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("buckets").alias("buckets"),
+                                                 F.max("signature").alias("signature")), "classes")
+    families = connected_components(bucket_links(classes, percent / 100))
     components = connected_components(confirmed_links(docs, families, size, percent))
     members = classes.select("digest", "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left")
     members = members.select("digest", F.coalesce("component", "doc").alias("component"))

@@ -57,6 +57,23 @@ def test_document_groups_equal_all_pairs(spark):
     assert kept == {row.doc_id for row in rows if row.kept}
 
 
+def test_near_copies_meet_among_longer_documents_with_their_passage(spark):
+    passage = [f"p50x{j}" for j in range(60)]
+    text = lambda i, own: " ".join(passage + [f"t{i}x{j}" for j in range(own)])
+    # each bucket that the two near copies share also holds some of these longer documents
+    longer = [8, 9, 21, 122, 221, 227, 250, 260, 337, 903, 1070, 1149, 1280, 1837, 3375, 3874, 16399]
+    texts = {5001: text(0, 7), 5005: text(1, 7)} | {i: text(i, 95) for i in longer}
+    rows = near_duplicates(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), size=2).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {i: i for i in longer} | {5001: 5001, 5005: 5001}
+
+
+def test_parts_of_a_crowded_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr("hopledger.llm.near_duplicates.CROWD", 3)
+    words = [f"w{j}" for j in range(80)]
+    docs = spark.createDataFrame([(i, " ".join([*words, f"own{i}"])) for i in range(20)], "doc_id bigint, text string")
+    assert {row.component_id for row in near_duplicates(docs).collect()} == {0}
+
+
 def vectors(spark) -> tuple[dict, object]:
     """Vectors near a few centres, and odd ones: null, zero, with a null or NaN, without a label."""
     rng = random.Random(3)
