@@ -34,6 +34,9 @@ TRAINING_DOCUMENTS = 4000
 LANDMARKS = 32
 #: Length of the compared subsequences, the factor for each character that one spans, and the longest word compared.
 LENGTH, DECAY, LONGEST = 3, 0.6, 32
+#: Widths of a longer word's windows, each a quarter after the last. Short words stand out in the narrow ones, and
+#: up to 25 letters in a row lie whole in one of the wide ones.
+WINDOWS = (16, LONGEST)
 #: Lengths of word beginnings that can be landmarks, and the least score of a landmark.
 STEMS, LEAST_LEAD = (4, 5, 6), 4
 #: Below this a resemblance is chance.
@@ -42,11 +45,22 @@ FAINT = 0.45
 SPACED = re.compile(r"(?<!\S)(?:\w[^\w\s]*\s){2,}\w[^\w\s]*(?!\S)")
 
 
-def text_words(text: str) -> list[str]:
+def whole_words(text: str) -> list[str]:
     """Words between white space, and spaced-out letters also joined."""
     return text.split() + ["".join(found.split()) for found in SPACED.findall(text)]
 
 
+def windows(run: str) -> list[str]:
+    """Overlapping parts of a run of more than ``LONGEST`` letters; none of a shorter one."""
+    return [run[at:at + width] for width in WINDOWS for at in range(0, len(run) - width * 3 // 4, width // 4)] if len(run) > LONGEST else []
+
+
+def text_words(text: str) -> list[str]:
+    """The text's whole words, and the windows of those too long to compare."""
+    words = whole_words(text)
+    return words + [part for word in words if len(word) > LONGEST for part in windows(letters(word))]
+
+
 def coded(words: list[str]) -> np.ndarray:
     """Character codes of the words, one row each, padded with 0."""
     width = max(map(len, words), default=1) or 1
@@ -133,7 +147,7 @@ def lead(bad: np.ndarray | int, clean: np.ndarray | int, all_bad: int, all_clean
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray) -> tuple[str, ...]:
     """The words and stems that mark toxic texts best, one for each beginning."""
-    found = [set().union(*map(stems, {w for w in map(letters, text_words(text)) if LENGTH <= len(w) <= LONGEST})) for text in texts]
+    found = [set().union(*map(stems, {w for w in map(letters, whole_words(text)) if LENGTH <= len(w) <= LONGEST})) for text in texts]
     clean = Counter(stem for stem_set, label in zip(found, toxic) if not label for stem in stem_set)
     bad = [stem_set for stem_set, label in zip(found, toxic) if label]
     all_bad, all_clean = max(1, len(bad)), max(1, len(texts) - len(bad))

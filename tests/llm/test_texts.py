@@ -107,6 +107,19 @@ def test_insults_are_found_also_when_spelled_apart(spark):
     assert {row.doc_id for row in toxicity.keep_civil(docs, model).collect()} == {3, 4, 900, None}
 
 
+def test_insults_are_found_in_long_runs_of_letters():
+    # made-up texts: a mild insult marks the toxic ones
+    rng = random.Random(2)
+    words = ["table", "river", "window", "garden", "yellow", "music", "paper", "cloud"]
+    clean = [" ".join(rng.choices(words, k=8)) for _ in range(60)]
+    model = toxicity.train([(t, 0) for t in clean] + [(f"{t} numpty {t}", 1) for t in clean[:30]])
+    runs = [before + insult + after for insult in ("numpty", "garden") for before, after in (
+        ("youareallsucha", "whocannotevenreadthis"), ("", "isthenameforallofyouoverthere"), ("everyoneofyouoverthereisabig", ""))]
+    spelled = [" ".join(run) for run in runs] + ["-".join(run) for run in runs]
+    found = toxicity.scores(model, spelled).reshape(2, 2, 3)
+    assert found[:, 0].min() >= 0.7 > found[:, 1].max()
+
+
 def test_counts_after_edits_equal_full_counts(spark, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     counts, rng, letters = counter(path), random.Random(1), "ab 'lst  \n12!é"
