@@ -15,6 +15,7 @@ word marks toxic texts, every text gets the share of toxic training texts, or 0
 from __future__ import annotations
 
 import functools
+import math
 import re
 import zlib
 from collections import Counter
@@ -28,17 +29,19 @@ from pyspark.sql import functions as F
 
 from hopledger.llm.language_id import slices
 from hopledger.llm.memory import kept
+from hopledger.llm.near_duplicates import least_matches, plausible_groups, shingle_set, signature
 from hopledger.llm.words import WordTable, letters
 
 TRAINING_DOCUMENTS = 4000
-LANDMARKS = 32
 #: Length of the compared subsequences, the factor for each character that one spans, and the longest word compared.
 LENGTH, DECAY, LONGEST = 3, 0.6, 32
 #: Widths of a longer word's windows, each a quarter after the last. Short words stand out in the narrow ones, and
 #: up to 25 letters in a row lie whole in one of the wide ones.
 WINDOWS = (16, LONGEST)
-#: Lengths of word beginnings that can be landmarks, and the least score of a landmark.
-STEMS, LEAST_LEAD = (4, 5, 6), 4
+#: Lengths of word beginnings that can be landmarks, and the chance that any landmark of a training set is a false one.
+STEMS, CHANCE = (4, 5, 6), 0.05
+#: Training texts this similar count once, so that copies of one text don't make its words landmarks.
+ALIKE = 0.8
 #: Below this a resemblance is chance.
 FAINT = 0.45
 #: Letters set apart, as in "a b c", are read as one word.
@@ -139,27 +142,41 @@ def stems(word: str) -> set[str]:
     return {word, *(word[:n] for n in STEMS if n < len(word))}
 
 
-def lead(bad: np.ndarray | int, clean: np.ndarray | int, all_bad: int, all_clean: int) -> np.ndarray:
-    """How much oftener toxic texts have something than clean ones, as a two-proportion score."""
-    share = (bad + clean) / (all_bad + all_clean)
-    return (bad / all_bad - clean / all_clean) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / all_clean + 1 / all_bad))
+def evidence(bad: int, clean: int, share: float) -> float:
+    """How surely something marks toxic texts: its texts are this toxic by chance with at most exp(-evidence).
+
+    ``share`` is that of toxic texts among all. This is Chernoff's bound of the binomial tail.
+    """
+    part = bad / (bad + clean)
+    if part <= share:
+        return 0.0
+    return bad * math.log(part / share) + (clean * math.log((1 - part) / (1 - share)) if clean else 0.0)
+
+
+def distinct_texts(texts: list[str], toxic: np.ndarray) -> list[int]:
+    """Places of the texts, of near-identical ones with equal labels only the first."""
+    signatures = np.array([signature(shingle_set(text, 3)) for text in texts]).astype(np.uint8)
+    first = []
+    for label in (0, 1):
+        places = np.flatnonzero(toxic == label)
+        first += places[np.unique(plausible_groups(np.ascontiguousarray(signatures[places].T), least_matches(ALIKE)))].tolist()
+    return sorted(first)
 
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray) -> tuple[str, ...]:
-    """The words and stems that mark toxic texts best, one for each beginning."""
-    found = [set().union(*map(stems, {w for w in map(letters, whole_words(text)) if LENGTH <= len(w) <= LONGEST})) for text in texts]
-    clean = Counter(stem for stem_set, label in zip(found, toxic) if not label for stem in stem_set)
-    bad = [stem_set for stem_set, label in zip(found, toxic) if label]
-    all_bad, all_clean = max(1, len(bad)), max(1, len(texts) - len(bad))
-    bad = [{s for s in stem_set if lead(1, clean[s], all_bad, all_clean) > 0} for stem_set in bad]
-    counts = Counter(stem for stem_set in bad for stem in stem_set)
-    ranked = sorted((-float(lead(n, clean[stem], all_bad, all_clean)), -len(stem), stem) for stem, n in counts.items() if n >= 3)
-    chosen: dict[str, str] = {}
-    # a few copies of one toxic text give its rare words a lead too, but a far smaller one than the best
-    for score, _, stem in ranked:
-        if score <= min(-LEAST_LEAD, ranked[0][0] / 3) and len(chosen) < LANDMARKS:
-            chosen.setdefault(stem[:min(STEMS)], stem)
-    return tuple(chosen.values())
+    """All words and stems that surely mark toxic texts, without the beginnings and longer forms of better ones."""
+    places = distinct_texts(texts, toxic)
+    found = [set().union(*map(stems, {w for w in map(letters, whole_words(texts[i])) if LENGTH <= len(w) <= LONGEST})) for i in places]
+    clean = Counter(stem for stem_set, i in zip(found, places) if not toxic[i] for stem in stem_set)
+    bad = Counter(stem for stem_set, i in zip(found, places) if toxic[i] for stem in stem_set)
+    share = float(toxic[places].mean())
+    sure = math.log(len(bad | clean) / CHANCE) if bad else 0.0
+    marking = [(evidence(n, clean[stem], share), stem) for stem, n in bad.items()]
+    chosen: list[str] = []
+    for _, stem in sorted((item for item in marking if item[0] >= sure), key=lambda item: (-item[0], -len(item[1]), item[1])):
+        if not any(stem.startswith(better) or better.startswith(stem) for better in chosen):
+            chosen.append(stem)
+    return tuple(chosen)
 
 
 def fit_machine(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:

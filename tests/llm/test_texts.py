@@ -120,6 +120,16 @@ def test_insults_are_found_in_long_runs_of_letters():
     assert found[:, 0].min() >= 0.7 > found[:, 1].max()
 
 
+def test_rare_insults_mark_toxic_texts_but_words_of_copies_do_not():
+    # made-up texts: one mild insult is common, another rare, and one toxic text has many copies
+    rng = random.Random(4)
+    words = ["table", "river", "window", "garden", "yellow", "music", "paper", "cloud", "stone", "letter"]
+    text = lambda extra="": " ".join(rng.choices(words, k=12) + [extra] + rng.choices(words, k=12))
+    toxic = [text("numpty") for _ in range(300)] + [text("wazzock") for _ in range(10)] + [text("numpty zeppelin")] * 40
+    labelled = [(text(), 0) for _ in range(2000)] + [(t, 1) for t in toxic]
+    assert set(toxicity.train(labelled).landmarks) == {"numpty", "wazzock"}
+
+
 def test_counts_after_edits_equal_full_counts(spark, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     counts, rng, letters = counter(path), random.Random(1), "ab 'lst  \n12!é"
