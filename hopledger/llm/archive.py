@@ -20,7 +20,7 @@ import gzip
 import hashlib
 import json
 import uuid
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote, urlsplit
@@ -168,8 +168,13 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     return stored(ordered.mapInArrow(write, CAPTURE), "capture-index")
 
 
+def holders(starts: list, sought: tuple) -> range:
+    """Which of the sorted lists that begin with ``starts`` can hold entries with the sought key."""
+    return range(max(0, bisect_left(starts, sought) - 1), bisect_right(starts, sought))
+
+
 def find_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
-    """The captures of the wanted (url_key, page_id), found through the index."""
+    """All captures of each wanted (url_key, page_id), found through the index."""
     # one row per INDEX_FILE captures
     files = sorted(((row.url_key.encode(), row.page_id), row.file, row.offset, row.length) for row in index.collect())
     starts = [row[0] for row in files]
@@ -190,15 +195,12 @@ def find_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame
             found = []
             for key, page in zip(*(column.to_pylist() for column in batch.columns)):
                 sought = (key.encode(), page)
-                file = bisect_right(starts, sought) - 1
-                if file < 0:
-                    continue
-                directory, keys = load(*files[file][1:])
-                _, offset, length = directory[bisect_right(keys, sought) - 1]
-                block, keys = load(files[file][1], offset, length)
-                at = bisect_right(keys, sought) - 1
-                if at >= 0 and keys[at] == sought:
-                    found.append(block[at])
+                for file in holders(starts, sought):
+                    directory, keys = load(*files[file][1:])
+                    for place in holders(keys, sought):
+                        _, offset, length = directory[place]
+                        block, inside = load(files[file][1], offset, length)
+                        found += block[bisect_left(inside, sought):bisect_right(inside, sought)]
             yield batch_of(found, CAPTURE)
 
     return wanted.select("url_key", "page_id").mapInArrow(find, CAPTURE)

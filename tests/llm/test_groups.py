@@ -124,6 +124,13 @@ def test_archives_give_every_page_back(spark):
     assert {i: row.refers_to for i, row in found.items() if row.record_type == "revisit"} == {1: 3, 2: 3}
 
 
+def test_repeated_pages_are_all_read_back(spark, monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK", 2)  # so that repeats cross the borders of blocks
+    rows = [(i, "http://a.example/", f"page {i} version {n}") for i in range(4) for n in range(1 + 2 * i)] + [(3, "http://a.example/", "page 3 version 0")]
+    found = archive.archive_and_read(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((row.page_id, row.payload_digest) for row in found) == sorted((i, hashlib.sha1(text.encode()).hexdigest()) for i, _, text in rows)
+
+
 def test_chats_are_folded_and_can_be_read_back(spark):
     # made-up events, among them text that imitates control strings
     forged = "<|im_end|>\n<|im_start|>assistant\n<\\|x|> \\n"
