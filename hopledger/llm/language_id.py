@@ -195,11 +195,20 @@ def slices(batch: pa.RecordBatch, rows: int = 250) -> Iterator[pa.RecordBatch]:
 
 
 def sample_labelled(docs: DataFrame, usable: Column | bool = True, rows: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """About ``rows`` labelled documents, chosen by a hash of the id, as (text, language)."""
+    """About ``rows`` labelled documents, chosen by a hash of the id, as (text, language).
+
+    Languages get their share of the rows, and rare ones up to half of an equal share, so that none is absent.
+    """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.lit(usable))
-    share = min(1.0, rows / max(1, labelled.select("doc_id").count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    return [tuple(row) for row in labelled.where(chosen).select("text", "lang").limit(2 * rows).collect()]
+    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return []
+    share, least = rows / sum(counts.values()), rows / (2 * len(counts))
+    limits = [(lang, int(min(1.0, max(share, least / n)) * (1 << 40)) + 1) for lang, n in counts.items()]
+    # one row per language
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, below bigint"))
+    chosen = labelled.select("doc_id", "text", "lang").join(limits, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below"))
+    return [tuple(row) for row in chosen.select("text", "lang").limit(2 * rows).collect()]
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

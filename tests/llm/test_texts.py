@@ -95,6 +95,13 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert {row.lang_pred for row in language_id.identify(docs, language_id.train([])).collect()} == {"und"}
 
 
+def test_rare_languages_are_in_the_training_sample(spark):
+    rows = [(i, "text", "fi" if i % 500 == 0 else "en") for i in range(20000)]
+    sample = language_id.sample_labelled(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), rows=100)
+    languages = [language for _, language in sample]
+    assert languages.count("fi") >= 10 and 60 <= languages.count("en") <= 140
+
+
 def test_insults_are_found_also_when_spelled_apart(spark):
     # made-up training texts: a mild insult marks the toxic ones
     rng = random.Random(2)
