@@ -24,10 +24,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from hopledger.llm.memory import kept
+from hopledger.llm.memory import kept, slices
 
 LONG_WORD = 64
-REMEMBERED = 500_000
+REMEMBERED = 120_000
 NOT_MERGED = 1 << 60
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -165,8 +165,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_path)
         for batch in batches:
-            ids = [bpe.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for part in slices(batch, 1):
+                ids = [bpe.encode(text.as_py() or "") for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 
@@ -177,7 +178,22 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_path)
         for batch in batches:
-            texts = [bpe.decode(ids.as_py()) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+            for part in slices(batch, 1):
+                texts = [bpe.decode(ids.as_py()) for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, decoded string")
+
+
+def transcribe_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every document, encoded and decoded in one pass with one vocabulary."""
+
+    def transcribe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = encoder(tokenizer_path)
+        for batch in batches:
+            for part in slices(batch, 1):
+                ids = [bpe.encode(text.as_py() or "") for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
+                                                 ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(transcribe, "doc_id bigint, ids binary, decoded string")

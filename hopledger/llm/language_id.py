@@ -7,8 +7,8 @@ one with the largest expected share of its words, and that share is its score.
 
 Training sees whole labelled documents, a sample bounded by ``TRAINING_DOCUMENTS``; their sentences are
 shuffled into one long chain, which imitates code-switched text. Prediction reads whole texts and nothing
-but text. A text that is null, or has no letters, is ``und`` with score 0. Equal rows get equal results,
-and with no labelled documents every text is ``und``.
+but text; a very long one is worked on alone. A text that is null, or has no letters, is ``und`` with score 0.
+Equal rows get equal results, and with no labelled documents every text is ``und``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.memory import kept
+from hopledger.llm.memory import kept, slices
 from hopledger.llm.words import WordTable, letters
 
 TRAINING_DOCUMENTS = 400
@@ -188,12 +188,6 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     return names, np.clip(shares.max(1), 0, 1)
 
 
-def slices(batch: pa.RecordBatch, rows: int = 250) -> Iterator[pa.RecordBatch]:
-    """Parts small enough that the arrays for their words stay small too."""
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def sample_labelled(docs: DataFrame, usable: Column | bool = True, rows: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
     """About ``rows`` labelled documents, chosen by a hash of the id, as (text, language).
 
@@ -216,7 +210,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 1):
                 names, scores = predict(model, part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                                  ["doc_id", "lang_pred", "score"])
@@ -230,7 +224,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, text):
                 names, scores = predict(model, part.column(text).to_pylist())
                 yield part.filter(pa.array([name != UNKNOWN and score >= least for name, score in zip(names, scores)], pa.bool_()))
 

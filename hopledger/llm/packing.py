@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hopledger.llm.bpe import encoder
+from hopledger.llm.memory import slices
 
 GROUP = 50_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -31,7 +32,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end, width = encoder(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = bpe.encode(text.as_py() or "") + end

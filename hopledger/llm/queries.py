@@ -25,8 +25,7 @@ def held_out(parts: int, part: int) -> Column:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), word_vocabulary())
-    decoded = bpe.decode_documents(encoded, word_vocabulary())
+    decoded = bpe.transcribe_documents(read_table(spark, data_dir, "documents"), word_vocabulary())
     return decoded.select("doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

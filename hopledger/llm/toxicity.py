@@ -27,8 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.language_id import slices
-from hopledger.llm.memory import kept
+from hopledger.llm.memory import kept, slices
 from hopledger.llm.near_duplicates import least_matches, plausible_groups, shingle_set, signature
 from hopledger.llm.words import WordTable, letters
 
@@ -262,7 +261,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 1):
                 found = scores(model, part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], ["doc_id", "score"])
 
@@ -275,7 +274,7 @@ def keep_civil(docs: DataFrame, model: ToxicityModel, limit: float = 0.7) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, text):
                 yield part.filter(pa.array(scores(model, part.column(text).to_pylist()) < limit))
 
     return docs.mapInArrow(run, docs.schema)
