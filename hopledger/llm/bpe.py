@@ -19,6 +19,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import pyarrow as pa
 import regex
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from hopledger.llm.memory import kept, slices
 
 LONG_WORD = 64
-REMEMBERED = 120_000
+REMEMBERED = 250_000
 NOT_MERGED = 1 << 60
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -100,7 +101,8 @@ class WordBpe:
         return b"".join(map(self.words.__getitem__, WORDS.findall(folded)))
 
     def _encode_word(self, word: str) -> bytes:
-        symbols = [self.alphabet[b] for b in word.encode("utf-8", "surrogatepass")]
+        # letters and signs stand for themselves
+        symbols = list(word) if word.isascii() and word.isprintable() else [self.alphabet[b] for b in word.encode("utf-8", "surrogatepass")]
         symbols[-1] += self.suffix
         parts = self.merge_short(symbols) if len(symbols) <= LONG_WORD else self.merge_long(symbols)
         return array("I", [self.vocab[part] for part in parts]).tobytes()
@@ -108,18 +110,15 @@ class WordBpe:
     def merge_short(self, parts: list[str]) -> list[str]:
         """Merge by repeated scans of the ranks of adjacent parts."""
         rank = self.ranks.get
-        ranks = [rank(pair, NOT_MERGED) for pair in zip(parts, parts[1:])]
-        while ranks:
-            lowest = min(ranks)
-            if lowest == NOT_MERGED:
-                break
+        ranks = [*map(rank, zip(parts, parts[1:]), repeat(NOT_MERGED)), NOT_MERGED]
+        while (lowest := min(ranks)) != NOT_MERGED:
             i = ranks.index(lowest)
-            parts[i] += parts.pop(i + 1)
             del ranks[i]
+            merged = parts[i] = parts[i] + parts.pop(i + 1)
             if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), NOT_MERGED)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), NOT_MERGED)
+                ranks[i - 1] = rank((parts[i - 1], merged), NOT_MERGED)
+            if i + 1 < len(parts):
+                ranks[i] = rank((merged, parts[i + 1]), NOT_MERGED)
         return parts
 
     def merge_long(self, parts: list[str]) -> list[str]:
