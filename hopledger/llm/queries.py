@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.llm import archive, bpe, embedding_duplicates, language_id, near_duplicates, nearest_neighbours, packing, toxicity
+from hopledger.llm import archive, bpe, embedding_duplicates, language_id, near_duplicates, nearest_neighbours, packing, quality, toxicity
 from hopledger.llm.storage import read_table
 
 
@@ -50,6 +50,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.train(quality.sample_labelled(docs, labels, ~held_out(5, 0)))
+    return quality.score_documents(docs, model).select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                                                       (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of at least 0.93."""
     return embedding_duplicates.near_duplicate_embeddings(read_table(spark, data_dir, "embeddings"), least=0.93)
