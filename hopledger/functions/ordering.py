@@ -87,3 +87,17 @@ def running_sum(df: DataFrame, part_cols: list[str], order_col: str, value_col:
             F.lit(0))).drop("_bt")
     return within.join(before, [*part_cols, "_bucket"], "left").withColumn(
         out_col, F.col("_in") + F.col("_before")).drop("_bucket", "_in", "_before")
+
+
+def running_total(df: DataFrame, part_cols: list[str], buckets: list[str], order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Running sum of ``value_col`` per ``part_cols``, up to and including each row, in (``buckets``, ``order_cols``) order.
+
+    ``buckets`` cut a key's rows into consecutive stretches and hold no nulls. As in ``running_sum``, each
+    stretch is summed by itself and one row per stretch carries the totals over.
+    """
+    upto = Window.partitionBy(*part_cols, *buckets).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*part_cols).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*part_cols, *buckets).agg(F.sum(value_col).alias("_sum"))
+    before = totals.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    return (df.withColumn("_within", F.coalesce(F.sum(value_col).over(upto), F.lit(0))).join(before, [*part_cols, *buckets])
+            .withColumn(out_col, F.col("_within") + F.col("_before")).drop("_within", "_before"))

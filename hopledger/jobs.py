@@ -18,10 +18,12 @@ from hopledger.operators import (
     conform,
     forecast,
     maintenance,
+    matching,
     pricing,
     quality,
     reports,
     routing,
+    shipments,
     sketches,
     status,
     stock,
@@ -306,6 +308,23 @@ def plan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return written["planned"].select(items.columns)
 
 
+def post_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment lines posted against the prepaid delivery plan; writes the stock and the plan that result."""
+    stored_stock, dpi = load(spark, data_dir, "warehouse_stock"), load(spark, data_dir, "delivery_plan_item")
+    decided = _write_decisions(spark, "shipments", shipments.post_shipments(
+        load(spark, data_dir, "transfer_document_item"), dpi, load(spark, data_dir, "incoming_payment")))
+    publish(spark, "shipped", {"warehouse_stock": stock.issue_stock(stored_stock, decided.where("accepted").drop("accepted", "reason", "shipped_after")),
+                               "delivery_plan_item": shipments.completed_plan(dpi, decided)})
+    return decided
+
+
+def match_prepayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned deliveries that each venue payment pays for."""
+    links = matching.match_prepayments(load(spark, data_dir, "incoming_payment"), load(spark, data_dir, "delivery_plan_item"),
+                                       load(spark, data_dir, "delivery_contract"))
+    return publish(spark, "payment-links", {"links": links})["links"]
+
+
 # Integrity audits ------------------------------------------------------------------
 
 def _all_tables(spark: SparkSession, data_dir: str, names=TABLES) -> dict[str, DataFrame]:

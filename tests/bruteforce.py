@@ -130,3 +130,64 @@ def post_receipts(lines: list[dict], contracts: list[dict], warehouses: list[dic
         else:
             out[inv] = (cid, items[0]["seq"], False, reason, None, None)
     return out
+
+
+def null_first(*values) -> tuple:
+    return tuple((value is not None, value if value is not None else 0) for value in values)
+
+
+def post_shipments(lines: list[dict], plan: list[dict], payments: list[dict]) -> list[tuple]:
+    items = {p["id"]: p for p in plan}
+    shipped: dict = {}
+    documents: set = set()
+    out = []
+    order = lambda r: null_first(r["transfer_date"], r["document_id"], *r.values())
+    for ln in sorted(distinct(lines), key=order):
+        item, pid = items.get(ln["plan_item_id"]), ln["plan_item_id"]
+        so_far = shipped.get(pid, Decimal(0))
+        if item is None:
+            reason = "unknown_plan_item"
+        elif (ln["contract_id"], ln["beer_id"]) != (item["contract_id"], item["beer_id"]):
+            reason = "wrong_item"
+        elif not any(p["contract_id"] == ln["contract_id"] and p["payment_date"] <= ln["transfer_date"] and pid in (p["plan_item_ids"] or [])
+                     for p in payments.get(ln["contract_id"], [])):
+            reason = "not_prepaid"
+        elif ln["quantity"] <= 0 or ln["actual_price"] is None or ln["actual_price"] < 0:
+            reason = "invalid_line"
+        elif (pid, ln["document_id"]) in documents:
+            reason = "duplicate_line"
+        elif so_far + ln["quantity"] > item["quantity"]:
+            reason = "over_plan"
+        else:
+            reason = None
+            documents.add((pid, ln["document_id"]))
+            so_far = shipped[pid] = so_far + ln["quantity"]
+        out.append((*ln.values(), reason is None, reason, None if item is None else so_far))
+    return out
+
+
+def match_prepayments(payments: list[dict], plan: list[dict], contracts: list[dict]) -> list[tuple]:
+    prices: dict = {}
+    for c in contracts:
+        for it in c["items"] or []:
+            prices.setdefault((c["id"], it["beer_id"]), it["price_rub"])
+    due: dict = {}
+    for p in sorted(plan, key=lambda p: (p["planned_date"] is None, str(p["planned_date"]), p["id"])):
+        price = prices.get((p["contract_id"], p["beer_id"]))
+        value = (p["quantity"] * price).quantize(Decimal("0.01"), ROUND_HALF_UP) if price is not None else Decimal(0)
+        if value > 0:
+            due.setdefault(p["contract_id"], []).append([p["id"], value])
+    out = []
+    for pay in sorted(payments, key=lambda p: (p["payment_date"], p["id"])):
+        money, open_items = pay["amount"], due.get(pay["contract_id"], [])
+        while money > 0:
+            part = min(money, open_items[0][1]) if open_items else money
+            money -= part
+            if open_items:
+                open_items[0][1] -= part
+                out.append((pay["id"], open_items[0][0], pay["contract_id"], part, open_items[0][1] == 0))
+                if open_items[0][1] == 0:
+                    open_items.pop(0)
+            else:
+                out.append((pay["id"], None, pay["contract_id"], part, None))
+    return out
