@@ -16,10 +16,13 @@ from hopledger.functions.ordering import dense_sequence
 from hopledger.operators import (
     admission,
     conform,
+    dispatch,
     forecast,
+    imports,
     maintenance,
     matching,
     pricing,
+    purchasing,
     quality,
     reports,
     routing,
@@ -325,6 +328,31 @@ def match_prepayments(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, "payment-links", {"links": links})["links"]
 
 
+def plan_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses that ship each open delivery, earliest deliveries first."""
+    return dispatch.plan_dispatch(*(load(spark, data_dir, name) for name in (
+        "delivery_plan_item", "transfer_document_item", "delivery_contract", "venue", "warehouse", "warehouse_stock")))
+
+
+def import_purchase_contracts(texts: DataFrame) -> DataFrame:
+    """Purchase contracts from JSON texts; writes the accepted ones as a table and the rejected texts as they came."""
+    spark = texts.sparkSession
+    decided = publish(spark, "contract-texts", {"decisions": imports.import_rows(texts, "purchase_contract", AS_OF)})["decisions"]
+    publish(spark, "imported-contracts", {"purchase_contract": decided.where("accepted").drop("accepted", "reason", "text"),
+                                          "rejected": decided.where("not accepted").select("id", "text", "reason")})
+    return decided.drop("text")
+
+
+def draft_purchase_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods to buy for open deliveries, written as one draft purchase contract per brewery."""
+    pc = load(spark, data_dir, "purchase_contract")
+    goods = purchasing.goods_to_buy(*(load(spark, data_dir, name) for name in ("beer", "delivery_plan_item", "transfer_document_item", "warehouse_stock")),
+                                    pc, load(spark, data_dir, "invoice_item"))
+    goods = publish(spark, "goods-to-buy", {"goods": goods})["goods"]
+    publish(spark, "draft-contracts", purchasing.draft_contracts(goods, pc, load(spark, data_dir, "outgoing_payment"), AS_OF))
+    return goods
+
+
 # Integrity audits ------------------------------------------------------------------
 
 def _all_tables(spark: SparkSession, data_dir: str, names=TABLES) -> dict[str, DataFrame]:
@@ -566,9 +594,9 @@ def sales_gaps_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily units per product for June 2026, learned from earlier shipments."""
-    return forecast.demand_forecast(load(spark, data_dir, "transfer_document_item"),
-                                    load(spark, data_dir, "beer"), "2026-06-01", 30)
+    """Daily units per product for June 2026, learned from earlier shipments and the delivery plan."""
+    return forecast.demand_forecast(load(spark, data_dir, "transfer_document_item"), load(spark, data_dir, "beer"),
+                                    load(spark, data_dir, "delivery_plan_item"), load(spark, data_dir, "delivery_contract"), "2026-06-01", 30)
 
 
 def allocate_receipts_to_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -607,3 +635,14 @@ def supplier_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receipt line: price paid against the agreed and the previous price."""
     return reports.supplier_price_drift(load(spark, data_dir, "invoice_item"),
                                         load(spark, data_dir, "purchase_contract"))
+
+
+def warehouse_utilisation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and month: closing and peak stock from the ledger against capacity."""
+    return stock.warehouse_utilisation_by_month(load(spark, data_dir, "warehouse"), load(spark, data_dir, "invoice_item"),
+                                                load(spark, data_dir, "transfer_document_item"))
+
+
+def exchange_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase contract and month: roubles gained or lost on payments at another rate than agreed."""
+    return reports.exchange_differences(load(spark, data_dir, "purchase_contract"), load(spark, data_dir, "outgoing_payment"))

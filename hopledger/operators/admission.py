@@ -14,38 +14,15 @@ from pyspark.sql.types import DecimalType
 
 from hopledger.functions.money import cents, qty
 from hopledger.functions.ordering import running_sum
+from hopledger.operators.capacity import accept_within_cap
 from hopledger.operators.facts import first_purchase_items, instalments, receipt_lines, supplier_payments
 from hopledger.operators.maintenance import update_by_key
 
 PAIR = ["contract_id", "beer_id"]
 
-# Decision of one receipt line inside the per-(contract, product) fold.
+# Decision of one receipt line inside a fold.
 _FOLD_OUT = "array<struct<seq:bigint,accepted:boolean,reason:string,accepted_total:decimal(38,3)>>"
 
-_FOLD_SQL = f"""
-aggregate(
-  array_sort(lines),
-  named_struct('tot', CAST(0 AS DECIMAL(38,3)), 'inv', CAST(array() AS ARRAY<BIGINT>),
-               'out', CAST(array() AS {_FOLD_OUT})),
-  (acc, x) -> CASE
-    WHEN CAST(acc.tot + x.quantity AS DECIMAL(38,3)) > ordered THEN named_struct(
-      'tot', acc.tot, 'inv', acc.inv,
-      'out', concat(acc.out, array(named_struct('seq', x.seq, 'accepted', false,
-              'reason', CAST('over_quantity' AS STRING), 'accepted_total', acc.tot))))
-    WHEN array_contains(acc.inv, x.invoice_id) THEN named_struct(
-      'tot', acc.tot, 'inv', acc.inv,
-      'out', concat(acc.out, array(named_struct('seq', x.seq, 'accepted', false,
-              'reason', CAST('duplicate_line' AS STRING), 'accepted_total', acc.tot))))
-    ELSE named_struct(
-      'tot', CAST(acc.tot + x.quantity AS DECIMAL(38,3)), 'inv', concat(acc.inv, array(x.invoice_id)),
-      'out', concat(acc.out, array(named_struct('seq', x.seq, 'accepted', true,
-              'reason', CAST(NULL AS STRING),
-              'accepted_total', CAST(acc.tot + x.quantity AS DECIMAL(38,3))))))
-  END,
-  acc -> acc.out)
-"""
-
-
 # Joint fold for the rare lines whose (receipt, product) appears under more
 # than one contract: all such lines of one product are folded together, with
 # a running total per contract and one set of accepted receipts.
@@ -91,11 +68,8 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
     those contracts together; such lines are folded jointly per product, with
     a total per contract.
 
-    Scale: the fold runs per (contract, product). Groups whose positive
-    quantities all fit under the cap and carry no repeated receipt cannot
-    reject anything, so they are decided with a bucketed running sum; only the
-    groups that overflow are folded, inside the JVM with a higher-order
-    ``aggregate`` over that group's lines.
+    Scale: only groups that overflow, or repeat a receipt, are read in order,
+    and large ones are first shortened by rounds of running sums.
     """
     lines = receipt_lines(ii).select("seq", "invoice_id", "contract_id", "beer_id", "quantity")
     ordered = first_purchase_items(pc).select(*PAIR, "ordered")
@@ -107,21 +81,13 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
         F.lit(0).cast("decimal(38,3)").alias("accepted_total"),
     )
     # A (receipt, product) seen under several contracts ties those contracts'
-    # groups together; tied groups are folded jointly per product. The check
-    # is one window over (receipt, product) and rides on the group statistics.
+    # groups together; tied groups are folded jointly per product.
     w_key = Window.partitionBy("invoice_id", "beer_id")
     known = known.withColumn(
         "_shared", F.min("contract_id").over(w_key) != F.max("contract_id").over(w_key))
-    groups = known.groupBy(*PAIR).agg(
-        F.first("ordered").alias("ordered"),
-        F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).alias("pos"),
-        F.count("*").alias("n"),
-        F.countDistinct("invoice_id").alias("n_inv"),
-        F.max(F.col("_shared").cast("int")).alias("tied"),
-    ).withColumn("easy", (F.col("pos") <= F.col("ordered")) & (F.col("n") == F.col("n_inv")))
-    tagged = known.drop("_shared").join(groups.select(*PAIR, "easy", "tied"), PAIR, "inner")
-    joint_lines = tagged.where(F.col("tied") == 1)
-    tagged = tagged.where(F.col("tied") == 0)
+    tied = known.where("_shared").select(*PAIR).distinct()
+    known = known.drop("_shared")
+    joint_lines, single = known.join(tied, PAIR, "left_semi"), known.join(tied, PAIR, "left_anti")
     joint = joint_lines.groupBy("beer_id").agg(F.collect_list(F.struct(
         "seq", "invoice_id", "contract_id", F.col("quantity").cast("decimal(38,3)").alias("quantity"),
         F.col("ordered").cast("decimal(38,3)").alias("ordered"))).alias("lines"))
@@ -131,25 +97,14 @@ def admit_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
     joint_rows = joint_lines.select("seq", "invoice_id", "contract_id", "beer_id", "quantity") \
         .join(joint_decided, "seq", "inner")
 
-    easy = running_sum(tagged.where(F.col("easy")), PAIR, "seq", "quantity", "run").select(
-        "seq", "invoice_id", "contract_id", "beer_id", "quantity",
-        F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
-        qty("run").alias("accepted_total"),
-    )
-
-    hard = tagged.where(~F.col("easy")).groupBy(*PAIR).agg(
-        F.first("ordered").alias("ordered"),
-        F.collect_list(F.struct("seq", "invoice_id", "quantity")).alias("lines"),
-    )
-    decided = hard.select(*PAIR, F.explode(F.expr(_FOLD_SQL)).alias("d")).select(
-        *PAIR, F.col("d.seq").alias("seq"), F.col("d.accepted").alias("accepted"),
-        F.col("d.reason").alias("reason"), F.col("d.accepted_total").alias("accepted_total"),
-    )
-    hard_rows = tagged.where(~F.col("easy")).select("seq", "invoice_id", "quantity", *PAIR) \
-        .join(decided, [*PAIR, "seq"], "inner").select(
-            "seq", "invoice_id", "contract_id", "beer_id", "quantity",
-            "accepted", "reason", "accepted_total")
-    return unknown.unionByName(easy).unionByName(hard_rows).unionByName(joint_rows)
+    decided = accept_within_cap(single.withColumn("cap", F.col("ordered")).withColumn("stretch", F.expr("seq div 4096")),
+                                PAIR, ["stretch"], ["seq"], "invoice_id")
+    decided = decided.withColumn("taken", F.when(F.col("accepted"), F.col("quantity")).otherwise(0))
+    decided = running_sum(decided, PAIR, "seq", "taken", "total")
+    reason = F.when(F.col("total") + F.col("quantity") > F.col("ordered"), "over_quantity").otherwise("duplicate_line")
+    single_rows = decided.select("seq", "invoice_id", "contract_id", "beer_id", "quantity", "accepted",
+                                 F.when(~F.col("accepted"), reason).alias("reason"), qty("total").alias("accepted_total"))
+    return unknown.unionByName(single_rows).unionByName(joint_rows)
 
 
 def accepted_receipt_lines(ii: DataFrame, pc: DataFrame) -> DataFrame:
@@ -316,6 +271,7 @@ def post_receipts(ii: DataFrame, pc: DataFrame, warehouse: DataFrame):
     static = (
         F.when(F.col("on_contract").isNull(), F.lit("not_on_contract"))
         .when(F.col("price_usd") != F.col("c_price"), F.lit("price_mismatch"))
+        .when(F.col("ordered").isNull(), F.lit("not_on_contract"))
         .when(F.col("price_usd").isNull() | (F.col("quantity") <= 0) | (F.col("rep") > 1),
               F.lit("invalid_line"))
     )

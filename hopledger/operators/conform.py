@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
 from hopledger.functions.dates import date_lit
 from hopledger.sources.schemas import SCHEMAS
@@ -40,6 +40,24 @@ DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 
+def _fitted(value: Column, dtype: DecimalType) -> tuple[Column, Column]:
+    """A number as it came, and rounded to its declared type; the latter is NULL when it is too large."""
+    wide = value.try_cast(DecimalType(38, max(dtype.scale, 18)))
+    return wide, F.round(wide, dtype.scale).try_cast(dtype)
+
+
+def _element_issues(name: str, dtype: DataType) -> list[Column]:
+    """Problems of the numbers inside a list's elements, as ``list.field:problem``."""
+    found = []
+    for field in dtype.elementType if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType) else ():
+        if isinstance(field.dataType, DecimalType):
+            def some(test, field=field):
+                return F.exists(name, lambda x: F.coalesce(test(x[field.name], *_fitted(x[field.name], field.dataType)), F.lit(False)))
+            found.append(F.when(some(lambda value, wide, fitted: value.isNotNull() & fitted.isNull()), F.lit(f"{name}.{field.name}:overflow")))
+            found.append(F.when(some(lambda value, wide, fitted: fitted != wide), F.lit(f"{name}.{field.name}:rounded")))
+    return found
+
+
 def conform(df: DataFrame, table: str, as_of="2026-06-30") -> DataFrame:
     """The rows of ``df`` in ``table``'s declared schema plus ``issues``, an
     array of ``column:problem`` texts: ``default`` and ``missing`` for omitted
@@ -58,13 +76,13 @@ def conform(df: DataFrame, table: str, as_of="2026-06-30") -> DataFrame:
             continue
         c = F.col(name)
         if isinstance(dtype, DecimalType):
-            wide = c.try_cast(DecimalType(38, max(dtype.scale, 18)))
-            fitted = F.round(wide, dtype.scale).try_cast(dtype)
+            wide, fitted = _fitted(c, dtype)
             issues.append(F.when(c.isNotNull() & fitted.isNull(), F.lit(f"{name}:overflow")))
             issues.append(F.when(fitted.isNotNull() & (fitted != wide), F.lit(f"{name}:rounded")))
             cols.append(fitted.alias(name))
         else:
             cols.append(c.try_cast(dtype).alias(name))
+            issues += _element_issues(name, dtype)
             issues.append(F.when(c.isNotNull() & c.try_cast(dtype).isNull(), F.lit(f"{name}:wrong_type")))
         limit = TEXT_LENGTHS.get(table, {}).get(name)
         if limit:

@@ -1,31 +1,22 @@
-"""Daily demand forecast per product, learned from shipment history.
-
-Daily shipped units are intermittent: most products ship on some days and
-not on others, with no weekly pattern or trend in the history. Under the
-absolute-error measure used to score forecasts, the best constant forecast
-for a product is the median of its daily units, zero days included. The
-model therefore forecasts each product's median over a trailing window, and
-learns the window length by back-testing every candidate on the month before
-the forecast start.
-
-Zero days are never materialised: with ``k`` sale days in a window of ``w``
-days, the lower median is 0 when ``w - k >= ceil(w / 2)`` and otherwise the
-``(ceil(w / 2) - (w - k))``-th smallest daily total. Each product's list of
-daily totals is bounded by the window length.
+"""Daily demand forecast per product, learned from shipments and the delivery plan.
+
+Most of what ships in the coming weeks is already planned. Deliveries ship in parts around their planned day, so the
+model learns which share of a planned quantity ships how many days before or after it, and spreads the planned
+quantities of known contracts accordingly. The rest comes from contracts that have yet to start. Looking back from
+earlier days shows how much of the usual demand that is, the first day after, the second, and so on; each product adds
+that share of its own average day. Both parts are learned from the whole history before the forecast's first day.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.functions.dates import as_date
+from hopledger.functions.dates import date_lit
 from hopledger.operators.facts import shipment_lines
 
-# Trailing window lengths (days) tried by the back-test.
-WINDOWS = (28, 56, 91, 182, 364)
+# Days before and after the planned one that are learned; what ships later counts to the last.
+EARLIEST, LATEST = -7, 45
 
 
 def daily_units(tdi: DataFrame) -> DataFrame:
@@ -34,54 +25,51 @@ def daily_units(tdi: DataFrame) -> DataFrame:
         F.sum("quantity").cast("double").alias("units"))
 
 
-def _medians(daily: DataFrame, cutoff: _dt.date, windows) -> DataFrame:
-    """Per product and window: the lower median of daily units (zeros included)
-    over the ``w`` days before ``cutoff``."""
-    frames = []
-    for w in windows:
-        start = cutoff - _dt.timedelta(days=w)
-        t = daily.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(cutoff)))
-        half = (w + 1) // 2
-        agg = t.groupBy("beer_id").agg(F.array_sort(F.collect_list("units")).alias("u"))
-        k = F.size("u")
-        idx = F.lit(half) - (F.lit(w) - k)
-        med = F.when(idx <= 0, F.lit(0.0)).otherwise(F.element_at("u", idx.cast("int")))
-        frames.append(agg.select("beer_id", F.lit(w).alias("window"), med.alias("level")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _backtest(daily: DataFrame, beer: DataFrame, cutoff: _dt.date, horizon: int, windows) -> DataFrame:
-    """Weighted absolute percentage error of each window over the ``horizon``
-    days before ``cutoff``, training on the days before that."""
-    val_start = cutoff - _dt.timedelta(days=horizon)
-    levels = _medians(daily, val_start, windows)
-    actual = daily.where((F.col("day") >= F.lit(val_start)) & (F.col("day") < F.lit(cutoff))) \
-        .groupBy("beer_id").agg(F.collect_list("units").alias("a"))
-    grid = beer.select(F.col("id").alias("beer_id")).join(levels, "beer_id", "left") \
-        .join(actual, "beer_id", "left").fillna({"level": 0.0})
-    a = F.coalesce(F.col("a"), F.array().cast("array<double>"))
-    err_sale_days = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.abs(F.col("level") - x))
-    err_zero_days = F.col("level") * (F.lit(horizon) - F.size(a))
-    total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
-    return grid.where(F.col("window").isNotNull()).groupBy("window").agg(
-        (F.sum(err_sale_days + err_zero_days) / F.sum(total)).alias("wape"))
-
-
-def demand_forecast(tdi: DataFrame, beer: DataFrame, start="2026-06-01", horizon: int = 30,
-                    windows=WINDOWS) -> DataFrame:
-    """Forecast units per product and day for ``horizon`` days from ``start``,
-    trained only on shipments dated before ``start``."""
-    cutoff = as_date(start)
-    daily = daily_units(tdi).where(F.col("day") < F.lit(cutoff))
-    scores = _backtest(daily, beer, cutoff, horizon, windows)
-    best = scores.agg(F.min_by("window", F.struct("wape", "window")).alias("window"))
-    levels = _medians(daily, cutoff, windows).join(F.broadcast(best), "window", "inner")
-    end = cutoff + _dt.timedelta(days=horizon - 1)
-    return beer.select(F.col("id").alias("beer_id")).join(levels, "beer_id", "left").select(
-        "beer_id",
-        F.explode(F.sequence(F.lit(cutoff), F.lit(end))).alias("day"),
-        F.greatest(F.coalesce(F.col("level"), F.lit(0.0)), F.lit(0.0)).alias("forecast_units"),
-    )
+def shares_by_delay(lines: DataFrame, plan: DataFrame, start) -> DataFrame:
+    """The share of planned quantities that ships each number of days after the planned day.
+
+    Only deliveries planned so long before ``start`` that all of their parts can be known are counted.
+    """
+    ended = plan.where(F.col("planned_date") < F.date_sub(start, LATEST)).select(F.col("id").alias("plan_item_id"), "beer_id", "planned_date", "quantity")
+    total = ended.agg(F.sum("quantity").cast("double").alias("planned"))
+    delay = F.greatest(F.lit(EARLIEST), F.least(F.lit(LATEST), F.date_diff("transfer_date", "planned_date")))
+    shipped = lines.select("plan_item_id", "beer_id", "transfer_date", F.col("quantity").alias("shipped")).join(ended, ["plan_item_id", "beer_id"])
+    shipped = shipped.groupBy(delay.alias("delay")).agg(F.sum("shipped").cast("double").alias("shipped"))
+    # one row of totals
+    return shipped.crossJoin(F.broadcast(total)).select("delay", (F.col("shipped") / F.col("planned")).alias("share"))
+
+
+def shares_of_new_contracts(lines: DataFrame, contracts: DataFrame, start, horizon: int) -> DataFrame:
+    """For each day after a look back, the share of all shipped units that contracts starting since then account for.
+
+    The whole history is cut into stretches of ``horizon`` days that end at ``start``.
+    """
+    ago = F.date_diff(start, "transfer_date") - 1
+    ahead = F.lit(horizon - 1) - ago % horizon
+    since = F.date_sub("transfer_date", ahead)
+    new = F.when(F.col("start_date") >= since, F.col("quantity")).otherwise(0)
+    return lines.join(contracts, "contract_id", "left").groupBy(ahead.cast("int").alias("ahead")).agg(
+        (F.sum(new) / F.sum("quantity")).cast("double").alias("share"))
+
+
+def demand_forecast(tdi: DataFrame, beer: DataFrame, dpi: DataFrame, dc: DataFrame, start="2026-06-01", horizon: int = 30) -> DataFrame:
+    """Forecast units per product and day for ``horizon`` days from ``start``.
+
+    Only shipments dated before ``start``, and contracts that start before it with their plans, are used.
+    """
+    start = date_lit(start)
+    lines = shipment_lines(tdi).where(F.col("transfer_date") < start)
+    contracts = dc.where(F.col("start_date") < start).select(F.col("id").alias("contract_id"), "start_date")
+    plan = dpi.join(contracts.select("contract_id"), "contract_id", "left_semi")
+    # at most one row per delay, and per day ahead
+    delays, new = F.broadcast(shares_by_delay(lines, plan, start)), F.broadcast(shares_of_new_contracts(lines, contracts, start, horizon))
+    near = plan.where(F.col("planned_date").between(F.date_sub(start, LATEST), F.date_add(start, horizon - EARLIEST)))
+    planned = near.groupBy("beer_id", "planned_date").agg(F.sum("quantity").cast("double").alias("quantity")).crossJoin(delays).groupBy(
+        "beer_id", F.expr("date_add(planned_date, delay)").alias("day")).agg(F.sum(F.col("quantity") * F.col("share")).alias("planned"))
+    first = lines.agg(F.min("transfer_date").alias("first"))
+    usual = lines.groupBy("beer_id").agg(F.sum("quantity").cast("double").alias("units")).crossJoin(F.broadcast(first)).select(
+        "beer_id", (F.col("units") / F.date_diff(start, "first")).alias("usual"))
+    days = beer.select(F.col("id").alias("beer_id"), F.posexplode(F.sequence(start, F.date_add(start, horizon - 1))).alias("ahead", "day"))
+    found = days.join(new, "ahead", "left").join(usual, "beer_id", "left").join(planned, ["beer_id", "day"], "left")
+    units = F.coalesce(F.col("planned"), F.lit(0.0)) + F.coalesce(F.col("usual") * F.col("share"), F.lit(0.0))
+    return found.select("beer_id", "day", F.greatest(units, F.lit(0.0)).alias("forecast_units"))

@@ -201,7 +201,7 @@ def payables_calendar(brewery: DataFrame, pc: DataFrame, op: DataFrame,
         cents("d0").alias("due_d0"),
         cents("d1").alias("due_d1"),
         cents("d2").alias("due_d2"),
-    ).orderBy("supplier_name")
+    ).orderBy(F.collate("supplier_name", "UNICODE"))
 
 
 def product_supply_profile(beer: DataFrame, stock: DataFrame, dc: DataFrame,
@@ -235,7 +235,7 @@ def product_supply_profile(beer: DataFrame, stock: DataFrame, dc: DataFrame,
             "first_date",
             F.col("last.price_usd").alias("last_price_usd"),
         )
-        .orderBy("name", "beer_id")
+        .orderBy(F.collate("name", "UNICODE"), "beer_id")
     )
 
 
@@ -535,3 +535,14 @@ def supplier_price_drift(ii: DataFrame, pc: DataFrame) -> DataFrame:
         (F.col("price_usd") - F.col("contract_price_usd")).cast("decimal(13,2)").alias("diff_vs_contract"),
         (F.col("price_usd") - prev).cast("decimal(13,2)").alias("diff_vs_previous"),
     )
+
+
+def exchange_differences(pc: DataFrame, op: DataFrame) -> DataFrame:
+    """Per purchase contract and month: roubles paid, roubles at the contract's rate, and what the difference cost."""
+    due = instalments(pc).select(F.col("instalment_id").alias("payment_plan_item_id"), "contract_id", F.col("exchange_rate").alias("agreed"))
+    paid = supplier_payments(op).join(due, "payment_plan_item_id")
+    totals = paid.groupBy("contract_id", F.trunc("payment_date", "month").cast("date").alias("month")).agg(
+        F.sum("amount_usd").alias("usd"), F.sum(F.col("amount_usd") * F.col("exchange_rate")).alias("rub"),
+        F.sum(F.col("amount_usd") * F.col("agreed")).alias("at_agreed"))
+    return totals.select("contract_id", "month", F.col("usd").cast("decimal(38,2)").alias("paid_usd"), cents("rub").alias("paid_rub"),
+                         cents("at_agreed").alias("contract_rub"), cents(F.col("rub") - F.col("at_agreed")).alias("loss_rub"))

@@ -6,6 +6,7 @@ independent answer the Spark jobs are compared with on small tables.
 
 from __future__ import annotations
 
+import functools
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -16,6 +17,11 @@ def read(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
 
 
+@functools.cache
+def read_once(data_dir: str, name: str) -> list[dict]:
+    return read(data_dir, name)
+
+
 def distinct(rows: list[dict]) -> list[dict]:
     seen, out = set(), []
     for r in rows:
@@ -112,6 +118,9 @@ def post_receipts(lines: list[dict], contracts: list[dict], warehouses: list[dic
                     if total > f[0]:
                         reason = "over_quantity"
                         break
+                if f[0] is None:
+                    reason = "not_on_contract"
+                    break
                 if it["price_usd"] is None or it["quantity"] <= 0 or it["beer_id"] in seen:
                     reason = "invalid_line"
                     break

@@ -176,20 +176,23 @@ def test_sketches_within_tolerance(spark, sf_mid):
     assert all(r.p50 <= r.p90 for r in q)
 
 
-def test_forecast_beats_naive(spark, sf_mid):
-    tdi, beer = load(spark, sf_mid, "transfer_document_item"), load(spark, sf_mid, "beer")
-    fc = forecast.demand_forecast(tdi, beer, "2026-06-01", 30)
-    assert fc.count() == 30 * beer.count()
+@pytest.mark.parametrize("folder", ["sf_small", "sf_mid"])
+def test_forecast_beats_repeating_the_last_month(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    tdi, beer, dpi, dc = (load(spark, data, n) for n in ("transfer_document_item", "beer", "delivery_plan_item", "delivery_contract"))
+    fc = forecast.demand_forecast(tdi, beer, dpi, dc, "2026-06-01", 30).cache()
+    assert fc.count() == 30 * beer.count() and fc.where(~(F.col("forecast_units") >= 0)).isEmpty()
     daily = forecast.daily_units(tdi)
-    act = daily.where((F.col("day") >= "2026-06-01") & (F.col("day") <= "2026-06-30"))
-    may = daily.where((F.col("day") >= "2026-05-01") & (F.col("day") <= "2026-05-31")) \
-        .groupBy("beer_id").agg((F.sum("units") / 31).alias("naive"))
-    j = fc.join(may, "beer_id", "left").fillna({"naive": 0.0}) \
-        .join(act, ["beer_id", "day"], "left").fillna({"units": 0.0})
-    r = j.agg((F.sum(F.abs(F.col("forecast_units") - F.col("units"))) / F.sum("units")).alias("m"),
-              (F.sum(F.abs(F.col("naive") - F.col("units"))) / F.sum("units")).alias("n")).collect()[0]
-    assert r.m < r.n
-    assert fc.where(F.col("forecast_units") < 0).count() == 0
+    may = daily.where(F.col("day").between("2026-05-01", "2026-05-31")).groupBy("beer_id").agg((F.sum("units") / 31).alias("naive"))
+    j = fc.join(may, "beer_id", "left").join(daily, ["beer_id", "day"], "left").fillna(0.0, ["naive", "units"])
+    squares = j.agg(*(F.sum((F.col(c) - F.col("units")) ** 2) for c in ("forecast_units", "naive"))).first()
+    totals = j.groupBy("beer_id").agg(*(F.sum(c).alias(c) for c in ("forecast_units", "naive", "units")))
+    t = totals.agg(*(F.sum(F.abs(F.col(c) - F.col("units"))) for c in ("forecast_units", "naive")), F.sum("units")).first()
+    assert squares[0] < squares[1]
+    assert t[0] < t[2] and t[0] <= 0.6 * t[1]
+    # later shipments and contracts change nothing
+    known = forecast.demand_forecast(tdi.where("transfer_date < '2026-06-01'"), beer, dpi, dc.where("start_date < '2026-06-01'"), "2026-06-01", 30)
+    assert fc.join(known.withColumnRenamed("forecast_units", "again"), ["beer_id", "day"]).where(F.abs(F.col("again") - F.col("forecast_units")) > 1e-6).isEmpty()
 
 
 def test_full_load_counts_equal_audit(spark, odd_dir):
