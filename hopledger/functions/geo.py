@@ -14,4 +14,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlat = p2 - p1
     dlon = F.radians(lon2.cast("double")) - F.radians(lon1.cast("double"))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # rounding can push the root a little over 1; least() would turn an unknown place into the far side of the globe
+    root = F.sqrt(a)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.when(root > 1, F.lit(1.0)).otherwise(root))

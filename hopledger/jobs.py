@@ -144,10 +144,8 @@ def supplier_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_decisions(spark: SparkSession, purpose: str, decisions: DataFrame) -> DataFrame:
-    """Write decisions, and what they accept and reject as tables of their own."""
-    decided = publish(spark, purpose, {"decisions": decisions})["decisions"]
-    publish(spark, purpose, {"accepted": decided.where("accepted"), "rejected": decided.where("not accepted")})
-    return decided
+    """Write decisions once, what they accept and what they reject in folders of their own."""
+    return publish(spark, purpose, {"decisions": decisions}, by="accepted")["decisions"]
 
 
 def _write_flags(spark: SparkSession, name: str, table: DataFrame, status_rows: DataFrame, key: str, flags: list[str]) -> DataFrame:
@@ -485,7 +483,7 @@ def purge_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     with the kept rows written as a new snapshot."""
     names = list(maintenance.PURGE_KEYS)
     summary, kept = maintenance.purge_above_threshold(_all_tables(spark, data_dir, names), 1000)
-    snapshot.write_snapshot(spark, kept, new_work_dir(spark, "purged"), counts=False)
+    snapshot.write_snapshot(spark, kept, new_work_dir(spark, "purged"))
     return summary
 
 
@@ -496,7 +494,7 @@ def cascade_delete_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions, after = maintenance.cascade_delete_contracts(
         dc, load(spark, data_dir, "delivery_plan_item"), load(spark, data_dir, "incoming_payment"),
         load(spark, data_dir, "transfer_document_item"), maintenance.contracts_ending_before_start(dc))
-    snapshot.write_snapshot(spark, after, new_work_dir(spark, "cascade-delete"), counts=False)
+    snapshot.write_snapshot(spark, after, new_work_dir(spark, "cascade-delete"))
     return decisions
 
 
@@ -527,7 +525,7 @@ def purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
                                 load(spark, data_dir, "outgoing_payment"),
                                 load(spark, data_dir, "invoice_item"),
                                 load(spark, data_dir, "warehouse_stock"))
-    snapshot.write_snapshot(spark, out, new_work_dir(spark, "purchase-cycle"), counts=False)
+    snapshot.write_snapshot(spark, out, new_work_dir(spark, "purchase-cycle"))
     return out["contracts"]
 
 
@@ -539,7 +537,7 @@ def sales_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
                              load(spark, data_dir, "incoming_payment"),
                              load(spark, data_dir, "transfer_document_item"),
                              load(spark, data_dir, "warehouse_stock"))
-    snapshot.write_snapshot(spark, out, new_work_dir(spark, "sales-cycle"), counts=False)
+    snapshot.write_snapshot(spark, out, new_work_dir(spark, "sales-cycle"))
     return out["contracts"]
 
 
@@ -646,3 +644,8 @@ def warehouse_utilisation_by_month(spark: SparkSession, data_dir: str) -> DataFr
 def exchange_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase contract and month: roubles gained or lost on payments at another rate than agreed."""
     return reports.exchange_differences(load(spark, data_dir, "purchase_contract"), load(spark, data_dir, "outgoing_payment"))
+
+
+def trace_shipped_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped goods traced back to the receipts they came from, with their cost."""
+    return stock.trace_shipped_goods(load(spark, data_dir, "invoice_item"), load(spark, data_dir, "transfer_document_item"))

@@ -132,8 +132,8 @@ def plan_dispatch(dpi: DataFrame, tdi: DataFrame, dc: DataFrame, venue: DataFram
     busy = sizes.where(F.col("n") > read_at_once).select("beer_id")
     short, short_rooms = (side.join(busy, "beer_id", "left_anti") for side in (waiting, rooms))
     waiting, rooms = (side.join(busy, "beer_id", "left_semi") for side in (waiting, rooms))
-    # a product's warehouses come before its deliveries
-    ordered = short_rooms.withColumn("day", date_lit("0001-01-01")).unionByName(short, allowMissingColumns=True)
+    # a product's warehouses have no day and so come before its deliveries
+    ordered = short_rooms.unionByName(short, allowMissingColumns=True)
     ordered = ordered.repartition("beer_id").sortWithinPartitions("beer_id", *STRETCH, "plan_item_id", "warehouse_id")
     taken = [ordered.mapInArrow(_serve, TAKEN)]
     while not waiting.isEmpty():

@@ -8,12 +8,16 @@ folder that the same job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.session import new_work_dir
 
 MANIFEST = "_manifest"
+# Tables of a snapshot that are written at the same time.
+WRITTEN_TOGETHER = 4
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -27,19 +31,26 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                   counts: bool = True) -> dict[str, int]:
+def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, by: str | None = None) -> dict[str, int]:
     """Write every table under ``root`` (which must not exist yet), then the
-    manifest. Returns the row count written per table."""
+    manifest. Returns the row count written per table.
+
+    Several tables are written at a time, each in a folder per value of the column ``by`` if one is given. Rows are
+    counted as they are written.
+    """
     if _exists(spark, root):
         raise FileExistsError(f"snapshot folder {root} already exists")
-    written = {}
-    for name, df in tables.items():
-        path = table_dir(root, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path).count() if counts else -1
-    manifest = spark.createDataFrame(
-        [(name, n) for name, n in written.items()], "table_name string, rows bigint")
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        (writer.partitionBy(by) if by else writer).parquet(table_dir(root, name))
+        return name, seen.get["rows"]
+
+    with ThreadPoolExecutor(WRITTEN_TOGETHER) as pool:
+        written = dict(pool.map(write, tables.items()))
+    manifest = spark.createDataFrame(list(written.items()), "table_name string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{MANIFEST}")
     return written
 
@@ -51,11 +62,11 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_dir(root, name))
 
 
-def publish(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, purpose: str, tables: dict[str, DataFrame], by: str | None = None) -> dict[str, DataFrame]:
     """Write tables as a new snapshot in the shared work folder and return them as read back."""
     root = new_work_dir(spark, purpose)
-    write_snapshot(spark, tables, root)
-    return {name: spark.read.schema(df.schema).parquet(table_dir(root, name)) for name, df in tables.items()}
+    write_snapshot(spark, tables, root, by)
+    return {name: spark.read.schema(df.schema).parquet(table_dir(root, name)).select(df.columns) for name, df in tables.items()}
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:

@@ -105,6 +105,37 @@ def test_monthly_stock_equals_a_replay_day_by_day(spark, request, folder):
     assert_same_rows(spark_rows(jobs.warehouse_utilisation_by_month(spark, data)), monthly_stock(data))
 
 
+def traced_one_by_one(data: str) -> list[tuple]:
+    moves = [(r["invoice_date"], 0, r["seq"], r["warehouse_id"], r["beer_id"], r) for r in brute.distinct(brute.read(data, "invoice_item")) if r["quantity"] > 0]
+    shipments: dict = {}
+    for r in brute.distinct(brute.read(data, "transfer_document_item")):
+        if r["quantity"] > 0:
+            key = r["transfer_date"], 1, r["document_id"], r["warehouse_id"], r["beer_id"]
+            shipments[key] = shipments.get(key, 0) + r["quantity"]
+    held, out = {}, []
+    for day, kind, number, warehouse, beer, what in sorted(moves + [(*key, q) for key, q in shipments.items()], key=lambda move: move[:5]):
+        lines = held.setdefault((warehouse, beer), [])
+        if not kind:
+            lines.append([what, what["quantity"]])
+            continue
+        while what and lines:
+            receipt, there = lines[0]
+            got = min(what, there)
+            what, lines[0][1] = what - got, there - got
+            out.append((number, warehouse, beer, day, receipt["seq"], receipt["invoice_id"], got, (got * receipt["price_rub"]).quantize(CENT, ROUND_HALF_UP)))
+            if not lines[0][1]:
+                lines.pop(0)
+        if what:
+            out.append((number, warehouse, beer, day, None, None, what, None))
+    return [tuple(map(norm, row)) for row in out]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_traced_goods_equal_a_replay(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(jobs.trace_shipped_goods(spark, data)), traced_one_by_one(data))
+
+
 def test_exchange_differences_equal_a_sum_by_hand(spark, odd_dir):
     due = {p["id"]: c for c in brute.read(odd_dir, "purchase_contract") for p in c["payment_plan"] or []}
     sums: dict = {}
