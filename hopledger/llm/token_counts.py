@@ -4,6 +4,8 @@ A document's pre-tokens are the leaves of a segment tree that sums their charact
 splits again only the leaves that it touches, with the few characters before them that the split pattern may
 look ahead from, and goes on until a new boundary meets an old one; then it updates the sums above. The
 result equals a full count, because where a pre-token ends depends only on the text from its start on.
+Every pre-token has a leaf of its own. New ones go into free leaves beside the edit; when those run out, all leaves
+are laid out afresh with free ones there, which moves sums but counts nothing again.
 
 Edits have ``doc_id``, ``seq``, ``at`` (characters before it), ``removed`` (characters) and ``inserted`` (text), and apply in
 order of ``seq``. Places beyond the text mean its end, negative ones its start; nulls count as 0 or empty, and equal
@@ -28,6 +30,8 @@ from hopledger.llm.memory import kept
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: How far beyond its start the pattern may look to choose a pre-token's kind.
 LOOK_AHEAD = 3
+#: Free leaves beside the last edit after leaves are laid out.
+SPARE = 64
 REMEMBERED = 500_000
 
 
@@ -58,27 +62,32 @@ class CountTree:
     def __init__(self, text: str, counts: TokenCounts):
         self.text, self.counts = text, counts
         pieces = counts.split.findall(text)
-        self.width = 1 << max(0, len(pieces) - 1).bit_length()
-        sums = np.zeros((2, 2 * self.width), np.int64)
-        sums[0, self.width:self.width + len(pieces)] = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        sums[1, self.width:self.width + len(pieces)] = np.fromiter(map(counts.__getitem__, pieces), np.int64, len(pieces))
-        level = self.width
-        while level > 1:
-            sums[:, level // 2:level] = sums[:, level:2 * level:2] + sums[:, level + 1:2 * level:2]
-            level //= 2
-        self.characters, self.tokens = sums
+        self.lay_out(np.array([[*map(len, pieces)], [*map(counts.__getitem__, pieces)]], np.int64))
+
+    def lay_out(self, leaves: np.ndarray) -> None:
+        """Build the tree over leaves given as rows of characters and tokens."""
+        self.width = 1 << max(0, leaves.shape[1] - 1).bit_length()
+        self.sums = np.zeros((2, 2 * self.width), np.int64)
+        self.sums[:, self.width:self.width + leaves.shape[1]] = leaves
+        self.add_up(self.width, 2 * self.width - 1)
+
+    def add_up(self, first: int, last: int) -> None:
+        """Update the sums above a range of leaves."""
+        while first > 1:
+            first, last = first // 2, last // 2
+            self.sums[:, first:last + 1] = self.sums[:, 2 * first:2 * last + 2:2] + self.sums[:, 2 * first + 1:2 * last + 2:2]
 
     @property
     def total(self) -> int:
-        return int(self.tokens[1])
+        return int(self.sums[1, 1])
 
     def leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and where the leaf starts."""
-        node, start = 1, 0
+        node, start, characters = 1, 0, self.sums[0]
         while node < self.width:
             node *= 2
-            if place >= start + self.characters[node]:
-                start += int(self.characters[node])
+            if place >= start + characters[node] and characters[node + 1]:
+                start += int(characters[node])
                 node += 1
         return node, start
 
@@ -89,26 +98,30 @@ class CountTree:
         end = min(at + max(removed, 0), old_length)
         self.text = self.text[:at] + inserted + self.text[end:]
         leaf, start = self.leaf_at(max(0, min(at - LOOK_AHEAD, old_length - 1)))
-        last, old_end = leaf, start + int(self.characters[leaf])
-        tokens, new_end, shift = 0, start, len(self.text) - old_length
+        characters = self.sums[0]
+        last, old_end = leaf, start + int(characters[leaf])
+        pieces, new_end, shift = [], start, len(self.text) - old_length
         for found in self.counts.split.finditer(self.text, start):
-            tokens += self.counts[found[0]]
+            pieces.append((len(found[0]), self.counts[found[0]]))
             new_end = found.end()
             while old_end + shift < new_end and last + 1 < 2 * self.width:
                 last += 1
-                old_end += int(self.characters[last])
+                old_end += int(characters[last])
             if old_end >= end and old_end + shift == new_end:
                 break
         else:  # the new text ends first: nothing is left of the old leaves
             last = 2 * self.width - 1
-        self.characters[leaf:last + 1] = 0
-        self.tokens[leaf:last + 1] = 0
-        self.characters[leaf], self.tokens[leaf] = new_end - start, tokens
-        first = leaf
-        while first > 1:
-            first, last = first // 2, last // 2
-            for sums in (self.characters, self.tokens):
-                sums[first:last + 1] = sums[2 * first:2 * last + 2:2] + sums[2 * first + 1:2 * last + 2:2]
+        new = np.array(pieces, np.int64).reshape(-1, 2).T
+        size = new.shape[1]
+        if leaf + size > last + 1 and leaf + size <= 2 * self.width and not characters[last + 1:leaf + size].any():
+            last = leaf + size - 1
+        if leaf + size <= last + 1:
+            self.sums[:, leaf:last + 1] = 0
+            self.sums[:, leaf:leaf + size] = new
+            self.add_up(leaf, last)
+        else:
+            used = lambda leaves: leaves[:, leaves[0] > 0]
+            self.lay_out(np.hstack([used(self.sums[:, self.width:leaf]), new, np.zeros((2, SPARE), np.int64), used(self.sums[:, last + 1:])]))
         return new_end - start
 
 

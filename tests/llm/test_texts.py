@@ -153,3 +153,14 @@ def test_counts_after_edits_equal_full_counts(spark, vocabularies):
     found = {row.doc_id: row for row in count_edited(documents(spark, ["old text"]), edits, path, with_text=True).collect()}
     assert found[0].text == "new old text" and found[0].n_tokens == found[0].n_tokens_before + 1
     assert found[900].n_tokens == 0 and found[None].n_tokens == found[None].n_tokens_before
+
+
+def test_edits_count_only_what_they_touch(vocabularies):
+    counts = counter(os.path.join(vocabularies, "byte_bpe_50k.tiktoken"))
+    rng = random.Random(3)
+    for at in (lambda text: len(text), lambda text: 0, lambda text: rng.randrange(len(text) + 1)):
+        tree, again = CountTree("", counts), 0
+        for i in range(4000):
+            again += tree.edit(at(tree.text), 0, f" word{i % 7}")
+        assert again < 100 * 4000
+        assert tree.total == len(counts.encoding.encode_ordinary(tree.text))
