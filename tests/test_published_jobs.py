@@ -9,17 +9,18 @@ from hopledger import jobs
 from hopledger.session import checkpoint_root
 
 
-def newest(spark, purpose: str, name: str):
-    """The last written table of that purpose."""
+def newest(spark, purpose: str, name: str, part: str = ""):
+    """The last written table of that purpose, or one of its parts."""
     root = checkpoint_root(spark).removeprefix("file:")
     found = sorted(glob.glob(f"{root}/{purpose}-*/{name}.parquet"), key=os.path.getmtime)
-    return spark.read.parquet(found[-1])
+    return spark.read.parquet(f"{found[-1]}/{part}")
 
 
 def test_settled_payments_are_written(spark, sf_small):
     decided = jobs.settle_payments(spark, sf_small)
-    assert newest(spark, "payments", "accepted").count() == decided.where("accepted").count()
-    assert newest(spark, "payments", "rejected").where("reason is null").isEmpty()
+    assert newest(spark, "payments", "decisions", "accepted=true").count() == decided.where("accepted").count() > 0
+    rejected = newest(spark, "payments", "decisions", "accepted=false")
+    assert rejected.count() == decided.where("not accepted").count() > 0 and rejected.where("reason is null").isEmpty()
     paid = decided.where("contract_paid").select("contract_id").distinct()
     contracts = newest(spark, "purchase_contract", "purchase_contract")
     assert contracts.columns == jobs.load(spark, sf_small, "purchase_contract").columns
