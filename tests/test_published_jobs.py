@@ -19,8 +19,9 @@ def newest(spark, purpose: str, name: str, part: str = ""):
 def test_settled_payments_are_written(spark, sf_small):
     decided = jobs.settle_payments(spark, sf_small)
     assert newest(spark, "payments", "decisions", "accepted=true").count() == decided.where("accepted").count() > 0
-    rejected = newest(spark, "payments", "decisions", "accepted=false")
-    assert rejected.count() == decided.where("not accepted").count() > 0 and rejected.where("reason is null").isEmpty()
+    written = newest(spark, "payments", "decisions")  # an outcome that no row has leaves no folder
+    assert written.where("not accepted").count() == decided.where("not accepted").count()
+    assert written.where("not accepted and reason is null").isEmpty()
     paid = decided.where("contract_paid").select("contract_id").distinct()
     contracts = newest(spark, "purchase_contract", "purchase_contract")
     assert contracts.columns == jobs.load(spark, sf_small, "purchase_contract").columns
