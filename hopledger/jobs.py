@@ -28,6 +28,7 @@ from hopledger.operators import (
     routing,
     shipments,
     sketches,
+    statements,
     status,
     stock,
 )
@@ -649,3 +650,9 @@ def exchange_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_shipped_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped goods traced back to the receipts they came from, with their cost."""
     return stock.trace_shipped_goods(load(spark, data_dir, "invoice_item"), load(spark, data_dir, "transfer_document_item"))
+
+
+def financial_position_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash, stock at cost, debts and advances at each month's end."""
+    return statements.financial_position_by_month(*(load(spark, data_dir, name) for name in (
+        "purchase_contract", "outgoing_payment", "invoice_item", "incoming_payment", "transfer_document_item")))

@@ -136,6 +136,44 @@ def test_traced_goods_equal_a_replay(spark, request, folder):
     assert_same_rows(spark_rows(jobs.trace_shipped_goods(spark, data)), traced_one_by_one(data))
 
 
+def position(data: str) -> list[tuple]:
+    contracts = {c["id"]: c for c in brute.read(data, "purchase_contract")}
+    due = {p["id"]: c for c in contracts.values() for p in c["payment_plan"] or []}
+    out, income, received, shipped = (brute.distinct(brute.read(data, n)) for n in ("outgoing_payment", "incoming_payment", "invoice_item", "transfer_document_item"))
+    taken = [(row[3], row[4], D(row[6])) for row in traced_one_by_one(data) if row[4] is not None]
+    days = [r["payment_date"] for r in out + income] + [r["invoice_date"] for r in received] + [r["transfer_date"] for r in shipped]
+    month, rows, cents = min(days).replace(day=1), [], lambda value: D(value).quantize(CENT, ROUND_HALF_UP)
+    while month <= max(days):
+        following = (month + dt.timedelta(days=32)).replace(day=1)
+        until = lambda some, day: [r for r in some if r[day] < following]
+        buy, sell = {}, {}
+        for r in until(received, "invoice_date"):
+            if r["contract_id"] in contracts:
+                buy[r["contract_id"]] = buy.get(r["contract_id"], 0) + r["quantity"] * r["price_usd"]
+        for p in until(out, "payment_date"):
+            if (c := due.get(p["payment_plan_item_id"])) is not None:
+                buy[c["id"]] = buy.get(c["id"], 0) - p["amount_usd"]
+        for r in until(shipped, "transfer_date"):
+            sell[r["contract_id"]] = sell.get(r["contract_id"], 0) + r["quantity"] * (r["actual_price"] or 0)
+        for p in until(income, "payment_date"):
+            sell[p["contract_id"]] = sell.get(p["contract_id"], 0) - p["amount"]
+        suppliers = [value * contracts[c]["exchange_rate"] for c, value in buy.items()]
+        cash = sum(p["amount"] for p in until(income, "payment_date")) - sum(p["amount_usd"] * p["exchange_rate"] for p in until(out, "payment_date"))
+        prices = {r["seq"]: r["price_rub"] for r in received}
+        stock = sum(r["quantity"] * r["price_rub"] for r in until(received, "invoice_date")) - sum(q * prices[seq] for day, seq, q in taken if day < following.isoformat())
+        owed, advanced = (lambda some: sum(v for v in some if v > 0)), (lambda some: -sum(v for v in some if v < 0))
+        parts = cash, stock, owed(sell.values()), advanced(suppliers), owed(suppliers), advanced(sell.values())
+        rows.append(tuple(map(norm, (month, *map(cents, parts), cents(sum(parts[:4]) - parts[4] - parts[5])))))
+        month = following
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_financial_position_equals_sums_by_month(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(jobs.financial_position_by_month(spark, data)), position(data))
+
+
 def test_exchange_differences_equal_a_sum_by_hand(spark, odd_dir):
     due = {p["id"]: c for c in brute.read(odd_dir, "purchase_contract") for p in c["payment_plan"] or []}
     sums: dict = {}
