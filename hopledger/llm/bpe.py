@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from hopledger.llm.memory import kept, slices
 
 LONG_WORD = 64
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 NOT_MERGED = 1 << 60
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -77,7 +77,6 @@ class WordBpe:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.alphabet = byte_characters()
         self.chunks = Remembered(self._encode_chunk)
-        self.words = Remembered(self._encode_word)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -98,7 +97,15 @@ class WordBpe:
         # Case is folded one character at a time: str.lower() would treat a final sigma differently.
         folded = unicodedata.normalize("NFC", chunk)
         folded = folded.lower() if folded.isascii() else "".join(map(str.lower, folded))
-        return b"".join(map(self.words.__getitem__, WORDS.findall(folded)))
+        words = WORDS.findall(folded)
+        if words == [chunk]:
+            return self._encode_word(chunk)
+        # A word that folding leaves alone is remembered as a chunk of its own.
+        return b"".join(self.chunks[word] if word != chunk and self._is_folded(word) else self._encode_word(word) for word in words)
+
+    @staticmethod
+    def _is_folded(word: str) -> bool:
+        return word.isascii() or unicodedata.is_normalized("NFC", word) and "".join(map(str.lower, word)) == word
 
     def _encode_word(self, word: str) -> bytes:
         # letters and signs stand for themselves
