@@ -32,7 +32,7 @@ from hopledger.operators import (
     status,
     stock,
 )
-from hopledger.plans import cycles, reporting
+from hopledger.plans import cycles, merge, normalised, reporting
 from hopledger.plans import load as load_plan
 from hopledger.session import checkpoint_root, new_work_dir
 from hopledger.sources import snapshot
@@ -519,6 +519,17 @@ def bulk_load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                                         new_work_dir(spark, "snapshot"), AS_OF)
 
 
+def merge_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of the documents before June brought up to date with the later ones; changes per table."""
+    known, arrived = merge.split_by_date(_all_tables(spark, data_dir), "2026-06-01")
+    return merge.merge_documents(spark, known, arrived, new_work_dir(spark, "snapshot"), new_work_dir(spark, "merged-snapshot"), AS_OF)
+
+
+def load_normalised_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows as dictionaries, addresses, document headers, lines and links; rows written per table."""
+    return normalised.load_normalised(spark, _all_tables(spark, data_dir), new_work_dir(spark, "normalised"), AS_OF)
+
+
 def purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase side end to end; writes every output and returns the
     per-contract paid and completion status."""
