@@ -9,7 +9,8 @@
    pass. A pair is dropped as soon as the posterior chance that it is similar enough falls below ``MISS``. The
    surviving pairs only gather families.
 4. Inside each family all links are decided on full shingle sets through an index of their shingles. Families
-   beyond ``FAMILY`` documents are dealt into parts, and each two parts meet in a task of their own.
+   beyond ``FAMILY`` documents or ``FAMILY_SHINGLES`` shingles are dealt into parts, and each two parts meet in a
+   task of their own, so that its memory stays bounded however long the texts are.
 
 White space and case are those of ASCII. A document with fewer words than a shingle has them as one; one that
 is null or has no words has no shingles and is linked with nothing. Rows without an id are linked with nothing
@@ -34,7 +35,7 @@ from hopledger.llm.storage import stored
 BANDS, ROWS = 28, 5
 #: Signature values compared at a time, and the chance of dropping a pair that is similar enough.
 BATCH, MISS = 35, 1e-6
-FAMILY, CROWD = 1500, 4000
+FAMILY, FAMILY_SHINGLES, CROWD = 1500, 3_000_000, 4000
 #: The parts that one part meets: each other one; a single part meets itself.
 MEETS = "if(parts = 1, array(0), filter(sequence(0, parts - 1), x -> x <> part))"
 REMEMBERED = 500_000
@@ -204,8 +205,12 @@ def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
 
 
 def confirmed_links(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join the same documents as all pairs similar enough within the families do."""
-    parts = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY).cast("int").alias("parts"))
+    """Links (a, b) that join the same documents as all pairs similar enough within the families do.
+
+    ``families`` holds each document's ``node``, ``component`` and ``n_shingles``.
+    """
+    filled = F.greatest(F.count("*") / FAMILY, F.sum("n_shingles") / FAMILY_SHINGLES)
+    parts = families.groupBy("component").agg(F.ceil(filled).cast("int").alias("parts"))
     dealt = families.join(parts, "component").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     dealt = dealt.select(F.col("node").alias("doc_id"), "component", "part", F.explode(F.expr(MEETS)).alias("other"))
     texts = docs.select("doc_id", "text").join(dealt, "doc_id")
@@ -231,9 +236,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sketches = stored(sketch(docs, size), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("buckets").alias("buckets"),
-                                                 F.max("signature").alias("signature")), "classes")
+    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.max("buckets").alias("buckets"), F.max("signature").alias("signature"),
+                                                 F.max("n_shingles").alias("n_shingles")), "classes")
     families = connected_components(bucket_links(classes, percent / 100))
+    families = families.join(classes.select(F.col("doc").alias("node"), "n_shingles"), "node")
     components = connected_components(confirmed_links(docs, families, size, percent))
     members = classes.select("digest", "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left")
     members = members.select("digest", F.coalesce("component", "doc").alias("component"))
