@@ -62,6 +62,11 @@ def test_references(planted):
     assert got == [("beer", "brewery_id", 9, 1), ("outgoing_payment", "payment_plan_item_id", 8, 1)]
 
 
+def test_references_are_checked_without_shuffling_the_referring_rows(planted):
+    plan = quality.reference_findings(planted)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
 def test_rules(planted):
     got = sorted(tuple(r) for r in quality.check_rules(planted, "2026-06-30").collect())
     assert got == [("beer", "alcohol_pct_range", "11"), ("brewery", "founded_year_not_future", "2")]
