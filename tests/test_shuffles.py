@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hopledger import jobs
 from hopledger.operators import quality
+from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
 
 
@@ -15,3 +16,9 @@ def test_audited_rows_are_matched_with_their_findings_once(spark, sf_small):
     _, valid, bad, _ = quality.integrity_audit({name: jobs.load(spark, sf_small, name) for name in TABLES})
     for part in (valid, bad):
         assert all("Join" not in plan_of(df) and "Exchange" not in plan_of(df) for df in part.values())
+
+
+def test_loads_take_valid_rows_as_distinct(spark, sf_small):
+    derived = derive_snapshot({name: jobs.load(spark, sf_small, name) for name in TABLES})
+    # flags come from states computed once, so shipments aren't read for them again
+    assert "transfer_document_item" not in plan_of(derived["delivery_plan_item"]) + plan_of(derived["delivery_contract"])
