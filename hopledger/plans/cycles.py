@@ -10,6 +10,7 @@ from hopledger.functions.money import or_zero
 from hopledger.functions.ordering import dense_sequence
 from hopledger.operators import admission, pricing, status, stock
 from hopledger.operators.facts import receipt_lines, shipment_lines
+from hopledger.sources.snapshot import publish
 
 
 def purchase_cycle(beer: DataFrame, pc: DataFrame, op: DataFrame, ii: DataFrame,
@@ -81,11 +82,15 @@ def sales_cycle(dc: DataFrame, dpi: DataFrame, ip: DataFrame, tdi: DataFrame,
     # New plan items have no shipments yet; existing ones are matched to
     # shipments by id, so a shipment naming an unknown id never counts for a
     # freshly numbered item.
-    item_state = status.plan_item_status(dpi, tdi).select("plan_item_id", "contract_id", "is_completed") \
+    spark = dc.sparkSession
+    lines = publish(spark, "shipped", {"lines": shipment_lines(tdi).select("plan_item_id", *stock.PAIR, "quantity")})["lines"]
+    item_state = status.plan_item_status(dpi, lines, repeats=False).select("plan_item_id", "contract_id", "is_completed") \
         .unionByName(new_items.select(F.col("id").alias("plan_item_id"), "contract_id",
                                       (F.lit(0) >= F.col("quantity")).alias("is_completed")))
+    item_state = publish(spark, "plan-item-states", {"states": item_state})["states"]
     contracts = status.contract_status_from(dc, item_state, status.paid_plan_items(all_pays))
-    new_stock = stock.issue_stock(stock_df, shipment_lines(tdi))
+    contracts = publish(spark, "sales-contract-status", {"contracts": contracts})["contracts"]
+    new_stock = stock.issue_stock(stock_df, lines, repeats=False)
     item_flags = item_state.select(F.col("plan_item_id").alias("id"), F.col("is_completed").alias("_c"))
     dpi_out = all_items.join(item_flags, "id", "left").select(*[
         F.coalesce("_c", c).alias(c) if c == "is_completed" else F.col(c) for c in all_items.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hopledger import jobs
 from hopledger.operators import quality
+from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
 
@@ -22,3 +23,10 @@ def test_loads_take_valid_rows_as_distinct(spark, sf_small):
     derived = derive_snapshot({name: jobs.load(spark, sf_small, name) for name in TABLES})
     # flags come from states computed once, so shipments aren't read for them again
     assert "transfer_document_item" not in plan_of(derived["delivery_plan_item"]) + plan_of(derived["delivery_contract"])
+
+
+def test_sales_cycle_computes_contract_states_once(spark, sf_small):
+    names = ("delivery_contract", "delivery_plan_item", "incoming_payment", "transfer_document_item", "warehouse_stock")
+    out = cycles.sales_cycle(*(jobs.load(spark, sf_small, name) for name in names))
+    assert "Exchange" not in plan_of(out["contracts"])
+    assert all("transfer_document_item" not in plan_of(df) for df in out.values())
