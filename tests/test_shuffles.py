@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hopledger import jobs
-from hopledger.operators import quality
+from hopledger.operators import quality, stock
 from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
@@ -30,3 +30,9 @@ def test_sales_cycle_computes_contract_states_once(spark, sf_small):
     out = cycles.sales_cycle(*(jobs.load(spark, sf_small, name) for name in names))
     assert "Exchange" not in plan_of(out["contracts"])
     assert all("transfer_document_item" not in plan_of(df) for df in out.values())
+
+
+def test_ledger_keeps_no_table_of_all_chunks_in_memory(spark, sf_small):
+    moves = stock.movements(jobs.load(spark, sf_small, "invoice_item"), jobs.load(spark, sf_small, "transfer_document_item"))
+    moves = moves.localCheckpoint()
+    assert "Aggregate" not in plan_of(stock.balances_from_chunks(stock.chunk_summaries(moves)))
