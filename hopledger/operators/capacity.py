@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,49 @@ def _reader(key: list[str], once: str) -> Callable[[Iterator[pa.RecordBatch]], I
     return read
 
 
+def _in_order(key: str, once: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fills in ``accepted``, ``reason`` and ``used`` of contested requests that come sorted by key and order."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, used, seen = None, 0, set()
+        for batch in batches:
+            decided = []
+            contested = batch.filter(batch.column("contested"))
+            for own, document, quantity, cap, reason in zip(*(contested.column(name).to_pylist() for name in (key, once, "quantity", "cap", "reason"))):
+                if own != group:
+                    group, used, seen = own, 0, set()
+                if reason is None:
+                    reason = "duplicate" if document in seen else "over_cap" if used + quantity > cap else None
+                    if reason is None:
+                        used += quantity
+                        seen.add(document)
+                decided.append((reason is None, reason, used))
+            for name, values in zip(("accepted", "reason", "used"), zip(*decided)):
+                place = batch.schema.get_field_index(name)
+                filled = pc.replace_with_mask(batch.column(name), batch.column("contested"), pa.array(values, batch.schema.field(name).type))
+                batch = batch.set_column(place, batch.schema.field(name), filled)
+            yield batch
+
+    return read
+
+
+def decide_in_order(requests: DataFrame, key: str, order: list[str], once: str) -> DataFrame:
+    """``requests`` with ``accepted``, ``reason`` and ``used``, what their group has used of its cap by then.
+
+    Requests that come with a ``reason`` are rejected for it, others as ``duplicate`` or ``over_cap``. A group is read
+    by one task, so none should be large. Requests that come dealt out by ``key`` aren't shuffled again.
+    """
+    ordered = Window.partitionBy(key).orderBy(*order)
+    upto, whole = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow), ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    asks = F.col("reason").isNull()
+    asked = F.sum(F.when(asks, F.col("quantity")))
+    fits = (asked.over(whole) <= F.col("cap")) & (F.size(F.collect_set(F.when(asks, F.col(once))).over(whole)) == F.count(F.when(asks, True)).over(whole))
+    tagged = requests.withColumns({"accepted": asks, "used": F.coalesce(asked.over(upto), F.lit(0)).cast("decimal(38,3)"),
+                                   "contested": F.coalesce(~fits, F.lit(False))})
+    tagged = tagged.sortWithinPartitions(key, *order)
+    return tagged.mapInArrow(_in_order(key, once), tagged.schema).drop("contested")
+
+
 def _one_round(waiting: DataFrame, key: list[str], buckets: list[str], order: list[str], once: str) -> DataFrame:
     """``waiting`` with ``accepted`` (null while undecided) and ``room``, what the round left of the cap."""
     place = F.struct(*buckets, *order)

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from hopledger import jobs
-from hopledger.operators import matching
+from hopledger.operators import matching, shipments
 from hopledger.operators.capacity import accept_within_cap
 from tests import bruteforce as brute
 from tests.helpers import assert_same_rows, norm, spark_rows
@@ -32,6 +32,11 @@ def test_posted_shipments_equal_a_replay(spark, request, folder):
     assert_same_rows(spark_rows(jobs.post_shipments(spark, data)), [tuple(map(norm, row)) for row in want])
 
 
+def test_busy_plan_items_are_decided_like_others(spark, sf_small):
+    tables = [jobs.load(spark, sf_small, name) for name in ("transfer_document_item", "delivery_plan_item", "incoming_payment")]
+    assert_same_rows(spark_rows(shipments.post_shipments(*tables, read_at_once=1)), spark_rows(shipments.post_shipments(*tables)))
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_matched_payments_equal_a_replay(spark, request, folder):
     data = folders(request, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hopledger import jobs
-from hopledger.operators import quality, stock
+from hopledger.operators import quality, shipments, stock
 from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
@@ -36,3 +36,9 @@ def test_ledger_keeps_no_table_of_all_chunks_in_memory(spark, sf_small):
     moves = stock.movements(jobs.load(spark, sf_small, "invoice_item"), jobs.load(spark, sf_small, "transfer_document_item"))
     moves = moves.localCheckpoint()
     assert "Aggregate" not in plan_of(stock.balances_from_chunks(stock.chunk_summaries(moves)))
+
+
+def test_shipment_lines_are_read_once_to_be_posted(spark, sf_small):
+    names = ("transfer_document_item", "delivery_plan_item", "incoming_payment")
+    posted = shipments.post_shipments(*(jobs.load(spark, sf_small, name) for name in names))
+    assert plan_of(posted).count("transfer_document_item.parquet") == 1
