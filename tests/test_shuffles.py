@@ -42,3 +42,9 @@ def test_shipment_lines_are_read_once_to_be_posted(spark, sf_small):
     names = ("transfer_document_item", "delivery_plan_item", "incoming_payment")
     posted = shipments.post_shipments(*(jobs.load(spark, sf_small, name) for name in names))
     assert plan_of(posted).count("transfer_document_item.parquet") == 1
+
+
+def test_movements_are_dealt_out_by_pair_for_all_steps(spark, sf_small):
+    moves = stock.movements(jobs.load(spark, sf_small, "invoice_item"), jobs.load(spark, sf_small, "transfer_document_item"))
+    # one shuffle of each feed and one of both together
+    assert plan_of(stock.balances_from_chunks(stock.chunk_summaries(moves))).count("Exchange") == 3
