@@ -7,6 +7,7 @@ from hopledger.operators import quality, shipments, stock
 from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def plan_of(df) -> str:
@@ -48,3 +49,11 @@ def test_movements_are_dealt_out_by_pair_for_all_steps(spark, sf_small):
     moves = stock.movements(jobs.load(spark, sf_small, "invoice_item"), jobs.load(spark, sf_small, "transfer_document_item"))
     # one shuffle of each feed and one of both together
     assert plan_of(stock.balances_from_chunks(stock.chunk_summaries(moves))).count("Exchange") == 3
+
+
+def test_busy_pairs_are_traced_like_others(spark, sf_small, monkeypatch):
+    feeds = [jobs.load(spark, sf_small, name) for name in ("invoice_item", "transfer_document_item")]
+    want = spark_rows(stock.trace_shipped_goods(*feeds)), spark_rows(stock.stock_ledger_balance(*feeds))
+    monkeypatch.setattr(stock, "READ_TOGETHER", 1)
+    assert_same_rows(spark_rows(stock.trace_shipped_goods(*feeds)), want[0])
+    assert_same_rows(spark_rows(stock.stock_ledger_balance(*feeds)), want[1])
