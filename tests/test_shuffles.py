@@ -57,3 +57,7 @@ def test_busy_pairs_are_traced_like_others(spark, sf_small, monkeypatch):
     monkeypatch.setattr(stock, "READ_TOGETHER", 1)
     assert_same_rows(spark_rows(stock.trace_shipped_goods(*feeds)), want[0])
     assert_same_rows(spark_rows(stock.stock_ledger_balance(*feeds)), want[1])
+
+
+def test_statement_adds_up_monthly_changes_once(spark, sf_small):
+    assert "transfer_document_item" not in plan_of(jobs.financial_position_by_month(spark, sf_small))
