@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,21 +44,23 @@ def _merges(spark: SparkSession, table_path: str) -> list[int]:
     return [int(f.getPath().getParent().getName().removeprefix(MERGED)) for f in store.globStatus(pattern) or []]
 
 
-def _latest(spark: SparkSession, table_path: str, key: list[str], before: int | None = None) -> DataFrame:
+def _latest(spark: SparkSession, table_path: str, key: list[str], before: int | None = None,
+            deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The latest version of every key with its batch, read from the last merge (of a
-    batch under ``before``) and the versions written since."""
+    batch under ``before``) and the versions written since. ``deal`` spreads what is read over tasks."""
     t = read_versions(spark, table_path)
     merges = [n for n in _merges(spark, table_path) if before is None or n < before]
     if merges:
         merged = spark.read.schema(t.schema).parquet(f"{table_path.rstrip('/')}/{MERGED}{max(merges)}")
         t = t.where(F.col("_batch") > max(merges)).unionByName(merged)
+    t = deal(t) if deal else t
     w = Window.partitionBy(*key).orderBy(F.desc("_batch"))
     return t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def current_rows(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
-    """The latest version of every key of an upsert table."""
-    return _latest(spark, table_path, key).drop("_batch")
+def current_rows(spark: SparkSession, table_path: str, key: list[str], deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The latest version of every key of an upsert table; ``deal`` spreads its rows over tasks."""
+    return _latest(spark, table_path, key, deal=deal).drop("_batch")
 
 
 def upsert(df: DataFrame, table_path: str, key: list[str], batch_id: int, merge_every: int = 50) -> None:

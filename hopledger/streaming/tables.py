@@ -60,18 +60,23 @@ def ledger_sink(spark: SparkSession, acc_path: str, out_path: str):
         touched = batch.select("warehouse_id", "beer_id",
                                F.coalesce("invoice_date", "transfer_date").alias("day")).distinct()
         days = [r.day for r in touched.select("day").distinct().collect()]
-        history = {}
+        kept = {}
         for table, (day_col, rows) in parts.items():
             path = f"{acc_path}/{table}"
             append_days(rows.select(*SCHEMAS[table].fieldNames()), path, day_col, batch_id)
-            hist = read_days(spark, table, path, day_col, days)
-            history[table] = hist.join(
-                touched.withColumnRenamed("day", day_col), ["warehouse_id", "beer_id", day_col], "left_semi")
-        chunks = stock.chunk_summaries(stock.movements(history["invoice_item"],
-                                                       history["transfer_document_item"]))
+            kept[table] = read_days(spark, table, path, day_col, days)
+        # tasks grow in number with what is read, not in size
+        tasks = stock.reading_tasks(*kept.values())
+        history = {}
+        for table, (day_col, _) in parts.items():
+            key = [*stock.PAIR, day_col]
+            sides = kept[table], touched.withColumnRenamed("day", day_col)
+            hist, wanted = (side.repartition(tasks, *key) for side in sides) if tasks else sides
+            history[table] = hist.join(wanted, key, "left_semi").select(kept[table].columns)
+        chunks = stock.chunk_summaries(stock.movements(history["invoice_item"], history["transfer_document_item"], tasks))
         upsert(chunks, chunks_path, stock.CHUNK, batch_id)
         pairs = touched.select("warehouse_id", "beer_id").distinct()
-        current = current_rows(spark, chunks_path, stock.CHUNK) \
+        current = current_rows(spark, chunks_path, stock.CHUNK, lambda rows: stock.by_pair(rows, stock.reading_tasks(rows))) \
             .join(pairs, ["warehouse_id", "beer_id"], "left_semi")
         upsert(stock.balances_from_chunks(current), out_path, stock.PAIR, batch_id)
     return sink

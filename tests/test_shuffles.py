@@ -7,6 +7,7 @@ from hopledger.operators import quality, shipments, stock
 from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
+from hopledger.streaming.common import current_rows, upsert
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -61,3 +62,10 @@ def test_busy_pairs_are_traced_like_others(spark, sf_small, monkeypatch):
 
 def test_statement_adds_up_monthly_changes_once(spark, sf_small):
     assert "transfer_document_item" not in plan_of(jobs.financial_position_by_month(spark, sf_small))
+
+
+def test_streamed_tables_are_read_by_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stock, "READ_TOGETHER", 10)
+    upsert(spark.range(100).selectExpr("id % 10 as warehouse_id", "id as beer_id", "id as n"), str(tmp_path), stock.PAIR, 0)
+    current = current_rows(spark, str(tmp_path), stock.PAIR, lambda rows: stock.by_pair(rows, stock.reading_tasks(rows)))
+    assert current.rdd.getNumPartitions() == 10 and current.count() == 100
