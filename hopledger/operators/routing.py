@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.geo import EARTH_RADIUS_KM, haversine_km
+from hopledger.session import new_work_dir
+from hopledger.sources.snapshot import publish, table_dir, write_snapshot
 
 # A search starts with cells that hold about this many warehouses.
 WAREHOUSES_PER_CELL = 256
@@ -39,25 +41,26 @@ def _cell(side: float, *steps: int) -> Column:
     return number
 
 
-def _nearest_of(whs: str) -> Column:
-    """The nearest entry of a list of warehouses, ties to the lower id."""
-    def step(acc, w):
+def _nearest_of(whs: str, also: tuple[str, ...] = ()) -> Column:
+    """The nearest entry of a list of warehouses, ties to the lower id, with the columns ``also``."""
+    def near(w):
         d = haversine_km(F.col("latitude"), F.col("longitude"), w["latitude"], w["longitude"])
-        better = acc["d"].isNull() | (d < acc["d"]) | ((d == acc["d"]) & (w["id"] < acc["id"]))
-        return F.when(better, F.struct(d.alias("d"), w["id"].alias("id"))).otherwise(acc)
+        return F.struct(d.alias("d"), *[w[c].alias(c) for c in ("id", *also)])
 
-    return F.aggregate(whs, F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast("bigint").alias("id")), step)
+    return F.array_min(F.transform(whs, near))
 
 
-def nearest(parties: DataFrame, key: list[str], warehouses: DataFrame, side: float | None = None) -> DataFrame:
-    """``key``, ``warehouse_id`` and ``distance_km`` of the warehouse nearest to each party.
+def nearest(parties: DataFrame, key: list[str], warehouses: DataFrame, side: float | None = None, total: int | None = None,
+            also: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``warehouse_id`` and ``distance_km`` of the warehouse nearest to each party, and its columns ``also``.
 
     Parties look in their own and the adjoining cells of a grid. A warehouse found within one cell's side is
     the nearest; the other parties look again in cells twice as wide, until one cell holds the globe. Without
-    warehouses the result is empty.
+    warehouses the result is empty. Callers that know how many warehouses there are at most can give that as ``total``.
     """
-    places = warehouses.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("id", "latitude", "longitude")
-    total = places.count()
+    columns = ("id", "latitude", "longitude", *also)
+    places = warehouses.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(*columns)
+    total = places.count() if total is None else total
     if side is None:
         side = WHOLE_GLOBE / 2 ** math.ceil(math.log2(max(1, total / WAREHOUSES_PER_CELL)) / 2)
     waiting, found = parties.select(*key, "latitude", "longitude"), []
@@ -65,14 +68,14 @@ def nearest(parties: DataFrame, key: list[str], warehouses: DataFrame, side: flo
         whole = side >= WHOLE_GLOBE
         part = F.pmod(F.xxhash64("id"), F.lit(-(-total // WAREHOUSES_PER_LIST) or 1))
         lists = places.groupBy(_cell(side).alias("cell"), part.alias("part")).agg(
-            F.collect_list(F.struct("id", "latitude", "longitude")).alias("whs")).drop("part")
+            F.collect_list(F.struct(*columns)).alias("whs")).drop("part")
         if total <= WAREHOUSES_PER_LIST:
             lists = F.broadcast(lists)
         around = (-1, 0, 1)
         cells = [_cell(side)] if whole else [_cell(side, x, y, z) for x in around for y in around for z in around]
         hits = (waiting.withColumn("cell", F.explode(F.array(*cells))).join(lists, "cell")
-                .select(*key, _nearest_of("whs").alias("near")).groupBy(*key).agg(F.min("near").alias("near"))
-                .select(*key, F.col("near.id").alias("warehouse_id"), F.col("near.d").alias("distance_km")))
+                .select(*key, _nearest_of("whs", also).alias("near")).groupBy(*key).agg(F.min("near").alias("near"))
+                .select(*key, F.col("near.id").alias("warehouse_id"), F.col("near.d").alias("distance_km"), *[f"near.{c}" for c in also]))
         if whole:
             return reduce(DataFrame.unionByName, found, hits)
         found.append(hits.where(F.col("distance_km") <= side * EARTH_RADIUS_KM).checkpoint())
@@ -137,32 +140,50 @@ def allocate_receipts_to_warehouses(pc: DataFrame, brewery: DataFrame, warehouse
     can take is reported with a NULL warehouse, and so are the goods of
     breweries without a known location. Returns ``contract_id, rank,
     warehouse_id, quantity, reason``; ``rank`` is the round.
+
+    Each round is written once. What is left to place, the room left and the
+    result are read from there, so that a round takes few jobs.
     """
-    amount = "decimal(38,3)"
+    spark, amount = pc.sparkSession, "decimal(38,3)"
+    breweries = _located(brewery)
     room = warehouse_room(warehouse, stock).where("latitude is not null and longitude is not null and room > 0").select(
-        "id", "latitude", "longitude", F.col("room").cast(amount).alias("room")).checkpoint()
-    pending = _demands(pc).join(_located(brewery), "brewery_id").withColumnRenamed("demand", "left").checkpoint()
-    placed, rank = [], 0
-    while not pending.isEmpty() and not room.isEmpty():
-        rank += 1
-        near = nearest(pending.select("brewery_id", "latitude", "longitude").distinct(), ["brewery_id"], room)
-        asks = pending.join(near.drop("distance_km"), "brewery_id")
-        asks = _running_before(asks, "warehouse_id", "contract_date", "contract_id", "left", "ahead")
-        asks = asks.join(room.select(F.col("id").alias("warehouse_id"), "room"), "warehouse_id")
+        "id", "latitude", "longitude", F.col("room").cast(amount).alias("room"))
+    room = publish(spark, "warehouse-room", {"room": room})["room"]
+    total = room.count()
+    asks = _demands(pc).join(breweries, "brewery_id", "left_semi").select(
+        "contract_id", "brewery_id", "contract_date", F.lit(0).alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"),
+        F.col("demand").cast(amount).alias("left"), F.lit(0).cast(amount).alias("got"))
+    columns, schema = asks.columns, asks.schema
+
+    def write(asks: DataFrame) -> tuple[str, int]:
+        root = new_work_dir(spark, "allocation-round")
+        return table_dir(root, "asks"), write_snapshot(spark, {"asks": asks}, root)["asks"]
+
+    def read(*rounds: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*rounds)
+
+    rounds = [write(asks)[0]]
+    while True:
+        pending = read(rounds[-1]).where("left > got").withColumn("left", (F.col("left") - F.col("got")).cast(amount))
+        if pending.isEmpty():
+            break
+        taken = read(*rounds).where("got > 0").select(
+            F.col("warehouse_id").alias("id"), *[F.lit(None).cast(room.schema[c].dataType).alias(c) for c in ("latitude", "longitude")],
+            (-F.col("got")).cast(amount).alias("room"))
+        free = room.unionByName(taken).groupBy("id").agg(
+            *[F.max(c).alias(c) for c in ("latitude", "longitude")], F.sum("room").cast(amount).alias("room")).where("room > 0")
+        near = nearest(breweries, ["brewery_id"], free, total=total, also=("room",)).drop("distance_km")
+        asks = _running_before(pending.drop("warehouse_id").join(near, "brewery_id"), "warehouse_id", "contract_date", "contract_id", "left", "ahead")
         got = F.least(F.col("left"), F.greatest(F.col("room") - F.col("ahead"), F.lit(0)))
-        asks = asks.withColumn("got", got.cast(amount)).checkpoint()
-        placed.append(asks.where(F.col("got") > 0).select(
-            "contract_id", F.lit(rank).alias("rank"), "warehouse_id", F.col("got").alias("quantity")))
-        used = asks.groupBy(F.col("warehouse_id").alias("id")).agg(F.sum("got").alias("used"))
-        room = room.join(used, "id", "left").select(
-            "id", "latitude", "longitude", (F.col("room") - F.coalesce(F.col("used"), F.lit(0))).cast(amount).alias("room")
-        ).where(F.col("room") > 0).checkpoint()
-        pending = asks.select(*pending.columns[:3], (F.col("left") - F.col("got")).cast(amount).alias("left"),
-                              "latitude", "longitude").where(F.col("left") > 0)
-    leftover = pending.select("contract_id", F.col("left").alias("quantity"), F.lit("no_room").alias("reason"))
-    nowhere = _demands(pc).join(_located(brewery), "brewery_id", "left_anti").select(
+        path, asked = write(asks.withColumn("got", got.cast(amount)).withColumn("rank", F.lit(len(rounds))).select(columns))
+        if not asked:
+            break
+        rounds.append(path)
+    nowhere = _demands(pc).join(breweries, "brewery_id", "left_anti").select(
         "contract_id", F.col("demand").alias("quantity"), F.lit("unknown_location").alias("reason"))
+    leftover = pending.select("contract_id", F.col("left").alias("quantity"), F.lit("no_room").alias("reason"))
     unplaced = leftover.unionByName(nowhere).select(
         "contract_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("warehouse_id"), "quantity", "reason")
-    routed = reduce(DataFrame.unionByName, placed, unplaced.limit(0).drop("reason"))
-    return routed.withColumn("reason", F.lit(None).cast("string")).unionByName(unplaced)
+    routed = read(*rounds).where("got > 0").select(
+        "contract_id", "rank", "warehouse_id", F.col("got").alias("quantity"), F.lit(None).cast("string").alias("reason"))
+    return routed.unionByName(unplaced)

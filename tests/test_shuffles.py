@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hopledger import jobs
-from hopledger.operators import quality, shipments, stock
+from hopledger.operators import quality, routing, shipments, stock
 from hopledger.plans import cycles
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
@@ -69,3 +69,16 @@ def test_streamed_tables_are_read_by_more_tasks_as_they_grow(spark, tmp_path, mo
     upsert(spark.range(100).selectExpr("id % 10 as warehouse_id", "id as beer_id", "id as n"), str(tmp_path), stock.PAIR, 0)
     current = current_rows(spark, str(tmp_path), stock.PAIR, lambda rows: stock.by_pair(rows, stock.reading_tasks(rows)))
     assert current.rdd.getNumPartitions() == 10 and current.count() == 100
+
+
+def test_a_round_of_the_allocation_takes_few_jobs(spark):
+    # Five warehouses in a row that each hold one of five contracts, so five rounds.
+    warehouses = spark.range(5).selectExpr("id", "0.0d as latitude", "double(id) as longitude", "10 as capacity")
+    contracts = spark.range(5).selectExpr("id", "1L as brewery_id", "date'2026-01-01' as contract_date", "array(struct(10 as quantity)) as items")
+    brewery = spark.sql("select 1L as id, 0.0d as latitude, 0.0d as longitude")
+    jobs_run = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_run()
+    routed = routing.allocate_receipts_to_warehouses(contracts, brewery, warehouses, spark.sql("select 0L as warehouse_id, 0 as quantity"))
+    taken = jobs_run() - before
+    assert sorted((r.contract_id, r["rank"], r.warehouse_id) for r in routed.collect()) == [(n, n + 1, n) for n in range(5)]
+    assert taken <= 5 * 16, taken
