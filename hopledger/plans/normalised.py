@@ -38,21 +38,33 @@ ADDRESS = ("city", "street", "latitude", "longitude")
 HASH_RANGE = 1 << 52
 
 
-def lost_references(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with ``reasons``: its columns, or list fields, that name a row which ``kept`` lacks. NULLs name none."""
+def lost_values(spark: SparkSession, rows: dict[str, DataFrame], kept: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """Per table and column, or list field, of ``rows`` that names rows which ``kept`` lacks: those values ``v``.
+
+    Columns that name no such row have no entry. Each entry is written by itself, so that Spark knows how small it is.
+    """
+    if not kept:
+        return {}
+    missing = quality.missing_references(kept, rows, None)
+    lost = {(name, column): missing.where((F.col("table_name") == name) & (F.col("detail") == column)).select("v")
+            for name, column in quality.broken_columns(missing)}
+    written = publish(spark, "lost-values", {"-".join(place): values for place, values in lost.items()}) if lost else {}
+    return {place: written["-".join(place)] for place in lost}
+
+
+def lost_references(name: str, df: DataFrame, lost: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """``df`` with ``reasons``: its columns, or list fields, that hold one of their ``lost`` values."""
     columns, reasons = df.columns, []
-    for child, column, parent, key in quality.REFERENCES:
-        if child != name:
+    for child, column, _, _ in quality.REFERENCES:
+        if child != name or (name, column) not in lost:
             continue
-        lost = f"_lost{len(reasons)}"
-        known = quality.parent_keys(kept, parent, key).distinct()
-        if column in columns and column != "plan_item_ids":
-            df = df.join(known.select(F.col("k").alias(column), F.lit(False).alias(lost)), column, "left")
-            df = df.withColumn(lost, F.col(column).isNotNull() & F.col(lost).isNull())
+        values, flag = lost[name, column], f"_lost{len(reasons)}"
+        if column in quality.LISTED:
+            named = df.select("id", F.explode(column).alias("v")).join(values, "v", "left_semi")
+            df = df.join(named.select("id", F.lit(True).alias(flag)).distinct(), "id", "left")
         else:
-            named = df.select("id", F.explode(column).alias("k")).where("k is not null")
-            df = df.join(named.join(known, "k", "left_anti").select("id", F.lit(True).alias(lost)).distinct(), "id", "left")
-        reasons.append(F.when(F.col(lost), f"reference:{column}"))
+            df = df.join(values.select(F.col("v").alias(column), F.lit(True).alias(flag)), column, "left")
+        reasons.append(F.when(F.col(flag), f"reference:{column}"))
     found = F.array_compact(F.array(*reasons)) if reasons else F.array()
     return df.select(*columns, found.cast("array<string>").alias("reasons"))
 
@@ -63,6 +75,8 @@ def one_header(name: str, df: DataFrame) -> DataFrame:
     header = F.struct(*columns)
     mixed = (df.where("size(reasons) = 0").groupBy(document).agg(F.min(header).alias("least"), F.max(header).alias("most"))
              .where("not least <=> most").select(document, F.lit(True).alias("_mixed")))
+    # Such documents are few; written first, they reach the lines without a shuffle of all lines.
+    mixed = publish(df.sparkSession, "mixed-documents", {name: mixed})[name]
     reasons = F.when(F.col("_mixed") & (F.size("reasons") == 0), F.array(F.lit("header"))).otherwise(F.col("reasons"))
     return df.join(mixed, document, "left").select(*[c for c in df.columns if c != "reasons"], reasons.alias("reasons"))
 
@@ -76,7 +90,8 @@ def consistent_rows(spark: SparkSession, valid: dict[str, DataFrame]) -> tuple[d
     kept: dict[str, DataFrame] = {}
     dropped: dict[str, DataFrame] = {}
     for level in LEVELS:
-        checked = {name: lost_references(name, valid[name], kept) for name in level}
+        lost = lost_values(spark, {name: valid[name] for name in level}, kept)
+        checked = {name: lost_references(name, valid[name], lost) for name in level}
         checked |= {name: one_header(name, checked[name]) for name in level if name in HEADERS}
         for name, df in publish(spark, "linked-rows", checked).items():
             kept[name] = df.where("size(reasons) = 0").drop("reasons")

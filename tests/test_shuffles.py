@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hopledger import jobs
 from hopledger.operators import quality, routing, shipments, stock
-from hopledger.plans import cycles
+from hopledger.plans import cycles, normalised
 from hopledger.plans.load import derive_snapshot
 from hopledger.sources.schemas import TABLES
 from hopledger.streaming.common import current_rows, upsert
@@ -82,3 +82,13 @@ def test_a_round_of_the_allocation_takes_few_jobs(spark):
     taken = jobs_run() - before
     assert sorted((r.contract_id, r["rank"], r.warehouse_id) for r in routed.collect()) == [(n, n + 1, n) for n in range(5)]
     assert taken <= 5 * 16, taken
+
+
+def test_lines_are_only_matched_with_lost_values(spark, sf_small):
+    name = "transfer_document_item"
+    tables = {table: jobs.load(spark, sf_small, table) for table in TABLES}
+    kept = tables | {"delivery_plan_item": tables["delivery_plan_item"].where("id % 100 > 0")}
+    lost = normalised.lost_values(spark, {name: tables[name]}, kept)
+    plan = plan_of(normalised.lost_references(name, tables[name], lost))
+    assert (name, "plan_item_id") in lost and (name, "warehouse_id") not in lost
+    assert plan.count("HashJoin") == len(lost) and "Exchange hashpartitioning" not in plan
